@@ -1,0 +1,52 @@
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A file or folder, resolved with the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._apache = spark.sparkContext._jvm.org.apache
+        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = self._apache.hadoop.fs.Path(path)
+        self._system = self._path.getFileSystem(self._configuration)
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._system.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
+        return self._system.exists(self._path)
+
+    def size(self) -> int:
+        """Bytes in this file, or in all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def row_group_sizes(self) -> list[int]:
+        """Uncompressed bytes in each row group of this Parquet file."""
+        footer = self._apache.parquet.hadoop.ParquetFileReader.readFooter(self._configuration, self._path)
+        blocks = footer.getBlocks()
+        return [blocks.get(index).getTotalByteSize() for index in range(blocks.size())]
+
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create a small file that readers see either whole or not at all."""
+        draft = self._path.suffix(f".{uuid4().hex}.draft")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._system.rename(draft, self._path):
+            raise FileExistsError(self.qualified())

@@ -1,0 +1,49 @@
+"""Intermediate tables and output folders in the cluster's shared checkpoint folder.
+
+Whatever is stored here outlives a lost executor. The library never deletes it: give the folder an
+expiry rule, as for any Spark checkpoint folder.
+"""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        root = tempfile.mkdtemp(prefix="emberline-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_root(spark)}/emberline/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, by default a scratch one, and return that table.
+
+    Besides cutting the lineage, this makes a computed table a good join partner. Spark knows its
+    true size and broadcasts it only if it is small. Otherwise both sides are plain shuffles, the
+    one shape in which adaptive execution splits a hot key over many tasks.
+    """
+    spark = rows.sparkSession
+    path = path or new_folder(spark, "scratch")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, keeping their partitions and their order."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
