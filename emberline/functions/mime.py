@@ -5,6 +5,7 @@ attachments are skipped without being decoded or walked line by line.
 """
 
 import binascii
+import codecs
 import re
 from collections.abc import Iterator
 from email.message import Message
@@ -20,8 +21,6 @@ _NOT_BASE64 = re.compile(rb"[^A-Za-z0-9+/]+")
 # Decoders such as UTF-7 can produce these, but no Spark string can hold them.
 _SURROGATE = re.compile(r"[\ud800-\udfff]")
 _IDENTITY_ENCODINGS = ("", "7bit", "8bit", "binary")
-# Mail that claims to be ASCII, or claims nothing, often holds Latin-1.
-_READ_AS_LATIN_1 = (None, "", "us-ascii", "ascii")
 
 
 def body_text(raw: bytes | None) -> str | None:
@@ -79,8 +78,9 @@ def _decode(headers: Message, content: bytes) -> str:
         content = binascii.a2b_qp(content)
     elif encoding not in _IDENTITY_ENCODINGS:
         raise LookupError(f"unknown transfer encoding: {encoding}")
-    charset = headers.get_content_charset()
-    text = content.decode("latin-1" if charset in _READ_AS_LATIN_1 else charset, "replace")
+    charset = codecs.lookup(headers.get_content_charset() or "ascii").name
+    # Mail that claims to be ASCII, or claims nothing, often holds Latin-1.
+    text = content.decode("latin-1" if charset == "ascii" else charset, "replace")
     return _SURROGATE.sub("�", text)
 
 

@@ -1,17 +1,26 @@
-"""Matrix factorisation of ratings ``(user_id, movie_id, rating)`` with MLlib's alternating least squares."""
+"""Matrix factorisation of ratings ``(user_id, movie_id, rating)`` by alternating least squares.
+
+MLlib does the fitting, except where one user or movie has more ratings than one of its blocks can
+hold. Then the same loss is minimised with joins and groupings, which spread a hot id over many tasks.
+"""
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from emberline.functions.sampling import DEFAULT_SEED
 from emberline.functions.vectors import dot
 from emberline.operators.frames import small_table, stack
 from emberline.operators.metrics import regression_error
+from emberline.operators.ratings import PAIR
 from emberline.operators.tuning import DEFAULT_PARALLELISM, Trial, run_trials
 from emberline.sources.workspace import materialize, new_folder
 
@@ -59,9 +68,14 @@ class FactorModel:
 class RatingMatrix:
     """Ratings, parsed once and stored, from which any number of models can be fitted."""
 
-    def __init__(self, ratings: DataFrame):
-        self.ratings = materialize(ratings.select("user_id", "movie_id", "rating"))
-        self._count = self.ratings.count()
+    def __init__(self, ratings: DataFrame, max_block_ratings: int = MAX_BLOCK_RATINGS):
+        self.ratings = materialize(ratings.select(*PAIR, "rating"))
+        count = self.ratings.count()
+        # Blocks exchange their vectors pairwise, so there are only as many as the ratings call for.
+        self._blocks = max(math.ceil(math.sqrt(count) / 250), math.ceil(count / max_block_ratings))
+        self._has_hot_id = count > max_block_ratings and not all(
+            self.ratings.groupBy(key).count().where(F.col("count") > max_block_ratings).isEmpty() for key in PAIR
+        )
 
     def fit(
         self,
@@ -77,11 +91,12 @@ class RatingMatrix:
         """
         spark = self.ratings.sparkSession
         path = path or new_folder(spark, "factors")
-        if self._count:
-            # Blocks exchange their vectors pairwise, so there are only as many as the ratings call for.
-            blocks = max(math.ceil(math.sqrt(self._count) / 250), math.ceil(self._count / MAX_BLOCK_RATINGS))
+        if self._has_hot_id:
+            users, movies = _fit_by_joins(self.ratings, rank, iterations, regularisation, seed)
+        elif self._blocks:
             learner = ALS(rank=rank, maxIter=iterations, regParam=regularisation, seed=seed)
-            model = learner.setUserCol("user_id").setItemCol("movie_id").setNumBlocks(blocks).fit(self.ratings)
+            learner.setParams(userCol="user_id", itemCol="movie_id").setNumBlocks(self._blocks)
+            model = learner.fit(self.ratings)
             users, movies = model.userFactors, model.itemFactors
         else:
             users = movies = small_table(spark, [], "id int, features array<float>")
@@ -97,10 +112,48 @@ class RatingMatrix:
         parallelism: int = DEFAULT_PARALLELISM,
     ) -> list[Trial]:
         """Fit every combination in ``grid`` and score it by its error on the ``validation`` ratings."""
-        validation = materialize(validation.select("user_id", "movie_id", "rating"))
+        validation = materialize(validation.select(*PAIR, "rating"))
         return run_trials(
             validation.sparkSession,
             grid,
             lambda **settings: self.fit(**settings, seed=seed).error(validation),
             parallelism,
         )
+
+
+def _fit_by_joins(
+    ratings: DataFrame, rank: int, iterations: int, regularisation: float, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """User and movie vectors. Every half-step is stored, so a lost executor costs only its own tasks."""
+    pairs = materialize(ratings.groupBy(*PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("total")))
+    other = [F.col("factors")[index].cast("double") for index in range(rank)]
+    # The normal equations of an id are sums over its ratings, which each task forms before the shuffle.
+    upper_triangle = [
+        F.sum(F.col("n") * (other[row] * other[column] + regularisation * (row == column)))
+        for row, column in combinations_with_replacement(range(rank), 2)
+    ]
+    targets = [F.sum(F.col("total") * entry) for entry in other]
+
+    def solve_for(key: str, fixed: DataFrame) -> DataFrame:
+        joined = pairs.join(fixed, fixed.columns[0])
+        equations = joined.groupBy(key).agg(F.array(upper_triangle).alias("a"), F.array(targets).alias("b"))
+        return materialize(equations.select(key, _solve("a", "b").alias("factors")))
+
+    start = F.array([F.xxhash64(F.lit(seed), F.lit(index), "user_id") / 2.0**63 for index in range(rank)])
+    users = materialize(pairs.select("user_id").distinct().withColumn("factors", start))
+    for _ in range(iterations):
+        movies = solve_for("movie_id", users)
+        users = solve_for("user_id", movies)
+    return users, movies
+
+
+@F.arrow_udf(ArrayType(FloatType()))
+def _solve(upper_triangles: pa.Array, targets: pa.Array) -> pa.Array:
+    """Solve a batch of symmetric linear systems."""
+    right = targets.flatten().to_numpy().reshape(len(targets), -1, 1)
+    count, rank, _ = right.shape
+    left = np.empty((count, rank, rank))
+    rows, columns = np.triu_indices(rank)
+    left[:, rows, columns] = left[:, columns, rows] = upper_triangles.flatten().to_numpy().reshape(count, -1)
+    solutions = np.linalg.solve(left, right).astype(np.float32).ravel()
+    return pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * rank, solutions)

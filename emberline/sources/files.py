@@ -7,8 +7,13 @@ from pyspark.sql.types import StructType
 from emberline.operators.ranking import POSITION, number_across_blocks
 from emberline.sources.filesystem import SharedPath
 
-# Standard CSV quoting (a quote inside a field is doubled), with white space kept as it is.
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Standard CSV quoting: a quote inside a field is doubled, nothing else is escaped, and white space stays.
+CSV_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
