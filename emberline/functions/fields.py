@@ -1,9 +1,5 @@
 """Splitting lines into fields and reading numbers from them, without ever failing a job."""
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,11 +40,6 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 
 
-def all_hold(conditions: Iterable[Column]) -> Column:
-    """The conditions joined by AND."""
-    return reduce(and_, conditions)
-
-
 def plain_decimal(number: Column) -> Column:
     """The shortest decimal form of a float or double, with a fraction digit and never an exponent."""
     shortest = number.cast("string")

@@ -45,8 +45,9 @@ _MARKUP = rf"(?is)<(?:(?=/?(?:{'|'.join(BLOCK_ELEMENTS)}){_NAME_END})(?<=(<)))?+
 # Markup first becomes a marker, so that the text on its two sides cannot join to form an entity.
 _MARKER, _BLOCK_MARKER, _INLINE_MARKER = "\x00$1\x01$3", "\x00<\x01", "\x00\x01"
 
-_TEXT_OR_ENTITY = r"[^&]++|&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[a-zA-Z0-9]*+;?)"
-_LOOSE_SPACE = rf"[{_SPACE}\xA0]{{2,}}+|[\t\n\f\r\xA0]"
+_TEXT_OR_ENTITY = r"[^&]+|&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[a-zA-Z0-9]*+;?)"
+# Any run of white space other than a single plain space.
+_LOOSE_SPACE = rf"[{_SPACE}\xA0](?:[{_SPACE}\xA0]+|(?<! ))"
 
 
 def html_to_text(column: str) -> Column:

@@ -1,6 +1,7 @@
 """Three ways to cut text into words. They treat case and empty words differently on purpose."""
 
 from functools import cache
+from string import ascii_lowercase, digits
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
@@ -11,6 +12,8 @@ from emberline.functions.sql_text import sql_name, sql_string
 
 # What \s matches in Spark's regular expressions.
 ASCII_SPACE = " \t\n\x0b\f\r"
+# Java turns a character class that is spelled out into a table, several times faster than ranges.
+_NOT_KEPT = f"[^{ascii_lowercase}{digits}{ASCII_SPACE}]"
 
 
 def split_words(line: Column) -> Column:
@@ -50,7 +53,7 @@ def clean_text_sql(text: str) -> str:
 
 def _clean_words_sql(text: str) -> str:
     return rf"""filter(
-        split(regexp_replace(lower({text}), '[^a-z0-9\\s]+', ''), '\\s+'),
+        split(regexp_replace(lower({text}), {sql_string(_NOT_KEPT)}, ''), '\\s+'),
         word -> octet_length(word) > 1 AND word NOT IN ({_stop_words_sql()}))"""
 
 

@@ -1,4 +1,4 @@
-"""Looking inside MLlib vectors without leaving the JVM."""
+"""Vectors, as MLlib vectors or as arrays, handled without leaving the JVM."""
 
 from collections.abc import Sequence
 
@@ -13,6 +13,11 @@ def vector_entries(vector: Column) -> Column:
     return F.arrays_zip(indices.alias("index"), stored["values"].alias("value"))
 
 
+def array_entries(values: Column) -> Column:
+    """An array of numbers in the form of ``vector_entries``."""
+    return F.transform(values, lambda value, index: F.struct(index.alias("index"), value.alias("value")))
+
+
 def vector_width(vector: Column) -> Column:
     """The length of a sparse or dense vector."""
     stored = F.unwrap_udt(vector)

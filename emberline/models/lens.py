@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.fields import all_hold, is_finite
+from emberline.functions.fields import is_finite
 from emberline.operators.frames import small_table
 from emberline.operators.naive_bayes import NaiveBayesModel
 
@@ -15,9 +14,9 @@ FEATURES = tuple(f"f{index}" for index in range(9))
 
 def with_features(samples: DataFrame) -> DataFrame:
     """The samples whose findings are all there and not negative, with those as their ``features``."""
-    findings = [F.col(name).try_cast("double") for name in FEATURES]
-    complete = samples.where(all_hold((finding >= 0) & is_finite(finding) for finding in findings))
-    return complete.withColumn("features", array_to_vector(F.array(*findings))).drop(*FEATURES)
+    features = F.array([F.col(name).try_cast("double") for name in FEATURES])
+    is_complete = F.forall("features", lambda finding: (finding >= 0) & is_finite(finding))
+    return samples.withColumn("features", features).where(is_complete).drop(*FEATURES)
 
 
 def examples(samples: DataFrame) -> DataFrame:

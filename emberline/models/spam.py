@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from emberline.functions.sampling import DEFAULT_SEED
 from emberline.operators.features import hash_terms
 from emberline.operators.mail import NOT_SPAM, SPAM, numeric_labels
-from emberline.operators.naive_bayes import NaiveBayesModel
+from emberline.operators.naive_bayes import NaiveBayesModel, count_features
 from emberline.operators.splitting import train_test_split
 
 CLASSES = (SPAM, NOT_SPAM)
@@ -17,25 +17,26 @@ BUCKETS = 2048
 TRAIN_RATIO = 0.75
 
 
-def examples(manifest: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(file_name, label, features)`` for each manifest row with a valid label and a message with text."""
-    return _valid_listings(manifest).join(_term_counts(texts), "file_name")
-
-
 def fit(manifest: DataFrame, texts: DataFrame) -> NaiveBayesModel:
-    """The filter learnt from all ``examples``. A tie counts as spam."""
-    return NaiveBayesModel.fit(examples(manifest, texts), BUCKETS)
+    """The filter learnt from each manifest row with a valid label and a message with text. Ties are spam.
+
+    Repeated rows become a weight before the join, so a message's words are handled once per label.
+    """
+    listings = _valid_listings(manifest).groupBy("file_name", "label").count()
+    counts = count_features(listings.join(_term_counts(texts), "file_name"), weight="count")
+    return NaiveBayesModel.from_counts(counts, BUCKETS)
 
 
 def holdout_predictions(
     manifest: DataFrame, texts: DataFrame, ratio: float = TRAIN_RATIO, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Learn from ``ratio`` of the files and add a ``prediction`` to the examples among the others.
+    """Learn from ``ratio`` of the files and give ``(file_name, label, prediction)`` for the other examples.
 
     The split is by file name and reaches the scan, so each message is decoded for one side only.
     """
     train, test = train_test_split(texts, ["file_name"], ratio, seed)
-    return fit(manifest, train).predict(examples(manifest, test))
+    predicted = fit(manifest, train).predict(_term_counts(test)).select("file_name", "prediction")
+    return _valid_listings(manifest).join(predicted, "file_name")
 
 
 def score_unlabelled(manifest: DataFrame, texts: DataFrame, model: NaiveBayesModel) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is costly to compute and will be filtered on.
+    """Add a column that is costly to compute and will be filtered on, or used inside a lambda.
 
-    Spark pushes a filter below a plain projection by copying the expression into it, which computes
-    it twice. It cannot do that with the output of a generator.
+    Spark copies the expression of a plain projection into such places, which computes it again and
+    again. It cannot do that with the output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
 

@@ -3,14 +3,18 @@
 Fitting is one grouping that sums the features per class. The results are those of MLlib's
 ``NaiveBayes``, but the counts are kept: they can be published, stored as Parquet, and added to as a
 stream delivers more examples. Labels keep their own type instead of becoming positions.
+
+The ``features`` column is an MLlib vector or an array of numbers, none of them negative.
 """
 
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from emberline.functions.vectors import vector_entries
+from emberline.functions.vectors import array_entries, vector_entries
+from emberline.operators.frames import with_column_once
 from emberline.sources.workspace import checkpoint, materialize
 
 # A model of up to this many weights is sent to every task. A larger one is joined.
@@ -21,10 +25,15 @@ TIE_TOLERANCE = 1e-12
 _BIAS = -1
 
 
-def count_features(examples: DataFrame) -> DataFrame:
-    """``(label, feature, total)``: all that a model needs to know of its examples."""
-    entries = examples.select("label", F.inline(_with_bias(vector_entries(F.col("features")))))
-    return entries.groupBy("label", F.col("index").alias("feature")).agg(F.sum("value").alias("total"))
+def count_features(examples: DataFrame, weight: str | None = None) -> DataFrame:
+    """``(label, feature, total)``: all that a model needs to know of its examples.
+
+    The ``weight`` column, if one is named, says for how many equal examples a row stands.
+    """
+    copies = (F.col(weight) if weight else F.lit(1)).alias("copies")
+    entries = examples.select("label", copies, F.inline(_with_bias(_entries(examples))))
+    total = F.sum(F.col("value") * F.col("copies"))
+    return entries.groupBy("label", F.col("index").alias("feature")).agg(total.alias("total"))
 
 
 def merge_counts(counts: DataFrame) -> DataFrame:
@@ -47,7 +56,7 @@ class NaiveBayesModel:
     def fit(
         cls, examples: DataFrame, width: int, smoothing: float = 1.0, prefer_common: bool = False
     ) -> "NaiveBayesModel":
-        """Learn from rows with a ``label`` and a non-negative ``features`` vector of length ``width``."""
+        """Learn from rows with a ``label`` and ``features`` of length ``width``."""
         return cls.from_counts(count_features(examples), width, smoothing, prefer_common)
 
     @classmethod
@@ -89,10 +98,10 @@ class NaiveBayesModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the best class as ``prediction``, its log ``score`` and its posterior ``probability``.
 
-        ``rows`` need a ``features`` vector. All three are null if the model has seen no example.
+        ``rows`` need ``features``. All three are null if the model has seen no example.
         With a model small enough to ship, this is a projection and ``rows`` may be a stream.
         """
-        entries = rows.withColumn("_entries", vector_entries(F.col("features")))
+        entries = with_column_once(rows, "_entries", _entries(rows))
         if self._shipped is None:
             scored = self._join_scores(entries)
         else:
@@ -140,6 +149,11 @@ class NaiveBayesModel:
         return keyed.join(materialize(scores), "_vector_id", "left").drop("_vector_id")
 
 
+def _entries(rows: DataFrame) -> Column:
+    is_array = isinstance(rows.schema["features"].dataType, ArrayType)
+    return (array_entries if is_array else vector_entries)(F.col("features"))
+
+
 def _class_score(candidate: Column) -> Column:
     score = F.aggregate(
         "_entries",

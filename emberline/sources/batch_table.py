@@ -12,6 +12,7 @@ from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from emberline.sources.filesystem import SharedPath
 
@@ -85,14 +86,20 @@ class BatchTable:
             self._commit(self._read(self._parts[-count:]), None, replaces=count)
 
     def _read(self, parts: list[dict]) -> DataFrame:
-        rows = self._spark.read.parquet(*(f"{self._path}/{part['folder']}" for part in parts))
+        reader = self._spark.read.schema(StructType.fromJson(parts[-1]["schema"]))
+        rows = reader.parquet(*(f"{self._path}/{part['folder']}" for part in parts))
         return self._combine(rows) if self._combine and len(parts) > 1 else rows
 
     def _commit(self, rows: DataFrame, batch_id: str | None, replaces: int) -> None:
         folder = f"data/{uuid4().hex}"
         rows.write.parquet(f"{self._path}/{folder}")
-        size = SharedPath(self._spark, f"{self._path}/{folder}").size()
-        entry = {"batch": batch_id, "folder": folder, "bytes": size, "replaces": replaces}
+        entry = {
+            "batch": batch_id,
+            "folder": folder,
+            "bytes": SharedPath(self._spark, f"{self._path}/{folder}").size(),
+            "schema": rows.schema.jsonValue(),
+            "replaces": replaces,
+        }
         self._next_commit().publish_text(json.dumps(entry))
         self._refresh()
 

@@ -1,6 +1,6 @@
 """Readers for raw input files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,7 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_MAIL_SPLITS_PER_TASK = 64
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -23,12 +24,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_text_folder(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
     """One row ``(line)`` per line of the files directly in ``folder`` whose name matches ``pattern``."""
-    depth = SharedPath(spark, folder).qualified().rstrip("/").count("/") + 1
-    # A recursive lookup keeps Spark from taking a subfolder such as year=2024 for a partition. The
-    # test of the depth is applied to the listing, so files in subfolders are never opened.
+    # A recursive lookup keeps Spark from taking a subfolder such as year=2024 for a partition.
     files = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    is_direct_child = F.regexp_count("_metadata.file_path", F.lit("/")) == depth
-    return files.where(is_direct_child).select(F.col("value").alias("line"))
+    return files.where(~_path_within(spark, folder).contains("/")).select(F.col("value").alias("line"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -81,8 +79,17 @@ def read_mail_folder(spark: SparkSession, folder: str, url_encoded_names: bool =
     as hidden. Set ``url_encoded_names`` for a folder whose names were escaped to be safe on disk.
     """
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True)
-    root = SharedPath(spark, folder).qualified().rstrip("/") + "/"
-    name = F.substr("path", F.lit(len(root) + 1))
+    name = _path_within(spark, folder)
     if url_encoded_names:
         name = F.url_decode(name)
-    return files.select(name.alias("file_name"), F.col("content").alias("raw_bytes"))
+    messages = files.select(name.alias("file_name"), F.col("content").alias("raw_bytes"))
+    # Spark budgets megabytes for opening a file, which leaves a task with only a few dozen messages.
+    tasks = files.rdd.getNumPartitions() // _MAIL_SPLITS_PER_TASK
+    return messages.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+
+
+def _path_within(spark: SparkSession, folder: str) -> Column:
+    """A file's path relative to ``folder``. Filters on it prune the listing, so other files stay closed."""
+    depth = SharedPath(spark, folder).qualified().rstrip("/").count("/") + 1
+    encoded = F.regexp_replace("_metadata.file_path", f"^(?:[^/]*/){{{depth}}}", "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
