@@ -1,6 +1,7 @@
 """The command line: ``python -m emberline COMMAND ...``, or this file given to ``spark-submit``."""
 
-from argparse import REMAINDER, ArgumentParser, RawDescriptionHelpFormatter
+import logging
+from argparse import REMAINDER, ArgumentParser
 from collections.abc import Sequence
 
 from emberline.jobs import (
@@ -19,6 +20,7 @@ from emberline.jobs import (
     word_count,
     word_export,
 )
+from emberline.jobs.command import list_in_help
 from emberline.plans import catalog
 
 COMMANDS = {
@@ -41,11 +43,13 @@ COMMANDS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    summary = "\n".join(f"  {name:20}{module.__doc__}" for name, module in COMMANDS.items())
-    parser = ArgumentParser("emberline", epilog=f"commands:\n{summary}", formatter_class=RawDescriptionHelpFormatter)
+    parser = ArgumentParser("emberline")
+    list_in_help(parser, "commands", COMMANDS)
     parser.add_argument("command", choices=COMMANDS, metavar="COMMAND")
     parser.add_argument("arguments", nargs=REMAINDER, help="see emberline COMMAND --help")
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("emberline").setLevel(logging.INFO)
     COMMANDS[args.command].main(args.arguments)
 
 

@@ -32,6 +32,13 @@ class SharedPath:
         blocks = footer.getBlocks()
         return [blocks.get(index).getTotalByteSize() for index in range(blocks.size())]
 
+    def make_temporary_child(self, prefix: str) -> str:
+        """Create a uniquely named folder in this one. That new folder alone is removed when the JVM exits."""
+        child = self._path.suffix(f"/{prefix}-{uuid4().hex}")
+        self._system.mkdirs(child)
+        self._system.deleteOnExit(child)
+        return child.toString()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)

@@ -7,17 +7,17 @@ attachments are skipped without being decoded or walked line by line.
 import binascii
 import codecs
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from email.message import Message
 
 import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 _HEADER_END = re.compile(rb"\n\r?\n")
 _CONTENT_HEADER = re.compile(rb"(?i)\n(content-type|content-transfer-encoding)[ \t]*:(.*(?:\n[ \t].*)*)")
 _QUOTED_OR_COMMENT = re.compile(r'("[^"]*")|\([^()]*\)')
-_NOT_BASE64 = re.compile(rb"[^A-Za-z0-9+/]+")
+_NOT_BASE64 = re.compile(rb"[^A-Za-z0-9+/=]+")
 # Decoders such as UTF-7 can produce these, but no Spark string can hold them.
 _SURROGATE = re.compile(r"[\ud800-\udfff]")
 _IDENTITY_ENCODINGS = ("", "7bit", "8bit", "binary")
@@ -71,9 +71,9 @@ def _parts(content: bytes, boundary: str | None) -> Iterator[bytes]:
 def _decode(headers: Message, content: bytes) -> str:
     encoding = headers.get("content-transfer-encoding", "").lower()
     if encoding == "base64":
-        digits = _NOT_BASE64.sub(b"", content)
+        runs = _NOT_BASE64.sub(b"", content).split(b"=")
         # A message that was cut off may end in a lone digit, which holds no whole byte.
-        content = binascii.a2b_base64((digits[:-1] if len(digits) % 4 == 1 else digits) + b"==")
+        content = b"".join(binascii.a2b_base64((run[:-1] if len(run) % 4 == 1 else run) + b"==") for run in runs)
     elif encoding == "quoted-printable":
         content = binascii.a2b_qp(content)
     elif encoding not in _IDENTITY_ENCODINGS:
@@ -84,7 +84,11 @@ def _decode(headers: Message, content: bytes) -> str:
     return _SURROGATE.sub("�", text)
 
 
-@F.arrow_udf(StringType())
-def mail_body(messages: pa.Array) -> pa.Array:
-    """``body_text`` for a binary column."""
-    return pa.array([body_text(raw.as_py()) for raw in messages], pa.string())
+def mail_body_udf() -> Callable[[Column | str], Column]:
+    """``body_text`` as a Spark function of a binary column."""
+
+    @F.arrow_udf("string")
+    def mail_body(messages: pa.Array) -> pa.Array:
+        return pa.array([body_text(raw.as_py()) for raw in messages], pa.string())
+
+    return mail_body

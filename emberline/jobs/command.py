@@ -1,10 +1,11 @@
 """What the command lines of all jobs have in common."""
 
-from argparse import ArgumentParser
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from emberline.sources.workspace import materialize
+from emberline.workspace import materialize
 
 SHOWN_ROWS = 250
 
@@ -21,6 +22,14 @@ def report_parser(name: str, description: str) -> ArgumentParser:
     return parser
 
 
+def list_in_help(parser: ArgumentParser, title: str, documented: Mapping[str, object]) -> None:
+    """End the parser's help with each name and the first line of its docstring."""
+    width = max(map(len, documented)) + 2
+    lines = [f"  {name:{width}}{item.__doc__.splitlines()[0]}" for name, item in documented.items()]
+    parser.epilog = "\n".join([f"{title}:", *lines])
+    parser.formatter_class = RawDescriptionHelpFormatter
+
+
 def deliver(result: DataFrame, output: str | None = None) -> None:
     """Print the first rows of a result, after storing all of it if an ``output`` folder is given."""
     stored = materialize(result, output) if output else result

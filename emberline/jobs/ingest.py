@@ -16,8 +16,8 @@ from emberline.operators.ratings import parse_ratings
 from emberline.session import get_session
 from emberline.sources import files
 from emberline.sources.sinks import Ingested, write_with_quarantine
-from emberline.sources.workspace import materialize
 from emberline.sql import register_text_cleaner
+from emberline.workspace import materialize
 
 
 def ingest_access_log(lines: DataFrame, folder: str) -> Ingested:

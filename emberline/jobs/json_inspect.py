@@ -8,7 +8,7 @@ from emberline.jobs.command import deliver, report_parser
 from emberline.operators.json_schema import describe_fields, to_records
 from emberline.session import get_session
 from emberline.sources.files import read_lines
-from emberline.sources.workspace import materialize
+from emberline.workspace import materialize
 
 
 def run(spark: SparkSession, json_path: str, output: str | None = None) -> DataFrame:

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.jobs.command import deliver, report_parser
-from emberline.models import lens
-from emberline.operators.metrics import with_verdict
+from emberline.models.lens import LensClassifier
+from emberline.operators.metrics import accuracy_and_weighted_f1, with_verdict
 from emberline.session import get_session
 from emberline.sources.files import read_csv
-from emberline.sources.workspace import materialize
 
 # The findings of the examination that every run is asked about.
 SAMPLE_FINDINGS = (1, 0, 0, 1, 0, 1, 0, 0, 1)
@@ -21,14 +20,11 @@ def run(spark: SparkSession, csv_path: str) -> DataFrame:
 
     Examinations without a label, or with a missing or negative finding, are left out.
     """
-    samples = read_csv(spark, csv_path, sep=";")
-    model = lens.fit(samples)
-    print(f"Findings {SAMPLE_FINDINGS} call for lens {lens.predict_one(model, SAMPLE_FINDINGS)}")
-
-    predictions = model.predict(lens.examples(samples)).drop("features", "score", "probability")
-    judged = materialize(with_verdict(predictions))
-    accuracy = judged.select(F.avg((F.col("result") == "OK").cast("int"))).scalar()
-    return judged.withColumn("accuracy", accuracy)
+    classifier = LensClassifier(read_csv(spark, csv_path, sep=";"))
+    print(f"Findings {SAMPLE_FINDINGS} call for lens {classifier.predict_one(SAMPLE_FINDINGS)}")
+    accuracy = accuracy_and_weighted_f1(classifier.judged_cases(), weight="copies").first().accuracy
+    judged = with_verdict(classifier.predicted_samples().dropna(subset="label").drop("probability"))
+    return judged.withColumn("accuracy", F.lit(accuracy).cast("double"))
 
 
 def main(argv: Sequence[str] | None = None) -> None:

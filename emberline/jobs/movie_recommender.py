@@ -11,7 +11,7 @@ from emberline.models.recommender import RatingStudy, titled_recommendations
 from emberline.operators.tuning import best_trial
 from emberline.session import get_session
 from emberline.sources.files import read_lines, read_numbered_lines
-from emberline.sources.workspace import new_folder
+from emberline.workspace import output_folder
 
 # The users who get a list unless others are asked for.
 DEFAULT_USERS = (456, 234, 101, 23)
@@ -23,13 +23,15 @@ def run(
     movies_path: str,
     users: Sequence[int] = DEFAULT_USERS,
     count: int = 10,
+    folder: str | None = None,
 ) -> DataFrame:
     """``(user_id, recommendations, scored, rmse)`` for each of the ``users`` who has a training rating.
 
     Movies missing from the catalogue drop out of a list. The number of bad lines and the best
-    settings of a grid search are printed; the lists come from the default settings.
+    settings of a grid search are printed; the lists come from the default settings. The typed
+    tables, their quarantines and the model are kept in ``folder``.
     """
-    folder = new_folder(spark, "recommender")
+    folder = output_folder(spark, "recommender", folder)
     ratings = ingest_ratings(read_lines(spark, ratings_path), f"{folder}/ratings")
     movies = ingest_movies(read_numbered_lines(spark, movies_path), f"{folder}/movies")
     print(f"Set aside {ratings.quarantine.count()} rating and {movies.quarantine.count()} movie lines in {folder}")
@@ -50,5 +52,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("movies_path")
     parser.add_argument("--users", type=int, nargs="+", default=DEFAULT_USERS)
     parser.add_argument("--count", type=int, default=10, help="the length of each list")
+    parser.add_argument("--store", help="a new folder for the typed tables, the bad lines and the model")
     args = parser.parse_args(argv)
-    deliver(run(get_session(parser.prog), args.ratings_path, args.movies_path, args.users, args.count), args.output)
+    lists = run(get_session(parser.prog), args.ratings_path, args.movies_path, args.users, args.count, args.store)
+    deliver(lists, args.output)

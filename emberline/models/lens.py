@@ -1,4 +1,8 @@
-"""Which contact lens to fit, from the nine findings ``f0`` to ``f8`` of an eye examination."""
+"""Which contact lens to fit, from the nine findings ``f0`` to ``f8`` of an eye examination.
+
+Findings are flags, so even a huge table has few distinct cases. They are counted first, and the
+model learns from and judges each case once.
+"""
 
 from collections.abc import Sequence
 
@@ -8,29 +12,38 @@ from pyspark.sql import functions as F
 from emberline.functions.fields import is_finite
 from emberline.operators.frames import small_table
 from emberline.operators.naive_bayes import NaiveBayesModel
+from emberline.workspace import checkpoint, materialize
 
 FEATURES = tuple(f"f{index}" for index in range(9))
 
 
-def with_features(samples: DataFrame) -> DataFrame:
-    """The samples whose findings are all there and not negative, with those as their ``features``."""
-    features = F.array([F.col(name).try_cast("double") for name in FEATURES])
-    is_complete = F.forall("features", lambda finding: (finding >= 0) & is_finite(finding))
-    return samples.withColumn("features", features).where(is_complete).drop(*FEATURES)
+class LensClassifier:
+    """Naive Bayes on the samples that have a ``label`` and no missing or negative finding."""
 
+    def __init__(self, samples: DataFrame):
+        self._samples = samples
+        counted = samples.groupBy(*FEATURES, "label").agg(F.count("*").alias("copies"))
+        self._cases = _with_features(checkpoint(counted))
+        self.model = NaiveBayesModel.fit(self._cases.dropna(subset="label"), len(FEATURES), weight="copies")
 
-def examples(samples: DataFrame) -> DataFrame:
-    """The complete samples that have a ``label``."""
-    return with_features(samples.where(F.col("label").isNotNull()))
+    def judged_cases(self) -> DataFrame:
+        """``(label, prediction, copies)`` for the cases that the model has learnt from."""
+        return self.model.predict(self._cases.dropna(subset="label")).select("label", "prediction", "copies")
 
+    def predicted_samples(self) -> DataFrame:
+        """The samples with complete findings, labelled or not, with a ``prediction`` and its ``probability``."""
+        predicted = self.model.predict(self._cases).select(*FEATURES, "prediction", "probability").distinct()
+        return self._samples.join(materialize(predicted), list(FEATURES)).drop(*FEATURES)
 
-def fit(samples: DataFrame) -> NaiveBayesModel:
-    """Naive Bayes on all ``examples`` among the samples. Every distinct label is a class."""
-    return NaiveBayesModel.fit(examples(samples), len(FEATURES))
+    def predict_one(self, findings: Sequence[int]) -> int | None:
+        """The lens for a single examination; None if there is no telling."""
+        schema = ", ".join(f"{name} int" for name in FEATURES)
+        sample = small_table(self._samples.sparkSession, [findings], schema)
+        predicted = self.model.predict(_with_features(sample)).first()
+        return predicted and predicted.prediction
 
 
-def predict_one(model: NaiveBayesModel, findings: Sequence[int]) -> int | None:
-    """The lens for a single examination."""
-    schema = ", ".join(f"{name} int" for name in FEATURES)
-    sample = small_table(model.weights.sparkSession, [findings], schema)
-    return model.predict(with_features(sample)).select(F.max("prediction")).first()[0]
+def _with_features(cases: DataFrame) -> DataFrame:
+    features = F.array([F.col(name).try_cast("double") for name in FEATURES])
+    is_complete = F.forall("features", lambda finding: (finding >= 0) & is_finite(finding))
+    return cases.withColumn("features", features).where(is_complete)

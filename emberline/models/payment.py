@@ -7,7 +7,7 @@ from emberline.functions.sampling import DEFAULT_SEED
 from emberline.operators.features import CategoryIndex, assemble
 from emberline.operators.naive_bayes import NaiveBayesModel
 from emberline.operators.splitting import train_test_split
-from emberline.sources.workspace import materialize
+from emberline.workspace import checkpoint, materialize
 
 PREDICTORS = ("product_category", "buying_location")
 TRAIN_RATIO = 0.75
@@ -16,14 +16,18 @@ TRAIN_RATIO = 0.75
 def holdout_predictions(purchases: DataFrame, ratio: float = TRAIN_RATIO, seed: int = DEFAULT_SEED) -> DataFrame:
     """Learn from ``ratio`` of the complete orders and add a ``prediction`` of the ``label`` to the others.
 
-    Each category and location seen in training is one feature; an unseen value sets none.
+    Each category and location seen in training is one feature; an unseen value sets none. Orders
+    that agree in both are encoded and scored once.
     """
     examples = purchases.select("line_id", *PREDICTORS, F.col("payment_type").alias("label")).dropna()
     train, test = train_test_split(materialize(examples), ["line_id"], ratio, seed)
-    categories = CategoryIndex.fit(train, PREDICTORS)
+    cases = checkpoint(train.groupBy(*PREDICTORS, "label").count())
+    categories = CategoryIndex.fit(cases, PREDICTORS)
 
     def with_features(orders: DataFrame) -> DataFrame:
         return assemble(categories.one_hot(orders, allow_unseen=True), PREDICTORS, suffix="_vector")
 
-    model = NaiveBayesModel.fit(with_features(train), sum(categories.widths.values()), prefer_common=True)
-    return model.predict(with_features(test))
+    width = sum(categories.widths.values())
+    model = NaiveBayesModel.fit(with_features(cases), width, prefer_common=True, weight="count")
+    predicted = model.predict(with_features(test.select(*PREDICTORS).distinct()))
+    return test.join(materialize(predicted.select(*PREDICTORS, "prediction")), list(PREDICTORS))

@@ -13,7 +13,7 @@ from emberline.operators.ratings import PAIR
 from emberline.operators.recommend import top_movies
 from emberline.operators.splitting import train_test_split
 from emberline.operators.tuning import Search, Trial, best_trial
-from emberline.sources.workspace import materialize
+from emberline.workspace import materialize
 
 TRAIN_RATIO = 0.9
 # Tuning fits on nine tenths of the training ratings and validates on the rest of them.

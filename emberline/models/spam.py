@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from emberline.functions.sampling import DEFAULT_SEED
 from emberline.operators.features import hash_terms
 from emberline.operators.mail import NOT_SPAM, SPAM, numeric_labels
-from emberline.operators.naive_bayes import NaiveBayesModel, count_features
+from emberline.operators.naive_bayes import NaiveBayesModel
 from emberline.operators.splitting import train_test_split
 
 CLASSES = (SPAM, NOT_SPAM)
@@ -23,8 +23,7 @@ def fit(manifest: DataFrame, texts: DataFrame) -> NaiveBayesModel:
     Repeated rows become a weight before the join, so a message's words are handled once per label.
     """
     listings = _valid_listings(manifest).groupBy("file_name", "label").count()
-    counts = count_features(listings.join(_term_counts(texts), "file_name"), weight="count")
-    return NaiveBayesModel.from_counts(counts, BUCKETS)
+    return NaiveBayesModel.fit(listings.join(_term_counts(texts), "file_name"), BUCKETS, weight="count")
 
 
 def holdout_predictions(

@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
 
 from emberline.functions.sampling import DEFAULT_SEED
 from emberline.functions.vectors import dot
@@ -22,7 +21,7 @@ from emberline.operators.frames import small_table, stack
 from emberline.operators.metrics import regression_error
 from emberline.operators.ratings import PAIR
 from emberline.operators.tuning import DEFAULT_PARALLELISM, Trial, run_trials
-from emberline.sources.workspace import materialize, new_folder
+from emberline.workspace import materialize, scratch_folder
 
 GRID = {"rank": (4, 8), "iterations": (10, 15), "regularisation": (0.1, 0.05)}
 # MLlib holds the ratings of one block of users, or of movies, in the memory of one task.
@@ -85,12 +84,12 @@ class RatingMatrix:
         seed: int = DEFAULT_SEED,
         path: str | None = None,
     ) -> FactorModel:
-        """Fit a model and store it under ``path``, by default a new shared folder.
+        """Fit a model and store it under ``path``, by default a scratch folder.
 
         Each vector is penalised by ``regularisation`` times its squared length times its ratings.
         """
         spark = self.ratings.sparkSession
-        path = path or new_folder(spark, "factors")
+        path = path or scratch_folder(spark)
         if self._has_hot_id:
             users, movies = _fit_by_joins(self.ratings, rank, iterations, regularisation, seed)
         elif self._blocks:
@@ -133,11 +132,12 @@ def _fit_by_joins(
         for row, column in combinations_with_replacement(range(rank), 2)
     ]
     targets = [F.sum(F.col("total") * entry) for entry in other]
+    solve = F.arrow_udf(_solve, "array<float>")
 
     def solve_for(key: str, fixed: DataFrame) -> DataFrame:
         joined = pairs.join(fixed, fixed.columns[0])
         equations = joined.groupBy(key).agg(F.array(upper_triangle).alias("a"), F.array(targets).alias("b"))
-        return materialize(equations.select(key, _solve("a", "b").alias("factors")))
+        return materialize(equations.select(key, solve("a", "b").alias("factors")))
 
     start = F.array([F.xxhash64(F.lit(seed), F.lit(index), "user_id") / 2.0**63 for index in range(rank)])
     users = materialize(pairs.select("user_id").distinct().withColumn("factors", start))
@@ -147,7 +147,6 @@ def _fit_by_joins(
     return users, movies
 
 
-@F.arrow_udf(ArrayType(FloatType()))
 def _solve(upper_triangles: pa.Array, targets: pa.Array) -> pa.Array:
     """Solve a batch of symmetric linear systems."""
     right = targets.flatten().to_numpy().reshape(len(targets), -1, 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.text import tokenize
 from emberline.operators.ranking import rank_all
-from emberline.sources.workspace import materialize
+from emberline.workspace import materialize
 
 
 def hash_terms(texts: DataFrame, column: str, buckets: int, out: str = "features") -> DataFrame:

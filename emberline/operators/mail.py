@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.fields import parse_decimal
 from emberline.functions.html_text import html_to_text
-from emberline.functions.mime import mail_body
+from emberline.functions.mime import mail_body_udf
 from emberline.operators.frames import with_column_once
 
 SPAM, NOT_SPAM = 0, 1
@@ -13,7 +13,7 @@ SPAM, NOT_SPAM = 0, 1
 
 def mail_bodies(messages: DataFrame) -> DataFrame:
     """``(file_name, body)``: the decoded text with its markup, or null if the message is unreadable."""
-    return messages.select("file_name", mail_body("raw_bytes").alias("body"))
+    return messages.select("file_name", mail_body_udf()("raw_bytes").alias("body"))
 
 
 def mail_texts(messages: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Judging predictions. These work on any table with a ``label`` and a ``prediction`` column.
 
 The table is read once, into counts per pair of label and prediction; all else follows from those.
+Where a row stands for several equal ones, ``weight`` names the column that says for how many.
 """
 
 from collections.abc import Sequence
@@ -8,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.sources.workspace import checkpoint
+from emberline.workspace import checkpoint
 
 
 def with_verdict(predictions: DataFrame) -> DataFrame:
@@ -16,9 +17,9 @@ def with_verdict(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("result", F.when(_is_right(), "OK").otherwise("WRONG"))
 
 
-def confusion_matrix(predictions: DataFrame, classes: Sequence | None = None) -> DataFrame:
+def confusion_matrix(predictions: DataFrame, classes: Sequence | None = None, weight: str | None = None) -> DataFrame:
     """``(label, prediction, n)`` with a cell for every two ``classes``, by default all that occur."""
-    counts = _pair_counts(predictions)
+    counts = _pair_counts(predictions, weight)
     if classes is None:
         counts = checkpoint(counts)
         seen = counts.select(F.explode(F.array("label", "prediction")).alias("class"))
@@ -43,7 +44,7 @@ def classification_report(predictions: DataFrame, classes: Sequence | None = Non
     return matrix.withColumns({"class_precision": F.coalesce(precision, F.lit(0.0)), "accuracy": accuracy})
 
 
-def precision_by_label(predictions: DataFrame) -> DataFrame:
+def precision_by_label(predictions: DataFrame, weight: str | None = None) -> DataFrame:
     """``(label, actual, predicted, correct, class_precision)`` for each class that occurs in either role."""
     roles = F.array(
         F.struct("label", F.col("n").alias("actual"), F.lit(0).alias("predicted"), _right_rows()),
@@ -55,14 +56,14 @@ def precision_by_label(predictions: DataFrame) -> DataFrame:
         ),
     )
     totals = [F.sum(name).alias(name) for name in ("actual", "predicted", "correct")]
-    classes = _pair_counts(predictions).select(F.inline(roles)).groupBy("label").agg(*totals)
+    classes = _pair_counts(predictions, weight).select(F.inline(roles)).groupBy("label").agg(*totals)
     return classes.withColumn("class_precision", F.coalesce(F.try_divide("correct", "predicted"), F.lit(0.0)))
 
 
-def accuracy_and_weighted_f1(predictions: DataFrame) -> DataFrame:
+def accuracy_and_weighted_f1(predictions: DataFrame, weight: str | None = None) -> DataFrame:
     """One row ``(n, accuracy, weighted_f1)``. Each class's F1 is weighted by its share of the labels."""
     f1 = 2 * F.col("correct") / (F.col("actual") + F.col("predicted"))
-    return precision_by_label(predictions).agg(
+    return precision_by_label(predictions, weight).agg(
         F.coalesce(F.sum("actual"), F.lit(0)).alias("n"),
         (F.sum("correct") / F.sum("actual")).alias("accuracy"),
         (F.sum(f1 * F.col("actual")) / F.sum("actual")).alias("weighted_f1"),
@@ -80,8 +81,8 @@ def regression_error(predictions: DataFrame, label: str = "label") -> DataFrame:
     return predictions.agg(F.count("*").alias("n"), error.alias("rmse"))
 
 
-def _pair_counts(predictions: DataFrame) -> DataFrame:
-    return predictions.groupBy("label", "prediction").agg(F.count("*").alias("n"))
+def _pair_counts(predictions: DataFrame, weight: str | None) -> DataFrame:
+    return predictions.groupBy("label", "prediction").agg(F.sum(weight or F.lit(1)).alias("n"))
 
 
 def _is_right() -> Column:

@@ -9,7 +9,7 @@ from emberline.functions.fields import parse_integer, plain_decimal, split_recor
 from emberline.operators.faults import accepted
 from emberline.operators.frames import latest_per_key, with_column_once
 from emberline.operators.ranking import top_per_group
-from emberline.sources.workspace import materialize
+from emberline.workspace import materialize
 
 UNKNOWN_YEAR = -1
 # The release year at the end of a title.

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType
 
 from emberline.functions.vectors import array_entries, vector_entries
 from emberline.operators.frames import with_column_once
-from emberline.sources.workspace import checkpoint, materialize
+from emberline.workspace import checkpoint, materialize
 
 # A model of up to this many weights is sent to every task. A larger one is joined.
 MAX_SHIPPED_WEIGHTS = 100_000
@@ -54,10 +54,15 @@ class NaiveBayesModel:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, width: int, smoothing: float = 1.0, prefer_common: bool = False
+        cls,
+        examples: DataFrame,
+        width: int,
+        smoothing: float = 1.0,
+        prefer_common: bool = False,
+        weight: str | None = None,
     ) -> "NaiveBayesModel":
-        """Learn from rows with a ``label`` and ``features`` of length ``width``."""
-        return cls.from_counts(count_features(examples), width, smoothing, prefer_common)
+        """Learn from rows with a ``label``, ``features`` of length ``width``, and perhaps a ``weight`` column."""
+        return cls.from_counts(count_features(examples, weight), width, smoothing, prefer_common)
 
     @classmethod
     def from_counts(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.sources.workspace import checkpoint, materialize
+from emberline.workspace import checkpoint, materialize
 
 POSITION = "_position"
 

@@ -7,7 +7,7 @@ from emberline.functions.fields import parse_decimal, parse_integer, split_recor
 from emberline.operators.faults import accepted
 from emberline.operators.frames import latest_per_key, with_column_once
 from emberline.operators.metrics import root_mean_squared_error
-from emberline.sources.workspace import materialize
+from emberline.workspace import materialize
 
 PAIR = ("user_id", "movie_id")
 

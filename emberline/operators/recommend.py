@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.vectors import dot
 from emberline.operators.ranking import rank_all, top_per_group
-from emberline.sources.workspace import materialize
+from emberline.workspace import materialize
 
 # Movies in a tier: about 4 MB at rank 8.
 TIER_SIZE = 100_000

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from emberline.sources.workspace import checkpoint
+from emberline.workspace import checkpoint
 
 # A group's sketches, one from every task, are merged in this many parts, so no task receives them all.
 MERGE_PARTS = 32

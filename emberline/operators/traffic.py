@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.operators.ranking import rank_all
-from emberline.sources.workspace import materialize
+from emberline.workspace import materialize
 
 FREQUENT_CLIENT_REQUESTS = 10
 HEAVY_CLIENT_REQUESTS = 250

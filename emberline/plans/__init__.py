@@ -1,6 +1,7 @@
 """Named queries over an archive: a folder with one Parquet table per kind of raw input.
 
-Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Queries that write
-tables or models put them in a new folder under ``spark.checkpoint.dir``. The ``*_sql`` module beside
-each query module states the same results in DuckDB SQL, as an independent check.
+Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Queries that store tables
+or models take a ``folder`` for them; without one they use a new folder under ``spark.checkpoint.dir``
+and log its path. The ``*_sql`` module beside a query module states the same results in DuckDB SQL,
+as an independent check.
 """

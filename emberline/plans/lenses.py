@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.jobs import lens_classifier
-from emberline.models import lens
+from emberline.models.lens import LensClassifier
 from emberline.operators import metrics
 from emberline.sources.files import read_csv
 from emberline.sources.restore import restore_csv
@@ -12,12 +12,11 @@ from emberline.sources.tables import read_table
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "lens_samples")
+    return read_table(spark, data_dir, "lens_samples", spread=False)
 
 
-def _training_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    samples = _samples(spark, data_dir)
-    return lens.fit(samples).predict(lens.examples(samples))
+def _classifier(spark: SparkSession, data_dir: str) -> LensClassifier:
+    return LensClassifier(_samples(spark, data_dir))
 
 
 def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,26 +33,25 @@ def lens_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lens_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log prior of each lens and its log weight for each finding."""
-    return lens.fit(_samples(spark, data_dir)).weights.select("label", "feature", "log_prior", "log_weight")
+    return _classifier(spark, data_dir).model.weights.select("label", "feature", "log_prior", "log_weight")
 
 
 def lens_score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest lens, and its probability, for each complete examination that has none recorded."""
-    samples = _samples(spark, data_dir)
-    unlabelled = lens.with_features(samples.where(F.col("label").isNull()))
-    return lens.fit(samples).predict(unlabelled).select("sample_id", "prediction", "probability")
+    unlabelled = _classifier(spark, data_dir).predicted_samples().where(F.col("label").isNull())
+    return unlabelled.select("sample_id", "prediction", "probability")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training examinations counted by fitted and by predicted lens."""
-    return metrics.confusion_matrix(_training_predictions(spark, data_dir))
+    return metrics.confusion_matrix(_classifier(spark, data_dir).judged_cases(), weight="copies")
 
 
 def precision_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lens, how often predicting it is right on the training examinations."""
-    return metrics.precision_by_label(_training_predictions(spark, data_dir))
+    return metrics.precision_by_label(_classifier(spark, data_dir).judged_cases(), weight="copies")
 
 
 def accuracy_and_weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lens classifier's accuracy and weighted F1 on its training examinations."""
-    return metrics.accuracy_and_weighted_f1(_training_predictions(spark, data_dir))
+    return metrics.accuracy_and_weighted_f1(_classifier(spark, data_dir).judged_cases(), weight="copies")

@@ -10,8 +10,8 @@ from emberline.operators.access_log import FIELDS, TEXT_FIELDS, count_faults, pa
 from emberline.sources.restore import restore_lines
 from emberline.sources.sinks import export
 from emberline.sources.tables import in_batches, read_table, stream_table
-from emberline.sources.workspace import new_folder
 from emberline.streaming import logs as streams
+from emberline.workspace import output_folder
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +30,11 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "access_log")
 
 
-def ingest_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_access_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the log as a typed request table, with a quarantine for other lines, and return the table."""
+    folder = output_folder(spark, "requests", folder)
     lines = _lines(spark, data_dir).select("line_id", "line")
-    return ingest.ingest_access_log(lines, new_folder(spark, "requests")).table
+    return ingest.ingest_access_log(lines, folder).table
 
 
 def valid_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +102,10 @@ def log_endpoint_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.rank_endpoints(_tally(spark, data_dir, "endpoint"))
 
 
-def export_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_requests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export all requests in four formats, and return control totals per status from each format's files."""
-    copies = export(_requests(spark, data_dir).select(*FIELDS), new_folder(spark, "request-export"))
+    folder = output_folder(spark, "request-export", folder)
+    copies = export(_requests(spark, data_dir).select(*FIELDS), folder)
     return copies.groupBy("format", "response_code").agg(
         F.count("*").alias("requests"),
         F.try_sum("content_size").alias("total_size"),
@@ -111,9 +113,10 @@ def export_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def log_daily_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_daily_rollup_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored traffic per day and endpoint after the log has been merged in by shipping time."""
-    rollup = DailyTraffic(spark, new_folder(spark, "daily-traffic"))
+    folder = output_folder(spark, "daily-traffic", folder)
+    rollup = DailyTraffic(spark, folder)
     for batch_id, batch in enumerate(in_batches(_lines(spark, data_dir), "shipped_at")):
         rollup.merge(batch, batch_id)
     print(f"Left out {rollup.lines_left_out()} lines that are no request or have no valid time")
@@ -140,22 +143,26 @@ def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantiles.toDF("response_code", "percent", "requests", "content_size")
 
 
-def stream_access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_access_log_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The request table after the log has been read as a stream, with each line stored once."""
-    return streams.request_table(_stream(spark, data_dir), new_folder(spark, "request-stream")).final()
+    folder = output_folder(spark, "request-stream", folder)
+    return streams.request_table(_stream(spark, data_dir), folder).final()
 
 
-def stream_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_status_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Requests and bytes per UTC hour and status after the log has been read as a stream."""
-    hours = streams.hourly_status_counts(_stream(spark, data_dir), new_folder(spark, "hourly-status")).final()
+    folder = output_folder(spark, "hourly-status", folder)
+    hours = streams.hourly_status_counts(_stream(spark, data_dir), folder).final()
     return hours.select("hour_start", "response_code", "requests", "total_size")
 
 
-def stream_heavy_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_heavy_clients(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The addresses that were flagged while the log was read as a stream, with their final counts."""
-    return streams.heavy_clients(_stream(spark, data_dir), new_folder(spark, "heavy-clients")).final()
+    folder = output_folder(spark, "heavy-clients", folder)
+    return streams.heavy_clients(_stream(spark, data_dir), folder).final()
 
 
-def stream_top_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_endpoints(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The live list of the ten top endpoints after the log has been read as a stream."""
-    return streams.top_endpoints(_stream(spark, data_dir), new_folder(spark, "top-endpoints")).final()
+    folder = output_folder(spark, "top-endpoints", folder)
+    return streams.top_endpoints(_stream(spark, data_dir), folder).final()

@@ -8,9 +8,9 @@ from emberline.operators.mail import audit_manifest, label_texts, mail_texts
 from emberline.operators.metrics import with_verdict
 from emberline.sources.restore import restore_csv, restore_mail_folder
 from emberline.sources.tables import read_table, stream_table
-from emberline.sources.workspace import materialize, new_folder
 from emberline.sql import register_mail_reader, run_sql
 from emberline.streaming.classifiers import spam_verdicts
+from emberline.workspace import materialize, output_folder
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +21,10 @@ def _manifest_and_texts(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_table(spark, data_dir, "mail_labels"), mail_texts(_messages(spark, data_dir))
 
 
-def ingest_mail(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_mail(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the decoded body of every message, null if it is unreadable, and return that table."""
-    return ingest.ingest_mail(_messages(spark, data_dir), new_folder(spark, "mail-bodies"))
+    folder = output_folder(spark, "mail-bodies", folder)
+    return ingest.ingest_mail(_messages(spark, data_dir), folder)
 
 
 def sql_read_mail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +58,10 @@ def spam_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("file_name", "label", "prediction", "result")
 
 
-def spam_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def spam_model_weights(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the filter learnt from all labelled mail, and return it per label and bucket."""
-    model = spam.fit(*_manifest_and_texts(spark, data_dir)).save(new_folder(spark, "spam-model"))
+    folder = output_folder(spark, "spam-model", folder)
+    model = spam.fit(*_manifest_and_texts(spark, data_dir)).save(folder)
     return model.weights.selectExpr(
         "label", "feature AS bucket", "bigint(total) AS term_count", "log_prior", "log_weight"
     )
@@ -73,9 +75,9 @@ def spam_score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("file_name", "prediction", "score")
 
 
-def stream_spam_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_spam_scoring(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A verdict on every message, given in a stream by a filter that was trained and stored beforehand."""
-    folder = new_folder(spark, "spam-stream")
+    folder = output_folder(spark, "spam-stream", folder)
     spam.fit(*_manifest_and_texts(spark, data_dir)).save(f"{folder}/model")
     messages = stream_table(spark, data_dir, "mail_messages")
     return spam_verdicts(messages, folder, model_path=f"{folder}/model").final()

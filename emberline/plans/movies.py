@@ -14,7 +14,7 @@ from emberline.operators.ratings import PAIR, baseline_errors, parse_ratings, to
 from emberline.operators.recommend import top_movies
 from emberline.sources.restore import restore_lines, restore_ordered_lines
 from emberline.sources.tables import in_batches, read_table
-from emberline.sources.workspace import materialize, new_folder
+from emberline.workspace import materialize, output_folder
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +25,10 @@ def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_movies(read_table(spark, data_dir, "movie_lines"))
 
 
-def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_ratings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the ratings as a typed table, with a quarantine for bad lines, and return the table."""
-    return ingest.ingest_ratings(read_table(spark, data_dir, "rating_lines"), new_folder(spark, "ratings")).table
+    folder = output_folder(spark, "ratings", folder)
+    return ingest.ingest_ratings(read_table(spark, data_dir, "rating_lines"), folder).table
 
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,22 +37,25 @@ def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad.selectExpr("line_id", "line", "fault AS reason")
 
 
-def ingest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_movies(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the catalogue as a typed table, with a quarantine for bad lines, and return the table."""
-    return ingest.ingest_movies(read_table(spark, data_dir, "movie_lines"), new_folder(spark, "movies")).table
+    folder = output_folder(spark, "movies", folder)
+    return ingest.ingest_movies(read_table(spark, data_dir, "movie_lines"), folder).table
 
 
-def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each user's current rating of each movie, after the lines have been merged in batch by batch."""
-    current = CurrentRatings(spark, new_folder(spark, "current-ratings"))
+    folder = output_folder(spark, "current-ratings", folder)
+    current = CurrentRatings(spark, folder)
     for batch_id, batch in enumerate(in_batches(read_table(spark, data_dir, "rating_lines"), "line_id")):
         current.merge(batch, batch_id)
     return current.read()
 
 
-def movie_catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_catalogue_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each movie's current entry, after additions and corrections have been merged in batch by batch."""
-    current = CurrentCatalogue(spark, new_folder(spark, "current-catalogue"))
+    folder = output_folder(spark, "current-catalogue", folder)
+    current = CurrentCatalogue(spark, folder)
     for batch_id, batch in enumerate(in_batches(read_table(spark, data_dir, "movie_lines"), "line_id")):
         current.merge(batch, batch_id)
     return current.read()
@@ -79,10 +83,11 @@ def rating_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline_errors(*recommender.split_ratings(_ratings(spark, data_dir).select(*PAIR, "rating")))
 
 
-def als_factors(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def als_factors(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, folder: str | None = None) -> DataFrame:
     """Store a taste vector per user and a trait vector per movie, and return their entries."""
+    folder = output_folder(spark, "factors", folder)
     matrix = RatingMatrix(_ratings(spark, data_dir))
-    return matrix.fit(seed=seed).weights(matrix.ratings)
+    return matrix.fit(seed=seed, path=folder).weights(matrix.ratings)
 
 
 def als_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,23 +96,26 @@ def als_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.fit().predict(study.held_out)
 
 
-def als_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_tuned(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Eight settings by validation error. The best is refitted, stored, and judged on held-out ratings."""
+    folder = output_folder(spark, "best-factors", folder)
     study = recommender.RatingStudy(_ratings(spark, data_dir).select(*PAIR, "rating"))
-    return study.search_report(study.tune(new_folder(spark, "best-factors")))
+    return study.search_report(study.tune(folder))
 
 
-def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_all_users(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store every user's ten best-scoring movies beside the vectors they come from, and return them."""
-    folder = new_folder(spark, "recommendations")
+    folder = output_folder(spark, "recommendations", folder)
     model = RatingMatrix(_ratings(spark, data_dir)).fit(path=f"{folder}/model")
     return materialize(top_movies(model.users, model.movies), f"{folder}/picks")
 
 
-def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every user, ten catalogued movies that they have not rated yet, with titles."""
+def recommend_unseen(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """For every user, ten catalogued movies that they have not rated yet, with titles. The vectors are stored."""
+    folder = output_folder(spark, "factors", folder)
     matrix = RatingMatrix(_ratings(spark, data_dir))
-    return recommender.recommend_unseen(matrix.fit(), matrix.ratings, _movies(spark, data_dir))
+    model = matrix.fit(path=folder)
+    return recommender.recommend_unseen(model, matrix.ratings, _movies(spark, data_dir))
 
 
 def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:

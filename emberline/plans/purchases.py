@@ -13,8 +13,8 @@ from emberline.operators.purchases import CATEGORIES, order_stats, to_purchases
 from emberline.sources.files import read_json
 from emberline.sources.restore import restore_lines
 from emberline.sources.tables import read_table, stream_table
-from emberline.sources.workspace import materialize, new_folder
 from emberline.streaming import purchases as streams
+from emberline.workspace import materialize, output_folder
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +35,10 @@ def json_inspect_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_inspect.run(spark, restore_lines(_lines(spark, data_dir))).select("field", "data_type")
 
 
-def ingest_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_purchases(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the orders as a typed table, with a quarantine for broken lines, and return the table."""
-    return ingest.ingest_purchases(_lines(spark, data_dir), new_folder(spark, "purchases")).table
+    folder = output_folder(spark, "purchases", folder)
+    return ingest.ingest_purchases(_lines(spark, data_dir), folder).table
 
 
 def purchase_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +51,11 @@ def purchase_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats_job.run(spark, restore_lines(_lines(spark, data_dir)))
 
 
-def stream_purchase_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_purchase_stats(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored order statistics after the archive has been read as a stream."""
+    folder = output_folder(spark, "purchase-stream", folder)
     lines = stream_table(spark, data_dir, "purchase_lines")
-    return streams.purchase_stats(lines, new_folder(spark, "purchase-stream")).final()
+    return streams.purchase_stats(lines, folder).final()
 
 
 def index_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from emberline.operators.words import commonest_words
 from emberline.sources.files import read_snippets
 from emberline.sources.restore import restore_csv
 from emberline.sources.tables import read_table, stream_table
-from emberline.sources.workspace import new_folder
 from emberline.streaming.classifiers import content_model
+from emberline.workspace import output_folder
 
 
 def _snippets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +27,10 @@ def scan_csv_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snippets(spark, _files(spark, data_dir))
 
 
-def ingest_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_snippets(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the snippets of the restored files with their text cleaned, and return that table."""
-    return ingest.ingest_snippets(read_snippets(spark, _files(spark, data_dir)), new_folder(spark, "snippets"))
+    folder = output_folder(spark, "snippets", folder)
+    return ingest.ingest_snippets(read_snippets(spark, _files(spark, data_dir)), folder)
 
 
 def index_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +62,10 @@ def content_score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.selectExpr("passage", "snippet_text", "prediction AS predicted", "probability")
 
 
-def stream_content_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_content_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The published detector, per class and bucket, after the snippets have been read as a stream."""
-    weights = content_model(stream_table(spark, data_dir, "snippets"), new_folder(spark, "content-model")).final()
+    folder = output_folder(spark, "content-model", folder)
+    weights = content_model(stream_table(spark, data_dir, "snippets"), folder).final()
     return weights.selectExpr(
         "label AS class_name",
         "feature AS bucket",

@@ -10,8 +10,8 @@ from emberline.operators.words import count_clean_words, count_words, parse_entr
 from emberline.sources.files import read_lines, read_text_folder
 from emberline.sources.restore import restore_text_folder
 from emberline.sources.tables import read_table, stream_table
-from emberline.sources.workspace import new_folder
 from emberline.streaming.words import word_counts
+from emberline.workspace import output_folder
 
 
 def _in_top_level_txt(text_lines: DataFrame) -> DataFrame:
@@ -47,19 +47,22 @@ def clean_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_clean_words(_lines(spark, data_dir))
 
 
-def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the word count job on the restored folder and read its ``(word,n)`` lines back."""
-    written = count_job.run(spark, _folder(spark, data_dir), new_folder(spark, "word-count"))
+    folder = output_folder(spark, "word-count", folder)
+    written = count_job.run(spark, _folder(spark, data_dir), folder)
     return parse_entries(read_lines(spark, written))
 
 
-def word_count_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_export_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the export job on the restored folder and read the counts back from all four formats."""
-    copies = export_job.run(spark, _folder(spark, data_dir), new_folder(spark, "word-export"))
+    folder = output_folder(spark, "word-export", folder)
+    copies = export_job.run(spark, _folder(spark, data_dir), folder)
     return copies.toDF("format", "word", "n")
 
 
-def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored word counts after the archive has been read as a stream."""
+    folder = output_folder(spark, "word-stream", folder)
     lines = _in_top_level_txt(stream_table(spark, data_dir, "text_lines"))
-    return word_counts(lines, new_folder(spark, "word-stream")).final()
+    return word_counts(lines, folder).final()

@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from emberline.sources.filesystem import SharedPath
+from emberline.filesystem import SharedPath
 
 # Newer parts are merged into an older one once they have grown to this share of its size.
 MERGE_SHARE = 0.5

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from emberline.filesystem import SharedPath
 from emberline.operators.ranking import POSITION, number_across_blocks
-from emberline.sources.filesystem import SharedPath
 
 # Standard CSV quoting: a quote inside a field is doubled, nothing else is escaped, and white space stays.
 CSV_DIALECT = {

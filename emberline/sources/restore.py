@@ -1,26 +1,27 @@
 """Restore archived tables as the raw files they were loaded from, so that a file job can be run on them.
 
-Each function has the executors write a new shared folder, and returns its path.
+Each function has the executors write a new scratch folder, and returns its path.
 """
 
 from collections.abc import Iterator
-from pathlib import PurePosixPath
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.filesystem import SharedPath
 from emberline.sources.files import CSV_DIALECT
-from emberline.sources.filesystem import SharedPath
-from emberline.sources.workspace import new_folder
+from emberline.workspace import scratch_folder
 
 
 def restore_lines(table: DataFrame) -> str:
     """Text files that hold the ``line`` column, in no particular order."""
-    folder = new_folder(table.sparkSession, "lines")
+    folder = scratch_folder(table.sparkSession)
     table.select("line").write.text(folder)
     return folder
 
@@ -32,7 +33,7 @@ def restore_ordered_lines(table: DataFrame) -> str:
 
 def restore_csv(table: DataFrame, sep: str = ",", header: bool = True) -> str:
     """Delimited files with the table's columns in order."""
-    folder = new_folder(table.sparkSession, "csv")
+    folder = scratch_folder(table.sparkSession)
     # Unquoted, a row of nulls between blank separators would be a blank line, which readers skip.
     table.write.csv(folder, sep=sep, header=header, quoteAll=sep.isspace(), **CSV_DIALECT)
     return folder
@@ -43,61 +44,53 @@ def restore_text_folder(text_lines: DataFrame) -> str:
 
     Each task writes its own pieces, so a very large file never passes through a single task.
     """
-    places = text_lines.select(
-        F.regexp_extract("file_path", r"(?s)^.*/", 0).alias("subfolder"),
-        F.regexp_extract("file_path", r"\.\w+\z", 0).alias("suffix"),
-        "line",
+    subfolder = F.regexp_extract("file_path", r"(?s)^.*/", 0)
+    suffix = F.regexp_extract("file_path", r"\.\w+\z", 0)
+    pieces = text_lines.select(
+        F.concat(subfolder, F.lit("part-"), F.spark_partition_id().cast("string"), suffix).alias("path"),
+        F.concat("line", F.lit("\n")).cast("binary").alias("content"),
     )
-
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-        task = TaskContext.get().partitionId()
-        for number, batch in enumerate(batches):
-            for (subfolder, suffix), lines in batch.to_pandas().groupby(["subfolder", "suffix"])["line"]:
-                path = "/".join(map(_safe_name, f"{subfolder}part-{task}-{number}{suffix}".split("/")))
-                yield path, ("\n".join(lines) + "\n").encode()
-
-    return _write_files(places, "text", pieces)
+    return _write_files(pieces.sortWithinPartitions("path"))
 
 
 def restore_mail_folder(messages: DataFrame) -> str:
     """One file per readable ``(file_name, raw_bytes)`` row, under its URL-encoded name."""
-
-    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-        for batch in batches:
-            yield from zip(map(_safe_name, batch["file_name"].to_pylist()), batch["raw_bytes"].to_pylist())
-
-    return _write_files(messages.where(F.col("raw_bytes").isNotNull()), "mail", files)
-
-
-def _safe_name(name: str) -> str:
-    """URL-encode a name, including a leading dot or underscore, which would hide the file from Spark."""
-    encoded = quote(name, safe="")
-    return f"%{ord(name[0]):02X}{encoded[1:]}" if name.startswith((".", "_")) else encoded
+    return _write_files(messages.selectExpr("file_name AS path", "raw_bytes AS content").dropna())
 
 
-def _write_files(rows: DataFrame, purpose: str, to_files) -> str:
-    """Write the ``(relative path, content)`` pairs that ``to_files`` makes of each partition.
+def _write_files(pieces: DataFrame) -> str:
+    """Write each run of ``(path, content)`` rows with the same path as a file; Spark's writers cannot name files.
 
-    Spark has no writer for freely named files. A retried task writes the same paths again.
+    A file gets its name only once it is whole, so a task can fail or be run twice without harm.
     """
-    folder = new_folder(rows.sparkSession, purpose)
-    location = SharedPath(rows.sparkSession, folder).qualified()
+    folder = scratch_folder(pieces.sparkSession)
+    location = SharedPath(pieces.sparkSession, folder).qualified()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _arrow_location(location)
-        for path, content in to_files(batches):
+        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"].to_pylist()))
+        for path, run in groupby(rows, key=itemgetter(0)):
+            target = "/".join([root, *map(_safe_name, path.split("/"))])
+            hidden_draft = f"{root}/.{uuid4().hex}"
+            with system.open_output_stream(hidden_draft, buffer_size=1 << 16) as stream:
+                stream.writelines(content for _, content in run)
             if "/" in path:
-                system.create_dir(f"{root}/{PurePosixPath(path).parent}")
-            with system.open_output_stream(f"{root}/{path}", compression=None) as stream:
-                stream.write(content)
+                system.create_dir(target.rpartition("/")[0])
+            system.move(hidden_draft, target)
         yield from ()
 
     system, root = _arrow_location(location)
     system.create_dir(root)
-    rows.mapInArrow(write, "unused int").write.format("noop").mode("append").save()
+    pieces.mapInArrow(write, "unused int").write.format("noop").mode("append").save()
     return folder
 
 
+def _safe_name(name: str) -> str:
+    """URL-encode a name, including a leading dot or underscore, which would hide the file from Spark."""
+    encoded = quote(name, safe="")
+    return f"%{ord(name[0]):02X}{encoded[1:]}" if name.startswith((".", "_")) else encoded
+
+
 def _arrow_location(location: str) -> tuple[FileSystem, str]:
     scheme, _, path = location.partition(":")
     if scheme == "file":

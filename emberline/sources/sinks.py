@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from emberline.filesystem import SharedPath
 from emberline.operators.frames import stack
 from emberline.sources.files import CSV_DIALECT
-from emberline.sources.filesystem import SharedPath
-from emberline.sources.workspace import materialize
+from emberline.workspace import materialize
 
 FORMATS = ("csv", "json", "parquet", "avro")
 

@@ -5,7 +5,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.sources.filesystem import SharedPath
+from emberline.filesystem import SharedPath
 
 # Less text than this is not worth a task of its own.
 MIN_TASK_BYTES = 1 << 20
@@ -13,10 +13,13 @@ MIN_TASK_BYTES = 1 << 20
 MAX_BATCH_BYTES = 64 << 30
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An archived table, spread over the cores if it is stored in too few pieces to keep them busy."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """An archived table, spread over the cores if it is stored in too few pieces to keep them busy.
+
+    Turn ``spread`` off where a row costs less to process than to shuffle.
+    """
     table = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    return _spread(table, like=table)
+    return _spread(table, like=table) if spread else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,11 +34,12 @@ def _spread(rows: DataFrame, like: DataFrame) -> DataFrame:
     """Repartition if that at least doubles the tasks that parse ``like``; a large table is left alone."""
     spark = like.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = like.inputFiles()
-    if not files or 2 * len(files) > cores:
+    splits = like.rdd.getNumPartitions()
+    if splits > cores or len(files := like.inputFiles()) > cores:
         return rows
+    # Parquet is divided at row groups, so splits beyond their number get no rows.
     row_groups = [size for file in files for size in SharedPath(spark, unquote(file)).row_group_sizes()]
-    busy = max(1, min(len(row_groups), like.rdd.getNumPartitions()))
+    busy = max(1, min(len(row_groups), splits))
     wanted = min(cores, sum(row_groups) // MIN_TASK_BYTES)
     return rows.repartition(wanted) if wanted >= 2 * busy else rows
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.functions.html_text import html_to_text_sql
-from emberline.functions.mime import mail_body
+from emberline.functions.mime import mail_body_udf
 from emberline.functions.text import clean_text_sql
 
 
@@ -14,7 +14,7 @@ def register_text_cleaner(spark: SparkSession) -> None:
 
 def register_mail_reader(spark: SparkSession) -> None:
     """Offer ``readMailMsg(bytes)`` and its two steps, ``mailBody(bytes)`` and ``htmlToText(html)``."""
-    spark.udf.register("mailBody", mail_body)
+    spark.udf.register("mailBody", mail_body_udf())
     _define(spark, "htmlToText(html STRING)", html_to_text_sql("html"))
     _define(spark, "readMailMsg(message BINARY)", "htmlToText(mailBody(message))")
 

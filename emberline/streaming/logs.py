@@ -8,8 +8,8 @@ from emberline.operators.access_log import parse_log, request_hour, to_requests
 from emberline.operators.faults import accepted, rejected
 from emberline.operators.ranking import top_per_group
 from emberline.sources.batch_table import BatchTable
-from emberline.sources.workspace import checkpoint
 from emberline.streaming.runner import LiveResult, on_each_batch, on_each_change
+from emberline.workspace import checkpoint
 
 
 def request_table(lines: DataFrame, folder: str, interval: str | None = None) -> LiveResult:

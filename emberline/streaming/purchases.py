@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from emberline.operators.faults import accepted, rejected
 from emberline.operators.purchases import merge_order_stats, order_stats, parse_purchases
 from emberline.sources.batch_table import BatchTable
-from emberline.sources.workspace import checkpoint
 from emberline.streaming.runner import LiveResult, on_each_batch
+from emberline.workspace import checkpoint
 
 
 def purchase_stats(lines: DataFrame, folder: str, interval: str | None = None) -> LiveResult:

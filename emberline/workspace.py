@@ -1,16 +1,22 @@
 """Intermediate tables and output folders in the cluster's shared checkpoint folder.
 
-Whatever is stored here outlives a lost executor. The library never deletes it: give the folder an
-expiry rule, as for any Spark checkpoint folder.
+Whatever is stored here outlives a lost executor. Scratch data lasts as long as the application;
+output folders are kept.
 """
 
+import logging
 import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.filesystem import SharedPath
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
+_scratch_roots: dict[tuple[str, str], str] = {}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -25,9 +31,19 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_root(spark)}/emberline/{purpose}-{uuid4().hex}"
+def output_folder(spark: SparkSession, purpose: str, chosen: str | None = None) -> str:
+    """Where a result is to be kept: the ``chosen`` folder, or else a new one, whose path is logged."""
+    folder = chosen or f"{shared_root(spark)}/emberline/{purpose}-{uuid4().hex}"
+    _log.info("Storing %s in %s", purpose, folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path inside a folder that this application makes for itself and removes when it ends."""
+    key = (spark.sparkContext.applicationId, shared_root(spark))
+    if key not in _scratch_roots:
+        _scratch_roots[key] = SharedPath(spark, f"{key[1]}/emberline").make_temporary_child("scratch")
+    return f"{_scratch_roots[key]}/{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -38,7 +54,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     one shape in which adaptive execution splits a hot key over many tasks.
     """
     spark = rows.sparkSession
-    path = path or new_folder(spark, "scratch")
+    path = path or scratch_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -12,9 +12,9 @@ from unittest.mock import patch
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.filesystem import SharedPath
 from emberline.operators.frames import small_table
 from emberline.plans.catalog import named_queries
-from emberline.sources.filesystem import SharedPath
 
 
 class Result(NamedTuple):

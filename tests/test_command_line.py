@@ -42,7 +42,7 @@ def test_wrong_arguments_fail_with_a_usage_message(capsys, command, arguments):
 
 def test_each_word_count_gets_its_own_run_folder(run, write, tmp_path):
     write("in/a.txt", "to be, or not to")
-    reports = run("word-count", tmp_path / "in", tmp_path / "out") + run("word-count", tmp_path / "in", tmp_path / "out")
+    reports = "".join(run("word-count", tmp_path / "in", tmp_path / "out") for _ in range(2))
     folders = list(tmp_path.glob("out/run/*/txt"))
     assert len(folders) == 2
     for folder in folders:

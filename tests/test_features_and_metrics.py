@@ -23,7 +23,8 @@ def letters(spark, values):
 
 def test_one_hot_keeps_every_category_and_decodes_to_its_number(spark):
     categories = CategoryIndex.fit(letters(spark, ["b", "a", "c", "c", None]), ["letter"])
-    assert_same_rows(categories.index(letters(spark, ["a", "b", "c", None])), zip(["a", "b", "c", None], [1, 2, 0, None]))
+    numbers = {"a": 1, "b": 2, "c": 0, None: None}
+    assert_same_rows(categories.index(letters(spark, numbers)), numbers.items())
 
     encoded = categories.one_hot(letters(spark, ["b", "c", "new", None]), allow_unseen=True)
     rows = encoded.withColumn("decoded", decode_one_hot(F.col("letter_vector"))).collect()

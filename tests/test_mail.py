@@ -22,6 +22,7 @@ BODIES = {
     "folded and odd case": (message(b"\xd6", "content-TYPE: TEXT/Html;", '\tCHARSET="KOI8-R"'), "ж"),
     "invalid bytes": (message(b"a\xffb", UTF8), "a�b"),
     "base64": (message(b"w6Rw\nZmVs", UTF8, "Content-Transfer-Encoding: BASE64 "), "äpfel"),
+    "joined base64": (message(b"YQ==\nYmM=\n", "Content-Transfer-Encoding: base64"), "abc"),
     "cut base64": (message(b"YWJjZ", "Content-Transfer-Encoding: base64"), "abc"),
     "quoted-printable": (message(b"=C3=A4_=\r\nb", UTF8, "Content-Transfer-Encoding: Quoted-Printable"), "ä_b"),
     "header in the body": (message(b"Content-Type: image/png\n\nx"), "Content-Type: image/png\n\nx"),

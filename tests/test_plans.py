@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from emberline.operators import mail, movies
 from emberline.operators.features import CategoryIndex
@@ -43,7 +42,9 @@ def test_top_endpoints_read_one_column_and_shuffle_only_counts(sample):
     assert plan.count("split(") == 1 and "content_size" not in plan
 
 
-@pytest.mark.parametrize(("name", "parser"), [("purchase_stats", "from_json("), ("labelled_mail", "regexp_extract_all(")])
+@pytest.mark.parametrize(
+    ("name", "parser"), [("purchase_stats", "from_json("), ("labelled_mail", "regexp_extract_all(")]
+)
 def test_costly_parsers_run_once_per_row(sample, name, parser):
     assert final_plan(sample, name).count(parser) == 1
 

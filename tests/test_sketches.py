@@ -78,7 +78,7 @@ def test_frequent_endpoints(archive):
 
 
 def test_frequent_values_survive_a_flood_of_rare_ones(spark):
-    value = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 99 = 1 THEN 'thin' WHEN id < 4700 THEN 'early' ELSE string(id) END"
+    value = "if(id % 3 = 0, 'hot', if(id % 99 = 1, 'thin', if(id < 4700, 'early', string(id))))"
     rows = spark.range(0, 300_000, 1, 3).selectExpr(f"{value} AS text")
     found = sketches.frequent_values(rows, "text", share=0.01).collect()
     assert {row.value for row in found} == {"hot", "thin", "early"}

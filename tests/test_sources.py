@@ -8,9 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from emberline import workspace
 from emberline.operators.frames import small_table
 from emberline.plans.purchases_sql import JSON_INSPECT_JOB
-from emberline.sources import files, restore, sinks, tables, workspace
+from emberline.sources import files, restore, sinks, tables
 from tests.odd_tables import TEXTS
 from tests.support import assert_same_rows, lines_table, physical_plan, session_settings
 
@@ -47,7 +48,7 @@ def test_inferred_json_has_every_field_and_line(sample):
 @given(st.lists(st.tuples(FIELDS | st.none(), FIELDS), min_size=100, max_size=120))
 def test_every_format_reads_back_what_was_written(spark, pairs):
     rows = [*pairs, *((text, text) for text in TEXTS)]
-    copies = sinks.export(small_table(spark, rows, "a string, b string"), workspace.new_folder(spark, "export"))
+    copies = sinks.export(small_table(spark, rows, "a string, b string"), workspace.scratch_folder(spark))
     assert_same_rows(copies, [(name, *row) for name in sinks.FORMATS for row in rows])
 
 
