@@ -1,9 +1,12 @@
 """The command line: ``python -m emberline COMMAND ...``, or this file given to ``spark-submit``."""
 
 import logging
+import sys
 from argparse import REMAINDER, ArgumentParser
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from emberline.jobs import (
     content_classifier,
     cover_classifier,
@@ -21,6 +24,7 @@ from emberline.jobs import (
     word_export,
 )
 from emberline.jobs.command import list_in_help
+from emberline.operators.faults import BadInputError
 from emberline.plans import catalog
 
 COMMANDS = {
@@ -50,7 +54,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("emberline").setLevel(logging.INFO)
-    COMMANDS[args.command].main(args.arguments)
+    try:
+        COMMANDS[args.command].main(args.arguments)
+    except (AnalysisException, BadInputError, FileExistsError) as error:
+        sys.exit(f"emberline {args.command}: {error}")
 
 
 if __name__ == "__main__":

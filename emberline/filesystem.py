@@ -22,6 +22,11 @@ class SharedPath:
         """Whether there is a file or folder at this path."""
         return self._system.exists(self._path)
 
+    def require_absent(self) -> None:
+        """Raise ``FileExistsError`` if this path is taken."""
+        if self.exists():
+            raise FileExistsError(f"{self.qualified()} already exists")
+
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
@@ -55,5 +60,6 @@ class SharedPath:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft, self._path):
-            raise FileExistsError(self.qualified())
+        self.require_absent()
+        if not self._system.rename(draft, self._path):
+            raise OSError(f"Could not publish {self.qualified()}")

@@ -1,37 +1,74 @@
-"""Vectors, as MLlib vectors or as arrays, handled without leaving the JVM."""
+"""Sparse vectors as plain columns: ``struct<width, entries: array<struct<index, value>>>``.
+
+MLlib's encoders describe every position of a vector in the schema, which stalls planning once there
+are some hundred thousand categories. These expressions cost the same at any width. ``to_mllib`` and
+``from_mllib`` convert for MLlib's own stages.
+"""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 
-def vector_entries(vector: Column) -> Column:
-    """The stored entries of a vector as ``array<struct<index, value>>``. Sparse vectors stay sparse."""
-    stored = F.unwrap_udt(vector)
-    indices = F.coalesce(stored["indices"], F.sequence(F.lit(0), F.size(stored["values"]) - 1))
-    return F.arrays_zip(indices.alias("index"), stored["values"].alias("value"))
+def entry(index: Column, value: Column) -> Column:
+    """One item of a vector's ``entries``."""
+    return F.struct(index.alias("index"), value.cast("double").alias("value"))
+
+
+def _vector(width: Column, entries: Column) -> Column:
+    return F.struct(width.alias("width"), entries.alias("entries"))
+
+
+def from_array(values: Column) -> Column:
+    """An array of numbers as a vector."""
+    return _vector(F.size(values), F.transform(values, lambda value, index: entry(index, value)))
 
 
-def array_entries(values: Column) -> Column:
-    """An array of numbers in the form of ``vector_entries``."""
-    return F.transform(values, lambda value, index: F.struct(index.alias("index"), value.alias("value")))
+def one_hot(index: Column, width: int) -> Column:
+    """A vector with a 1 at ``index``; all zeros if that is null."""
+    return _vector(F.lit(width), F.when(index.isNull(), F.array()).otherwise(F.array(entry(index, F.lit(1)))))
 
 
-def vector_width(vector: Column) -> Column:
-    """The length of a sparse or dense vector."""
+def concatenate(vectors: Sequence[Column]) -> Column:
+    """The vectors one after the other."""
+
+    def shifted(vector: Column, offset: Column) -> Column:
+        return F.transform(vector["entries"], lambda item: entry(item["index"] + offset, item["value"]))
+
+    *offsets, width = accumulate((vector["width"] for vector in vectors), initial=F.lit(0))
+    return _vector(width, F.concat(*map(shifted, vectors, offsets)))
+
+
+def from_mllib(vector: Column) -> Column:
+    """A sparse or dense MLlib vector as a vector."""
     stored = F.unwrap_udt(vector)
-    return F.coalesce(stored["size"], F.array_size(stored["values"]))
+    width = F.coalesce(stored["size"], F.size(stored["values"]))
+    indices = F.coalesce(stored["indices"], F.sequence(F.lit(0), width - 1))
+    return _vector(width, F.arrays_zip(indices.alias("index"), stored["values"].alias("value")))
+
+
+def to_mllib(vector: Column) -> Column:
+    """A vector as a sparse MLlib vector. Parsing its stored form is the only way there within the JVM."""
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        vector["width"].alias("size"),
+        vector["entries"]["index"].alias("indices"),
+        vector["entries"]["value"].alias("values"),
+    )
+    return F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))[0]
 
 
 def decode_one_hot(vector: Column) -> Column:
-    """The position of a vector's first entry that is neither zero nor NaN; null if there is none."""
-    hot = F.filter(vector_entries(vector), lambda entry: _is_set(entry["value"]))
-    return F.get(hot, 0)["index"]
+    """The position of a vector's first entry that is not zero, NaN or null; null if there is none."""
+    return F.get(F.filter(vector["entries"], lambda item: _is_set(item["value"])), 0)["index"]
 
 
 def decode_flags(columns: Sequence[str]) -> Column:
-    """``decode_one_hot`` for a vector that is stored as one column per flag. Null counts as zero."""
+    """``decode_one_hot`` for a vector that is stored as one column per flag."""
     return F.coalesce(*(F.when(_is_set(F.col(name)), position) for position, name in enumerate(columns)))
 
 
@@ -40,6 +77,6 @@ def _is_set(flag: Column) -> Column:
 
 
 def dot(left: Column, right: Column) -> Column:
-    """The dot product of two arrays of numbers, in double precision."""
+    """The dot product of two plain arrays of numbers, in double precision."""
     products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
     return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)

@@ -1,17 +1,19 @@
 """What the command lines of all jobs have in common."""
 
-from argparse import ArgumentParser, RawDescriptionHelpFormatter
-from collections.abc import Mapping
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from emberline.filesystem import SharedPath
+from emberline.session import get_session
 from emberline.workspace import materialize
 
 SHOWN_ROWS = 250
 
 
 def job_parser(name: str, description: str) -> ArgumentParser:
-    """A parser that answers wrong arguments with a usage message, before any Spark session starts."""
+    """The argument parser for one command."""
     return ArgumentParser(prog=f"emberline {name}", description=description, allow_abbrev=False)
 
 
@@ -30,10 +32,19 @@ def list_in_help(parser: ArgumentParser, title: str, documented: Mapping[str, ob
     parser.formatter_class = RawDescriptionHelpFormatter
 
 
-def deliver(result: DataFrame, output: str | None = None) -> None:
-    """Print the first rows of a result, after storing all of it if an ``output`` folder is given."""
+def begin(parser: ArgumentParser, argv: Sequence[str] | None) -> tuple[SparkSession, Namespace]:
+    """The session and the arguments. Wrong arguments and a taken output folder fail before any work is done."""
+    args = parser.parse_args(argv)
+    spark = get_session(parser.prog)
+    if getattr(args, "output", None):
+        SharedPath(spark, args.output).require_absent()
+    return spark, args
+
+
+def deliver(result: DataFrame, output: str | None = None, order: Sequence[Column | str] = ()) -> None:
+    """Print the first rows of a result in ``order``, after storing all of it if an ``output`` is given."""
     stored = materialize(result, output) if output else result
-    stored.show(SHOWN_ROWS, truncate=False)
+    (stored.orderBy(*order) if order else stored).show(SHOWN_ROWS, truncate=False)
 
 
 def preview(rows: DataFrame, count: int) -> None:

@@ -4,10 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.jobs.command import deliver, report_parser
+from emberline.jobs.command import begin, deliver, report_parser
 from emberline.models import content
 from emberline.operators.metrics import classification_report
-from emberline.session import get_session
 from emberline.sources.files import read_snippets
 from emberline.sql import register_text_cleaner
 
@@ -26,5 +25,5 @@ def run(spark: SparkSession, tsv_path: str) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = report_parser("content-classifier", __doc__)
     parser.add_argument("tsv_path")
-    args = parser.parse_args(argv)
-    deliver(run(get_session(parser.prog), args.tsv_path), args.output)
+    spark, args = begin(parser, argv)
+    deliver(run(spark, args.tsv_path), args.output, order=["class_name", "predicted"])

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from emberline.jobs.command import job_parser
+from emberline.jobs.command import begin, job_parser
 from emberline.models import cover
 from emberline.operators.access_log import parse_log
 from emberline.operators.faults import require_clean
@@ -13,7 +13,6 @@ from emberline.operators.mail import mail_bodies
 from emberline.operators.movies import parse_movies
 from emberline.operators.purchases import parse_purchases
 from emberline.operators.ratings import parse_ratings
-from emberline.session import get_session
 from emberline.sources import files
 from emberline.sources.sinks import Ingested, write_with_quarantine
 from emberline.sql import register_text_cleaner
@@ -69,7 +68,7 @@ KINDS = {
     "purchases": (files.read_numbered_lines, ingest_purchases),
     "ratings": (files.read_numbered_lines, ingest_ratings),
     "movies": (files.read_numbered_lines, ingest_movies),
-    "plots": (partial(files.read_csv, schema=cover.SCHEMA), ingest_plots),
+    "plots": (partial(files.read_samples, features=cover.FEATURES), ingest_plots),
     "mail": (files.read_mail_folder, ingest_mail),
     "snippets": (files.read_snippets, ingest_snippets),
 }
@@ -82,11 +81,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("input_path")
     parser.add_argument("output_folder")
     parser.add_argument("--strict", action="store_true", help="fail on a bad rating line or movie id")
-    args = parser.parse_args(argv)
+    spark, args = begin(parser, argv)
     if args.strict and args.kind not in STRICT_KINDS:
         parser.error(f"--strict applies to {' and '.join(STRICT_KINDS)} only")
     read, store = KINDS[args.kind]
     if args.strict:
         store = partial(store, strict=True)
-    store(read(get_session(parser.prog), args.input_path), args.output_folder)
+    store(read(spark, args.input_path), args.output_folder)
     print(f"Stored {args.kind} in {args.output_folder}")

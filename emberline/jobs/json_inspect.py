@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from emberline.jobs.command import deliver, report_parser
+from emberline.jobs.command import begin, report_parser
 from emberline.operators.json_schema import describe_fields, to_records
-from emberline.session import get_session
 from emberline.sources.files import read_lines
 from emberline.workspace import materialize
 
@@ -15,13 +15,15 @@ def run(spark: SparkSession, json_path: str, output: str | None = None) -> DataF
     """Print the nested schema and 20 records; store and return ``(field, data_type, nested_type)``."""
     records = to_records(read_lines(spark, json_path))
     fields = materialize(describe_fields(records), output)
-    deliver(fields.orderBy("field"))
-    records.show(20, truncate=200)
+    for field in fields.orderBy("field").toLocalIterator():
+        print(f"{field.field}: {field.nested_type if field.data_type in ('struct', 'array') else field.data_type}")
+    for (record,) in records.select(F.to_json("record")).take(20):
+        print(record)
     return fields
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = report_parser("json-inspect", __doc__)
     parser.add_argument("json_path")
-    args = parser.parse_args(argv)
-    run(get_session(parser.prog), args.json_path, args.output)
+    spark, args = begin(parser, argv)
+    run(spark, args.json_path, args.output)

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.jobs.command import deliver, report_parser
+from emberline.jobs.command import begin, deliver, report_parser
 from emberline.models.lens import LensClassifier
 from emberline.operators.metrics import accuracy_and_weighted_f1, with_verdict
-from emberline.session import get_session
 from emberline.sources.files import read_csv
 
 # The findings of the examination that every run is asked about.
@@ -30,5 +29,5 @@ def run(spark: SparkSession, csv_path: str) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = report_parser("lens-classifier", __doc__)
     parser.add_argument("csv_path")
-    args = parser.parse_args(argv)
-    deliver(run(get_session(parser.prog), args.csv_path), args.output)
+    spark, args = begin(parser, argv)
+    deliver(run(spark, args.csv_path), args.output)

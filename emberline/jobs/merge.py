@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.jobs.command import job_parser
+from emberline.jobs.command import begin, job_parser
 from emberline.operators import traffic
 from emberline.operators.access_log import parse_log, request_day
 from emberline.operators.movies import current_catalogue, to_movies
 from emberline.operators.ratings import current_ratings, to_ratings
-from emberline.session import get_session
 from emberline.sources.batch_table import BatchTable
 
 
@@ -75,7 +74,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("batch_path", help="Parquet rows (line_id, line); ids grow from batch to batch")
     parser.add_argument("table_folder")
     parser.add_argument("batch_id")
-    args = parser.parse_args(argv)
-    spark = get_session(parser.prog)
+    spark, args = begin(parser, argv)
     KINDS[args.kind](spark, args.table_folder).merge(spark.read.parquet(args.batch_path), args.batch_id)
     print(f"Batch {args.batch_id} is part of {args.table_folder}")

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.jobs.command import deliver, report_parser
+from emberline.jobs.command import begin, deliver, report_parser
 from emberline.jobs.ingest import ingest_movies, ingest_ratings
 from emberline.models.recommender import RatingStudy, titled_recommendations
 from emberline.operators.tuning import best_trial
-from emberline.session import get_session
 from emberline.sources.files import read_lines, read_numbered_lines
 from emberline.workspace import output_folder
 
@@ -53,6 +52,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--users", type=int, nargs="+", default=DEFAULT_USERS)
     parser.add_argument("--count", type=int, default=10, help="the length of each list")
     parser.add_argument("--store", help="a new folder for the typed tables, the bad lines and the model")
-    args = parser.parse_args(argv)
-    lists = run(get_session(parser.prog), args.ratings_path, args.movies_path, args.users, args.count, args.store)
-    deliver(lists, args.output)
+    spark, args = begin(parser, argv)
+    lists = run(spark, args.ratings_path, args.movies_path, args.users, args.count, args.store)
+    deliver(lists, args.output, order=["user_id"])

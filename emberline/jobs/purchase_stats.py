@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from emberline.jobs.command import deliver, preview, report_parser
+from emberline.jobs.command import begin, deliver, preview, report_parser
 from emberline.operators.purchases import JSON_NAMES, parse_purchases
-from emberline.session import get_session
 from emberline.sources.files import read_lines
 from emberline.sql import run_sql
 
@@ -31,5 +31,5 @@ def run(spark: SparkSession, json_path: str) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = report_parser("purchase-stats", __doc__)
     parser.add_argument("json_path")
-    args = parser.parse_args(argv)
-    deliver(run(get_session(parser.prog), args.json_path), args.output)
+    spark, args = begin(parser, argv)
+    deliver(run(spark, args.json_path), args.output, order=[F.desc("num_orders")])

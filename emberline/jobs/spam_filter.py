@@ -4,11 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.jobs.command import deliver, report_parser
+from emberline.jobs.command import begin, deliver, report_parser
 from emberline.models import spam
 from emberline.operators.mail import mail_texts
 from emberline.operators.metrics import classification_report
-from emberline.session import get_session
 from emberline.sources.files import read_mail_folder, read_mail_manifest
 
 
@@ -27,6 +26,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("manifest_path")
     parser.add_argument("mail_folder")
     parser.add_argument("--url-encoded-names", action="store_true", help="decode the folder's file names")
-    args = parser.parse_args(argv)
-    report = run(get_session(parser.prog), args.manifest_path, args.mail_folder, args.url_encoded_names)
-    deliver(report, args.output)
+    spark, args = begin(parser, argv)
+    report = run(spark, args.manifest_path, args.mail_folder, args.url_encoded_names)
+    deliver(report, args.output, order=["label", "prediction"])

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from emberline.jobs.command import deliver, report_parser
+from emberline.jobs.command import begin, deliver, report_parser
 from emberline.operators import traffic
 from emberline.operators.access_log import to_requests
 from emberline.operators.frames import stack
-from emberline.session import get_session
 from emberline.sources.files import read_lines
 
 
@@ -30,5 +30,5 @@ def run(spark: SparkSession, log_path: str) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = report_parser("traffic-report", __doc__)
     parser.add_argument("log_path")
-    args = parser.parse_args(argv)
-    deliver(run(get_session(parser.prog), args.log_path), args.output)
+    spark, args = begin(parser, argv)
+    deliver(run(spark, args.log_path), args.output, order=[F.desc("report"), F.desc("amount"), "item"])

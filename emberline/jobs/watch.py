@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-from emberline.jobs.command import deliver, job_parser
-from emberline.session import get_session
+from emberline.jobs.command import begin, deliver, job_parser
 from emberline.sources.tables import stream_table
 from emberline.streaming import classifiers, logs, purchases, words
 
@@ -27,10 +26,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("output_folder", help="the same folder again resumes the stream")
     parser.add_argument("--interval", help='such as "1 minute"; without it, stop when the input is used up')
     parser.add_argument("--model", help="the stored filter for spam-verdicts")
-    args = parser.parse_args(argv)
+    spark, args = begin(parser, argv)
     if (args.stream == "spam-verdicts") != (args.model is not None):
         parser.error("--model is needed for spam-verdicts, and for no other stream")
     table, start = STREAMS[args.stream]
     options = {"model_path": args.model} if args.model else {}
-    rows = stream_table(get_session(parser.prog), args.data_dir, table)
+    rows = stream_table(spark, args.data_dir, table)
     deliver(start(rows, args.output_folder, args.interval, **options).final())

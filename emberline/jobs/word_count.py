@@ -4,9 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from emberline.jobs.command import job_parser
+from emberline.jobs.command import begin, job_parser
 from emberline.operators.words import count_words, format_entries
-from emberline.session import get_session
 from emberline.sources.files import read_text_folder
 from emberline.sources.sinks import write_run
 
@@ -23,5 +22,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = job_parser("word-count", __doc__)
     parser.add_argument("input_folder")
     parser.add_argument("output_folder")
-    args = parser.parse_args(argv)
-    run(get_session(parser.prog), args.input_folder, args.output_folder)
+    spark, args = begin(parser, argv)
+    run(spark, args.input_folder, args.output_folder)

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from emberline.jobs.command import deliver, job_parser
+from emberline.jobs.command import begin, deliver, job_parser
 from emberline.operators.words import count_words
-from emberline.session import get_session
 from emberline.sources.files import read_text_folder
 from emberline.sources.sinks import export
 
@@ -22,5 +22,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("input_folder")
     parser.add_argument("output_folder")
     parser.add_argument("--single-file", action="store_true", help="write one file per format")
-    args = parser.parse_args(argv)
-    deliver(run(get_session(parser.prog), args.input_folder, args.output_folder, args.single_file))
+    spark, args = begin(parser, argv)
+    copies = run(spark, args.input_folder, args.output_folder, args.single_file)
+    deliver(copies.where(F.col("format") == "parquet").drop("format"), order=[F.desc("count")])

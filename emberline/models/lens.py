@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.fields import is_finite
+from emberline.functions.vectors import from_array
 from emberline.operators.frames import small_table
 from emberline.operators.naive_bayes import NaiveBayesModel
 from emberline.workspace import checkpoint, materialize
@@ -44,6 +45,6 @@ class LensClassifier:
 
 
 def _with_features(cases: DataFrame) -> DataFrame:
-    features = F.array([F.col(name).try_cast("double") for name in FEATURES])
-    is_complete = F.forall("features", lambda finding: (finding >= 0) & is_finite(finding))
-    return cases.withColumn("features", features).where(is_complete)
+    findings = F.array([F.col(name).try_cast("double") for name in FEATURES])
+    is_complete = F.forall(findings, lambda finding: (finding >= 0) & is_finite(finding))
+    return cases.where(is_complete).withColumn("features", from_array(findings))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 
 class BadInputError(ValueError):
-    """A strict load met a line that does not parse."""
+    """Input that a job must not carry on with, such as a bad line in a strict load."""
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
-"""Turning texts, categories and numbers into MLlib feature vectors."""
+"""Turning texts, categories and numbers into the feature vectors of ``functions.vectors``."""
 
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.ml.feature import HashingTF, OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from emberline.functions import vectors
 from emberline.functions.text import tokenize
 from emberline.operators.ranking import rank_all
 from emberline.workspace import materialize
@@ -15,13 +17,19 @@ from emberline.workspace import materialize
 def hash_terms(texts: DataFrame, column: str, buckets: int, out: str = "features") -> DataFrame:
     """Add a sparse vector of the text's token counts, hashed into ``buckets``. Null text has no tokens."""
     tokens = texts.withColumn("_tokens", F.coalesce(tokenize(F.col(column)), F.array()))
-    return HashingTF(numFeatures=buckets, inputCol="_tokens", outputCol=out).transform(tokens).drop("_tokens")
+    hashed = HashingTF(numFeatures=buckets, inputCol="_tokens", outputCol=out).transform(tokens)
+    return hashed.withColumn(out, vectors.from_mllib(F.col(out))).drop("_tokens")
 
 
 def assemble(rows: DataFrame, columns: Sequence[str], suffix: str = "", out: str = "features") -> DataFrame:
     """Add one vector that joins the number and vector columns ``<column><suffix>``, which must be complete."""
     _check_columns(columns)
-    return VectorAssembler(inputCols=[column + suffix for column in columns], outputCol=out).transform(rows)
+
+    def as_vector(name: str) -> Column:
+        is_number = isinstance(rows.schema[name].dataType, NumericType)
+        return vectors.from_array(F.array(name)) if is_number else F.col(name)
+
+    return rows.withColumn(out, vectors.concatenate([as_vector(column + suffix) for column in columns]))
 
 
 class CategoryIndex:
@@ -75,17 +83,8 @@ class CategoryIndex:
 
         Null, and an unseen value if allowed, gives a vector of zeros.
         """
-        slots = [f"{column}_slot" for column in self.columns]
-        indexed = self.index(rows, "_slot", allow_unseen)
-        # "No category" takes one more slot, the one that the encoder drops. Stating the number of
-        # slots saves the encoder a pass over the rows.
-        for column, slot in zip(self.columns, slots):
-            width = max(self.widths[column], 1)
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": width + 1}}
-            indexed = indexed.withColumn(slot, F.coalesce(slot, F.lit(width))).withMetadata(slot, nominal)
-        vectors = [column + suffix for column in self.columns]
-        encoder = OneHotEncoder(inputCols=slots, outputCols=vectors, dropLast=True)
-        return encoder.fit(indexed).transform(indexed).drop(*slots)
+        encoded = {name + suffix: vectors.one_hot(F.col(name + suffix), self.widths[name]) for name in self.columns}
+        return self.index(rows, suffix, allow_unseen).withColumns(encoded)
 
 
 def _check_columns(columns: Sequence[str] | None) -> None:

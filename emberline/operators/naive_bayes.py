@@ -4,16 +4,15 @@ Fitting is one grouping that sums the features per class. The results are those
 ``NaiveBayes``, but the counts are kept: they can be published, stored as Parquet, and added to as a
 stream delivers more examples. Labels keep their own type instead of becoming positions.
 
-The ``features`` column is an MLlib vector or an array of numbers, none of them negative.
+The ``features`` column holds vectors as in ``functions.vectors``, without negative entries.
 """
 
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from emberline.functions.vectors import array_entries, vector_entries
+from emberline.functions import vectors
 from emberline.operators.frames import with_column_once
 from emberline.workspace import checkpoint, materialize
 
@@ -31,7 +30,7 @@ def count_features(examples: DataFrame, weight: str | None = None) -> DataFrame:
     The ``weight`` column, if one is named, says for how many equal examples a row stands.
     """
     copies = (F.col(weight) if weight else F.lit(1)).alias("copies")
-    entries = examples.select("label", copies, F.inline(_with_bias(_entries(examples))))
+    entries = examples.select("label", copies, F.inline(_with_bias(F.col("features.entries"))))
     total = F.sum(F.col("value") * F.col("copies"))
     return entries.groupBy("label", F.col("index").alias("feature")).agg(total.alias("total"))
 
@@ -106,7 +105,7 @@ class NaiveBayesModel:
         ``rows`` need ``features``. All three are null if the model has seen no example.
         With a model small enough to ship, this is a projection and ``rows`` may be a stream.
         """
-        entries = with_column_once(rows, "_entries", _entries(rows))
+        entries = with_column_once(rows, "_entries", F.col("features.entries"))
         if self._shipped is None:
             scored = self._join_scores(entries)
         else:
@@ -154,11 +153,6 @@ class NaiveBayesModel:
         return keyed.join(materialize(scores), "_vector_id", "left").drop("_vector_id")
 
 
-def _entries(rows: DataFrame) -> Column:
-    is_array = isinstance(rows.schema["features"].dataType, ArrayType)
-    return (array_entries if is_array else vector_entries)(F.col("features"))
-
-
 def _class_score(candidate: Column) -> Column:
     score = F.aggregate(
         "_entries",
@@ -173,4 +167,4 @@ def _in_tie_order(*columns: str) -> Column:
 
 
 def _with_bias(entries: Column) -> Column:
-    return F.concat(F.array(F.struct(F.lit(_BIAS).alias("index"), F.lit(1.0).alias("value"))), entries)
+    return F.concat(F.array(vectors.entry(F.lit(_BIAS), F.lit(1))), entries)

@@ -36,11 +36,11 @@ class Search:
 
     def as_rows(self, test_score: float | None) -> list[tuple]:
         """Per trial: its settings, rows and score, whether it is the best, and if so ``test_score``."""
-        return [
-            (*trial.settings.values(), trial.rows, trial.score, is_best, test_score if is_best else None)
-            for trial in self.trials
-            for is_best in [trial is self.best]
-        ]
+        rows = []
+        for trial in self.trials:
+            outcome = (True, test_score) if trial is self.best else (False, None)
+            rows.append((*trial.settings.values(), trial.rows, trial.score, *outcome))
+        return rows
 
 
 def run_trials(

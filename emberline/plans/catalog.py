@@ -5,9 +5,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.jobs.command import deliver, list_in_help, report_parser
+from emberline.jobs.command import begin, deliver, list_in_help, report_parser
 from emberline.plans import lenses, logs, mail, movies, plots, purchases, snippets, texts, views, words
-from emberline.session import get_session
 from emberline.sql import register_functions
 
 MODULES = (words, texts, logs, purchases, lenses, snippets, mail, plots, movies, views)
@@ -32,10 +31,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     what.add_argument("--name", choices=queries, metavar="NAME", help="one of the queries below")
     what.add_argument("--sql", help="a statement over the views purchases, requests, ratings and movies")
     parser.add_argument("--store", help="the folder for the tables or the model that the query stores")
-    args = parser.parse_args(argv)
+    spark, args = begin(parser, argv)
     if args.store and not (args.name and "folder" in inspect.signature(queries[args.name]).parameters):
         parser.error("this query stores nothing")
-    spark = get_session(parser.prog)
     if args.name:
         options = {"folder": args.store} if args.store else {}
         deliver(queries[args.name](spark, args.data_dir, **options), args.output)

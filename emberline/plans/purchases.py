@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.vectors import decode_one_hot, vector_entries, vector_width
+from emberline.functions.vectors import decode_one_hot
 from emberline.jobs import ingest, json_inspect
 from emberline.jobs import purchase_stats as stats_job
 from emberline.models import payment
@@ -70,7 +70,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     described = [
         F.struct(
             F.lit(column).alias("column_name"),
-            vector_width(F.col(f"{column}_vector")).alias("width"),
+            F.col(f"{column}_vector.width").alias("width"),
             decode_one_hot(F.col(f"{column}_vector")).alias("hot_index"),
         )
         for column in CATEGORIES
@@ -85,8 +85,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = assemble(encoded, [*(f"{column}_vector" for column in CATEGORIES), "order_total"])
     entries = vectors.select(
         "line_id",
-        F.inline(vector_entries(F.col("features"))).alias("feature_index", "feature_value"),
-        vector_width(F.col("features")).alias("width"),
+        F.inline("features.entries").alias("feature_index", "feature_value"),
+        "features.width",
     )
     return entries.where(F.col("feature_value") != 0)
 

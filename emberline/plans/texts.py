@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions import html_text, text
-from emberline.functions.vectors import vector_entries
 from emberline.models.content import BUCKETS
 from emberline.operators.features import hash_terms
 from emberline.operators.sketches import approx_distinct
@@ -36,7 +35,7 @@ def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token counts per hash bucket; empty buckets get no row."""
     vectors = hash_terms(read_table(spark, data_dir, "documents"), "text", BUCKETS)
-    entries = vectors.select("doc_id", F.inline(vector_entries(F.col("features"))))
+    entries = vectors.select("doc_id", F.inline("features.entries"))
     return entries.select("doc_id", F.col("index").alias("bucket"), F.col("value").cast("bigint").alias("n"))
 
 

@@ -1,10 +1,15 @@
 """Readers for raw input files."""
 
+import csv
+from collections import Counter
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberline.filesystem import SharedPath
+from emberline.operators.faults import BadInputError
 from emberline.operators.ranking import POSITION, number_across_blocks
 
 # Standard CSV quoting: a quote inside a field is doubled, nothing else is escaped, and white space stays.
@@ -42,8 +47,23 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """JSON Lines. Without a schema, Spark infers one in an extra pass over the files."""
-    return spark.read.json(path, schema=schema)
+    """JSON Lines. Without a schema, Spark infers one in an extra pass over the files.
+
+    Fields whose names differ only in case cannot be columns side by side, so later ones get a number.
+    """
+    if schema is not None:
+        return spark.read.json(path, schema)
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    inferred = exact.read.json(path).schema
+    seen, names = Counter(), []
+    for name in inferred.names:
+        seen[name.lower()] += 1
+        names.append(name if seen[name.lower()] == 1 else f"{name} ({seen[name.lower()]})")
+    if names == inferred.names:
+        return spark.read.json(path, inferred)
+    records = read_lines(spark, path).where(F.col("line").rlike(r"\S"))
+    return records.select(F.inline(F.array(F.from_json("line", inferred))).alias(*names))
 
 
 def read_csv(
@@ -62,6 +82,21 @@ def read_csv(
     )
 
 
+def read_samples(spark: SparkSession, path: str, features: Sequence[str]) -> DataFrame:
+    """``(sample_id, *features, label)`` from CSV files with a header, as doubles that are bound by position.
+
+    Files may lack the leading id; their rows then get one from their place in the files.
+    """
+    declared = ", ".join(f"{name} double" for name in (*features, "label"))
+    header = read_lines(spark, path).first()
+    columns = len(next(csv.reader(header))) if header else None
+    if columns == len(features) + 1:
+        return read_csv(spark, path, declared).select(F.monotonically_increasing_id().alias("sample_id"), "*")
+    if columns not in (None, len(features) + 2):
+        raise BadInputError(f"Expected an id, {len(features)} features and a label, but {path} has {columns} columns")
+    return read_csv(spark, path, f"sample_id bigint, {declared}")
+
+
 def read_snippets(spark: SparkSession, path: str) -> DataFrame:
     """``(passage, snippet_text, class_name)`` from tab-separated files without a header."""
     return read_csv(spark, path, "passage string, snippet_text string, class_name string", "\t", header=False)

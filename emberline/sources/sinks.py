@@ -53,8 +53,7 @@ def export(
     targets = {file_format: f"{folder}/{file_format}" for file_format in formats}
     for file_format, path in targets.items():
         _provider(file_format)
-        if SharedPath(spark, path).exists():
-            raise FileExistsError(path)
+        SharedPath(spark, path).require_absent()
 
     pending = dict(targets)
     if single_file:

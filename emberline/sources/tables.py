@@ -11,6 +11,14 @@ from emberline.filesystem import SharedPath
 MIN_TASK_BYTES = 1 << 20
 # A stream that starts on a large backlog works through it in batches of about this size.
 MAX_BATCH_BYTES = 64 << 30
+# The columns that streams read. They are declared so that a stream can start before its first file arrives.
+STREAM_SCHEMAS = {
+    "text_lines": "line_id bigint, file_path string, line string",
+    "access_log": "line_id bigint, line string",
+    "purchase_lines": "line_id bigint, line string",
+    "snippets": "passage string, snippet_text string, class_name string",
+    "mail_messages": "file_name string, raw_bytes binary",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
@@ -24,7 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An archived table as a stream of its files, including those that are added later."""
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    table = spark.read.schema(STREAM_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # A file stream accepts a single file only through a pattern, which the braces make of the name.
     return _spread(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), like=table)

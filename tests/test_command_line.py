@@ -58,7 +58,7 @@ def test_word_export_can_write_single_files_and_never_overwrites(run, write, tmp
     assert [part.parent.name for part in parts] == ["avro", "csv", "json", "parquet"]
     assert sorted(parts[1].read_text().split()) == ["a,2", "b,1"]
     assert '{"value":"a","count":2}' in parts[2].read_text().split()
-    with pytest.raises(FileExistsError):
+    with pytest.raises(SystemExit, match="csv already exists"):
         run("word-export", tmp_path / "in", tmp_path / "out")
 
 
@@ -85,6 +85,24 @@ def test_lens_files_need_no_id_column(run, write):
     assert "call for lens 5" in run("lens-classifier", write("lenses.csv", header, *rows))
 
 
+def test_plot_files_may_lack_the_id_but_no_other_column(spark, run, write, tmp_path):
+    def plots(columns: int):
+        return write(f"{columns}.csv", ",".join("x" * columns), *[",".join(map(str, range(columns)))] * 2)
+
+    run("ingest", "plots", plots(55), tmp_path / "table")
+    stored = spark.read.parquet(f"{tmp_path}/table/outcome=accepted").drop("fault")
+    assert_same_rows(stored, [(sample_id, list(map(float, range(54))), 54.0) for sample_id in (0, 1)])
+    with pytest.raises(SystemExit, match="has 54 columns"):
+        run("cover-classifier", plots(54))
+
+
+def test_a_missing_input_or_a_taken_output_gives_a_short_error(run, tmp_path):
+    with pytest.raises(SystemExit, match="does not exist"):
+        run("traffic-report", tmp_path / "absent")
+    with pytest.raises(SystemExit, match="already exists"):
+        run("traffic-report", tmp_path / "absent", "--output", tmp_path)
+
+
 def test_the_spam_filter_reads_a_plain_mail_folder(spark, run, write, tmp_path):
     bodies = [b"win cash now", b"meeting notes"]
     for number in range(20):

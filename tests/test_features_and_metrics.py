@@ -4,11 +4,13 @@ import random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
 from emberline.functions.sampling import draw
-from emberline.functions.vectors import decode_one_hot
+from emberline.functions.vectors import decode_one_hot, from_mllib, to_mllib
 from emberline.operators import metrics
 from emberline.operators.features import CategoryIndex, assemble
 from emberline.operators.frames import small_table
@@ -27,8 +29,8 @@ def test_one_hot_keeps_every_category_and_decodes_to_its_number(spark):
     assert_same_rows(categories.index(letters(spark, numbers)), numbers.items())
 
     encoded = categories.one_hot(letters(spark, ["b", "c", "new", None]), allow_unseen=True)
-    rows = encoded.withColumn("decoded", decode_one_hot(F.col("letter_vector"))).collect()
-    assert {row.letter: (list(row.letter_vector), row.decoded) for row in rows} == {
+    rows = encoded.select("letter", to_mllib(F.col("letter_vector")), decode_one_hot(F.col("letter_vector"))).collect()
+    assert {letter: (list(vector), decoded) for letter, vector, decoded in rows} == {
         "b": ([0, 0, 1], 2),
         "c": ([1, 0, 0], 0),
         "new": ([0, 0, 0], None),
@@ -38,6 +40,22 @@ def test_one_hot_keeps_every_category_and_decodes_to_its_number(spark):
         categories.index(letters(spark, ["new"])).collect()
 
 
+def test_assembled_vectors_equal_those_of_mllib(spark):
+    rng = random.Random(2)
+    rows = [(rng.choice("aab"), rng.choice("xxyyz"), rng.choice([0, -1.5, 7])) for _ in range(60)]
+    table = small_table(spark, rows, "a string, b string, total double")
+    stages = [
+        StringIndexer(inputCols=["a", "b"], outputCols=["i", "j"]),
+        OneHotEncoder(inputCols=["i", "j"], outputCols=["u", "v"], dropLast=False),
+        VectorAssembler(inputCols=["u", "total", "v"], outputCol="expected"),
+    ]
+    encoded = CategoryIndex.fit(table, ["a", "b"]).one_hot(Pipeline(stages=stages).fit(table).transform(table))
+    both = assemble(encoded, ["a_vector", "total", "b_vector"])
+    compared = both.select("expected", to_mllib(F.col("features")), to_mllib(from_mllib(F.col("expected"))))
+    for expected, assembled, converted in compared.collect():
+        assert list(expected) == list(assembled) == list(converted)
+
+
 @pytest.mark.parametrize("columns", [None, []])
 @pytest.mark.parametrize("step", [CategoryIndex.fit, assemble])
 def test_a_column_list_is_required(spark, step, columns):

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
+from emberline.functions.vectors import from_array
 from emberline.operators.frames import small_table
 from emberline.operators.naive_bayes import MAX_SHIPPED_WEIGHTS, NaiveBayesModel
 from tests.support import assert_same_rows
@@ -16,7 +18,7 @@ both_ways = pytest.mark.parametrize("max_shipped", [MAX_SHIPPED_WEIGHTS, 1], ids
 
 def examples(spark, rows, label_type="string"):
     table = small_table(spark, rows, f"label {label_type}, values array<double>")
-    return table.withColumn("features", array_to_vector("values"))
+    return table.withColumn("features", from_array(F.col("values")))
 
 
 def test_worked_example(spark):
@@ -32,7 +34,8 @@ def test_predictions_equal_those_of_mllib(spark, max_shipped):
     rows = [(label, rng.poisson([1 + label, 0.3, 2, 0, 0.1 * label]).tolist()) for label in [0, 0, 1, 2] * 25]
     table = examples(spark, [*rows, (1, [0] * 5)], "int")
     model = NaiveBayesModel(NaiveBayesModel.fit(table, 5, smoothing=0.1).weights, max_shipped)
-    expected = NaiveBayes(smoothing=0.1).fit(table).transform(table).collect()
+    for_mllib = table.withColumn("features", array_to_vector("values"))
+    expected = NaiveBayes(smoothing=0.1).fit(for_mllib).transform(for_mllib).collect()
     assert_same_rows(
         model.predict(table).select("values", "prediction", "probability"),
         [(row["values"], int(row.prediction), float(max(row.probability))) for row in expected],

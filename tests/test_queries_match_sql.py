@@ -34,7 +34,8 @@ def test_query_matches_its_sql(archive, name):
     assert_same_rows(result.rows, expected.fetchall())
 
 
-@pytest.mark.parametrize("name", sorted(named_queries().keys() - WITH_INFERRED_SCHEMA))
-def test_schema_does_not_depend_on_the_rows(sample, odd, empty, name):
+@pytest.mark.parametrize("name", named_queries())
+def test_query_runs_on_every_archive_with_one_schema(sample, odd, empty, name):
     assert sample.rows(name) and odd.rows(name)
-    assert sample.result(name).dtypes == odd.result(name).dtypes == empty.result(name).dtypes
+    schemas = {tuple(archive.result(name).dtypes) for archive in (sample, odd, empty)}
+    assert len(schemas) == 1 or name in WITH_INFERRED_SCHEMA

@@ -44,6 +44,12 @@ def test_inferred_json_has_every_field_and_line(sample):
     assert_same_rows([(row.orderId,) for row in result.rows], sample.sql(orders))
 
 
+def test_json_fields_that_differ_only_in_case_stay_apart(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"id": 1}\n\n{"ID": "x", "id": 2}\n')
+    records = files.read_json(spark, str(tmp_path))
+    assert_same_rows(records.select("ID", "id (2)"), [(None, 1), ("x", 2)])
+
+
 @settings(max_examples=3)
 @given(st.lists(st.tuples(FIELDS | st.none(), FIELDS), min_size=100, max_size=120))
 def test_every_format_reads_back_what_was_written(spark, pairs):

@@ -72,19 +72,21 @@ def test_top_endpoints_count_from_the_beginning(odd, feed):
 
 
 def test_a_client_gets_one_alert_in_the_batch_that_takes_it_over_the_limit(spark, tmp_path):
+    folder = f"{tmp_path}/out"
+
     def run():
-        return logs.heavy_clients(stream_table(spark, str(tmp_path), "log"), f"{tmp_path}/out", more_than=2).final()
+        return logs.heavy_clients(stream_table(spark, str(tmp_path), "access_log"), folder, more_than=2).final()
 
     for batch_id, addresses in enumerate(["aaabbc", "abc", "ab"]):
         lines = lines_table(spark, [log_line(address) for address in addresses])
-        lines.write.mode("append").parquet(f"{tmp_path}/log.parquet")
+        lines.write.mode("append").parquet(f"{tmp_path}/access_log.parquet")
         if batch_id == 1:
             for commit in (2, 2):
                 with stop_at_commit(commit), pytest.raises(StreamingQueryException, match="Stopped"):
                     run()
         clients = run()
     assert_same_rows(clients, [("a", 5), ("b", 4)])
-    assert_same_rows(BatchTable(spark, f"{tmp_path}/out/alerts").read(), [("a", 3, 0), ("b", 3, 1)])
+    assert_same_rows(BatchTable(spark, f"{folder}/alerts").read(), [("a", 3, 0), ("b", 3, 1)])
 
 
 def test_purchase_groups_with_nulls_are_merged(odd, feed):

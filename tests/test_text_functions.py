@@ -58,7 +58,7 @@ def test_cleaning_equals_plain_python(spark, texts):
 def test_hash_buckets_are_those_of_murmur3(spark):
     known = {"": 3420, "spark": 1526, "data": 991, "für": 2872}
     vectors = hash_terms(lines_table(spark, list(known)), "line", 4096).collect()
-    assert {row.line: int(row.features.indices[0]) for row in vectors} == known
+    assert {row.line: row.features.entries[0]["index"] for row in vectors} == known
     assert {token: bucket(token, 4096) for token in known} == known
 
 
