@@ -11,7 +11,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str):
         self._apache = spark.sparkContext._jvm.org.apache
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._apache.hadoop.fs.Path(path)
+        self._path = self._apache.hadoop.fs.Path(str(path))
         self._system = self._path.getFileSystem(self._configuration)
 
     def qualified(self) -> str:

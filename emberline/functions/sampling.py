@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The seed of every split and learner, unless the caller gives another.
 DEFAULT_SEED = 1234
 
 

@@ -11,13 +11,18 @@ from emberline.operators.access_log import parse_log, request_day
 from emberline.operators.movies import current_catalogue, to_movies
 from emberline.operators.ratings import current_ratings, to_ratings
 from emberline.sources.batch_table import BatchTable
+from emberline.sources.tables import in_batches
+
+
+def _merge_days(tallies: DataFrame) -> DataFrame:
+    return traffic.merge_tallies(tallies, "day", "endpoint")
 
 
 class DailyTraffic:
     """Requests and sizes per UTC day and endpoint. A late line counts on its own day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = BatchTable(spark, path, lambda tallies: traffic.merge_tallies(tallies, "day", "endpoint"))
+        self.table = BatchTable(spark, path, _merge_days, cluster_by="day")
 
     def merge(self, lines: DataFrame, batch_id: int | str) -> None:
         """Add a batch of log lines."""
@@ -65,6 +70,17 @@ class CurrentCatalogue:
         return self.table.read()
 
 
+def backfill(target: DailyTraffic | CurrentRatings | CurrentCatalogue, lines: DataFrame, arrival: str) -> None:
+    """Fill a new table from archived lines, in batches that follow their ``arrival`` column.
+
+    Where the batches are cut depends on the lines, so a table that holds any batch already is refused.
+    """
+    if target.table.has_parts():
+        raise FileExistsError("A backfill needs a new table; merge further batches under ids of their own")
+    for number, batch in enumerate(in_batches(lines, arrival)):
+        target.merge(batch, f"backfill-{number}")
+
+
 KINDS = {"daily-traffic": DailyTraffic, "ratings": CurrentRatings, "movies": CurrentCatalogue}
 
 

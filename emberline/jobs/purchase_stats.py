@@ -6,26 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.jobs.command import begin, deliver, preview, report_parser
-from emberline.operators.purchases import JSON_NAMES, parse_purchases
+from emberline.operators.purchases import JSON_NAMES, order_stats, parse_purchases
 from emberline.sources.files import read_lines
-from emberline.sql import run_sql
-
-STATEMENT = """
-    SELECT productCategory AS product_category, paymentType AS payment_type, buyingLocation AS buying_location,
-           count(*) AS num_orders, min(orderTotal) AS min_order, max(orderTotal) AS max_order
-    FROM buyings
-    GROUP BY ALL
-"""
 
 
 def run(spark: SparkSession, json_path: str) -> DataFrame:
-    """Offer the orders, under their JSON field names, as the view ``buyings``, and query it.
+    """The statistics. The orders stay in the session, under their JSON field names, as the view ``buyings``.
 
     A broken line counts as an order whose fields are all null, so that it shows in the report.
     """
-    orders = parse_purchases(read_lines(spark, json_path)).select(*JSON_NAMES).withColumnsRenamed(JSON_NAMES)
-    preview(orders, 5)
-    return run_sql(spark, STATEMENT, buyings=orders)
+    orders = parse_purchases(read_lines(spark, json_path)).select(*JSON_NAMES)
+    as_in_the_files = orders.withColumnsRenamed(JSON_NAMES)
+    as_in_the_files.createOrReplaceTempView("buyings")
+    preview(as_in_the_files, 5)
+    return order_stats(orders)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -9,6 +9,7 @@ from emberline.operators.features import hash_terms
 from emberline.operators.naive_bayes import NaiveBayesModel, count_features
 from emberline.operators.splitting import train_test_split
 
+# The detector's ratings, hash buckets, Naive Bayes smoothing and share of training passages.
 CLASSES = ("MAYBE", "NO", "YES")
 BUCKETS = 4096
 SMOOTHING = 0.1

@@ -12,6 +12,7 @@ from emberline.operators.mail import NOT_SPAM, SPAM, numeric_labels
 from emberline.operators.naive_bayes import NaiveBayesModel
 from emberline.operators.splitting import train_test_split
 
+# The filter's labels, hash buckets and share of training messages.
 CLASSES = (SPAM, NOT_SPAM)
 BUCKETS = 2048
 TRAIN_RATIO = 0.75

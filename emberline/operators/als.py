@@ -23,6 +23,7 @@ from emberline.operators.ratings import PAIR
 from emberline.operators.tuning import DEFAULT_PARALLELISM, Trial, run_trials
 from emberline.workspace import materialize, scratch_folder
 
+# The settings that tuning tries, in every combination.
 GRID = {"rank": (4, 8), "iterations": (10, 15), "regularisation": (0.1, 0.05)}
 # MLlib holds the ratings of one block of users, or of movies, in the memory of one task.
 MAX_BLOCK_RATINGS = 20_000_000

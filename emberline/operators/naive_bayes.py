@@ -138,8 +138,8 @@ class NaiveBayesModel:
     def _join_scores(self, rows: DataFrame) -> DataFrame:
         """Add ``_scores`` by joining the entries of each distinct vector with their weights."""
         keyed = materialize(rows.withColumn("_vector_id", F.unhex(F.sha2(F.to_json("_entries"), 256))))
-        vectors = keyed.select("_vector_id", "_entries").distinct()
-        terms = vectors.select("_vector_id", F.inline(_with_bias(F.col("_entries"))))
+        distinct = keyed.select("_vector_id", "_entries").distinct()
+        terms = distinct.select("_vector_id", F.inline(_with_bias(F.col("_entries"))))
         priors = self.weights.where(F.col("feature") == 0).withColumns(
             {"feature": F.lit(_BIAS), "log_weight": F.col("log_prior")}
         )

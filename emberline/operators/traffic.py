@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from emberline.operators.ranking import rank_all
 from emberline.workspace import materialize
 
+# A client is frequent, or heavy, with more than this many requests.
 FREQUENT_CLIENT_REQUESTS = 10
 HEAVY_CLIENT_REQUESTS = 250
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.jobs import ingest, traffic_report, usage_report
-from emberline.jobs.merge import DailyTraffic
+from emberline.jobs.merge import DailyTraffic, backfill
 from emberline.operators import sketches, traffic
 from emberline.operators.access_log import FIELDS, TEXT_FIELDS, count_faults, parse_log, request_day, to_requests
 from emberline.sources.restore import restore_lines
 from emberline.sources.sinks import export
-from emberline.sources.tables import in_batches, read_table, stream_table
+from emberline.sources.tables import read_table, stream_table
 from emberline.streaming import logs as streams
 from emberline.workspace import output_folder
 
@@ -117,8 +117,7 @@ def log_daily_rollup_merge(spark: SparkSession, data_dir: str, folder: str | Non
     """The stored traffic per day and endpoint after the log has been merged in by shipping time."""
     folder = output_folder(spark, "daily-traffic", folder)
     rollup = DailyTraffic(spark, folder)
-    for batch_id, batch in enumerate(in_batches(_lines(spark, data_dir), "shipped_at")):
-        rollup.merge(batch, batch_id)
+    backfill(rollup, _lines(spark, data_dir), arrival="shipped_at")
     print(f"Left out {rollup.lines_left_out()} lines that are no request or have no valid time")
     return rollup.read()
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.functions.sampling import DEFAULT_SEED
 from emberline.jobs import ingest, movie_recommender
-from emberline.jobs.merge import CurrentCatalogue, CurrentRatings
+from emberline.jobs.merge import CurrentCatalogue, CurrentRatings, backfill
 from emberline.models import recommender
 from emberline.operators import splitting
 from emberline.operators.als import RatingMatrix
@@ -13,7 +13,7 @@ from emberline.operators.movies import best_rated, genre_stats, titled_lists, to
 from emberline.operators.ratings import PAIR, baseline_errors, parse_ratings, to_ratings
 from emberline.operators.recommend import top_movies
 from emberline.sources.restore import restore_lines, restore_ordered_lines
-from emberline.sources.tables import in_batches, read_table
+from emberline.sources.tables import read_table
 from emberline.workspace import materialize, output_folder
 
 
@@ -47,8 +47,7 @@ def ratings_upsert(spark: SparkSession, data_dir: str, folder: str | None = None
     """Each user's current rating of each movie, after the lines have been merged in batch by batch."""
     folder = output_folder(spark, "current-ratings", folder)
     current = CurrentRatings(spark, folder)
-    for batch_id, batch in enumerate(in_batches(read_table(spark, data_dir, "rating_lines"), "line_id")):
-        current.merge(batch, batch_id)
+    backfill(current, read_table(spark, data_dir, "rating_lines"), arrival="line_id")
     return current.read()
 
 
@@ -56,8 +55,7 @@ def movie_catalogue_upsert(spark: SparkSession, data_dir: str, folder: str | Non
     """Each movie's current entry, after additions and corrections have been merged in batch by batch."""
     folder = output_folder(spark, "current-catalogue", folder)
     current = CurrentCatalogue(spark, folder)
-    for batch_id, batch in enumerate(in_batches(read_table(spark, data_dir, "movie_lines"), "line_id")):
-        current.merge(batch, batch_id)
+    backfill(current, read_table(spark, data_dir, "movie_lines"), arrival="line_id")
     return current.read()
 
 
@@ -124,8 +122,8 @@ def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommender.titled_recommendations(model, _movies(spark, data_dir))
 
 
-def movie_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_recommender_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Titled lists for the job's default users, and the held-out error, from the restored text files."""
     ratings_path = restore_lines(read_table(spark, data_dir, "rating_lines"))
     movies_path = restore_ordered_lines(read_table(spark, data_dir, "movie_lines"))
-    return movie_recommender.run(spark, ratings_path, movies_path)
+    return movie_recommender.run(spark, ratings_path, movies_path, folder=folder)

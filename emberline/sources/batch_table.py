@@ -27,14 +27,21 @@ class BatchTable:
     sums, extremes or "the latest wins". A small batch therefore need not rewrite a large table: it
     is stored beside it and combined on reading, until enough has gathered to be worth a rewrite.
     Each row is rewritten a logarithmic number of times.
+
+    Files are sorted by ``cluster_by``, so that a filter on that column skips most of their row groups.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        cluster_by: str | None = None,
     ):
         self._spark = spark
         self._path = path
         self._combine = combine
+        self._cluster_by = cluster_by
         self._lock = Lock()
         self._commits = 0
         self._applied: set[str | None] = set()
@@ -92,7 +99,8 @@ class BatchTable:
 
     def _commit(self, rows: DataFrame, batch_id: str | None, replaces: int) -> None:
         folder = f"data/{uuid4().hex}"
-        rows.write.parquet(f"{self._path}/{folder}")
+        clustered = rows.sortWithinPartitions(self._cluster_by) if self._cluster_by else rows
+        clustered.write.parquet(f"{self._path}/{folder}")
         entry = {
             "batch": batch_id,
             "folder": folder,

@@ -61,5 +61,5 @@ def in_batches(rows: DataFrame, arrival: str, count: int = 2) -> list[DataFrame]
     for number in range(1, count):
         is_due = F.col(arrival) <= F.lit(first + (last - first) * number // count)
         batches.append(rest.where(is_due))
-        rest = rows.where(~is_due)
+        rest = rest.where(~is_due)
     return [*batches, rest]

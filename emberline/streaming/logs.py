@@ -21,7 +21,7 @@ def request_table(lines: DataFrame, folder: str, interval: str | None = None) ->
     spark = lines.sparkSession
     requests = BatchTable(spark, f"{folder}/requests")
     quarantine = BatchTable(spark, f"{folder}/quarantine")
-    seen = BatchTable(spark, f"{folder}/seen", _merge_id_bits)
+    seen = BatchTable(spark, f"{folder}/seen", _merge_id_bits, cluster_by="block")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Copies collapse within each task before they are shuffled, however many there are.
@@ -41,7 +41,7 @@ def _with_id_bit(lines: DataFrame) -> DataFrame:
 
 
 def _merge_id_bits(ids: DataFrame) -> DataFrame:
-    return ids.groupBy("block").agg(F.bit_or("bits").alias("bits")).sortWithinPartitions("block")
+    return ids.groupBy("block").agg(F.bit_or("bits").alias("bits"))
 
 
 def _without_seen(lines: DataFrame, seen: DataFrame) -> DataFrame:

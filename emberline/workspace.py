@@ -6,6 +6,8 @@ output folders are kept.
 
 import logging
 import tempfile
+from posixpath import normpath
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="emberline-")
-    if context.getCheckpointDir() is None:
+    if normpath(urlparse(root).path or "/") not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(root)
     return root.rstrip("/")
 

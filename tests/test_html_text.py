@@ -1,4 +1,4 @@
-"""The readable text of HTML."""
+"""The readable text of HTML. All pages here, broken and hostile ones included, are made up."""
 
 from html import unescape
 from html.entities import html5

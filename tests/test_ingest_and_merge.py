@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberline.jobs import ingest
-from emberline.jobs.merge import CurrentCatalogue, CurrentRatings, DailyTraffic
+from emberline.jobs.merge import CurrentCatalogue, CurrentRatings, DailyTraffic, backfill
 from emberline.operators.faults import BadInputError
 from emberline.operators.purchases import to_purchases
 from emberline.operators.words import merge_word_counts
@@ -86,6 +86,13 @@ def test_an_older_rating_never_replaces_a_newer_one(spark, tmp_path):
     assert_same_rows(current.read(), expected)
 
 
+def test_a_second_backfill_is_refused_rather_than_skipped(spark, tmp_path):
+    current = CurrentRatings(spark, str(tmp_path))
+    backfill(current, lines_table(spark, ["1::1::5::20"]), "line_id")
+    with pytest.raises(FileExistsError):
+        backfill(current, lines_table(spark, ["1::1::5::20", "2::1::5::20"]), "line_id")
+
+
 @pytest.mark.parametrize("commit", [1, 2], ids=["storing the batch", "merging it"])
 def test_a_stop_leaves_a_complete_table_and_a_restart_finishes(spark, tmp_path, commit):
     before, after = [(1, "Old", 1999, ["A"], 0)], [(1, "New", -1, ["B"], 1)]
