@@ -17,7 +17,7 @@ def spam_verdicts(messages: DataFrame, folder: str, interval: str | None = None,
     spark = messages.sparkSession
     verdicts = spam.verdicts(mail_texts(messages), NaiveBayesModel.load(spark, model_path))
     path = f"{folder}/verdicts"
-    query = start(verdicts.writeStream.format("parquet").option("path", path), folder, interval)
+    query = start(spark, verdicts.writeStream.format("parquet").option("path", path), folder, interval)
     return LiveResult(query, lambda: spark.read.schema(verdicts.schema).parquet(path))
 
 

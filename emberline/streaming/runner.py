@@ -8,14 +8,22 @@ interval such as ``"1 minute"`` it keeps running.
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from emberline.filesystem import SharedPath
 from emberline.workspace import checkpoint
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+# State grows with the number of keys, so it is kept on disk rather than on the heap.
+_STATE_ON_DISK = {"spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider"}
+# On a local disk a plain rename is atomic, and Spark's default way starts several processes for each one.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+}
+_starting = Lock()
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -33,15 +41,17 @@ class LiveResult:
         return self.read()
 
 
-def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     """Start a stream whose progress is recorded under ``folder``."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    is_local = SharedPath(spark, folder).qualified().startswith("file:")
+    with _starting, _as_defaults(spark, _STATE_ON_DISK | (_PLAIN_RENAMES if is_local else {})):
+        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
 def on_each_batch(rows: DataFrame, handle: BatchHandler, folder: str, interval: str | None) -> StreamingQuery:
     """Hand each batch of new rows to ``handle``, which must cope with seeing its last batch again."""
-    return start(rows.writeStream.foreachBatch(handle), folder, interval)
+    return start(rows.sparkSession, rows.writeStream.foreachBatch(handle), folder, interval)
 
 
 def on_each_change(totals: DataFrame, handle: BatchHandler, folder: str, interval: str | None) -> StreamingQuery:
@@ -51,18 +61,18 @@ def on_each_change(totals: DataFrame, handle: BatchHandler, folder: str, interva
         # Spark saves state as a batch is read, so it is read once and whole even if ``handle`` skips it.
         handle(checkpoint(changed), batch_id)
 
-    with _state_on_disk(totals.sparkSession):
-        return start(totals.writeStream.outputMode("update").foreachBatch(save_then_handle), folder, interval)
+    writer = totals.writeStream.outputMode("update").foreachBatch(save_then_handle)
+    return start(totals.sparkSession, writer, folder, interval)
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside keep their state off the heap, unless the session has chosen a store itself."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
+def _as_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply the settings that the session has not chosen itself. A stream copies them as it starts."""
+    unset = [key for key in settings if not spark.conf.get(key, None)]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for key in unset:
+            spark.conf.unset(key)
