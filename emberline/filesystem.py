@@ -1,7 +1,12 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -37,6 +42,12 @@ class SharedPath:
         blocks = footer.getBlocks()
         return [blocks.get(index).getTotalByteSize() for index in range(blocks.size())]
 
+    def make_folder(self) -> str:
+        """Create this folder, which must not exist yet, and return its qualified path."""
+        self.require_absent()
+        self._system.mkdirs(self._path)
+        return self.qualified()
+
     def make_temporary_child(self, prefix: str) -> str:
         """Create a uniquely named folder in this one. That new folder alone is removed when the JVM exits."""
         child = self._path.suffix(f"/{prefix}-{uuid4().hex}")
@@ -63,3 +74,20 @@ class SharedPath:
         self.require_absent()
         if not self._system.rename(draft, self._path):
             raise OSError(f"Could not publish {self.qualified()}")
+
+
+def task_location(qualified: str) -> tuple[FileSystem, str]:
+    """A qualified path as a file system and a path on it, for Python tasks, which cannot call Hadoop."""
+    scheme, _, path = qualified.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), path
+    return FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else qualified)
+
+
+@contextmanager
+def publishing(system: FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Write a file that gets its name only once it is whole, so a task can fail or run twice without harm."""
+    draft = f"{posixpath.dirname(path)}/.{uuid4().hex}.draft"
+    with system.open_output_stream(draft, buffer_size=1 << 16) as stream:
+        yield stream
+    system.move(draft, path)
