@@ -48,7 +48,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_scratch_roots[key]}/{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, by default a scratch one, and return that table.
 
     Besides cutting the lineage, this makes a computed table a good join partner. Spark knows its
@@ -57,7 +57,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or scratch_folder(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
