@@ -40,10 +40,11 @@ FURNITURE_WORDS = frozenset(
 CONTENT_WORDS = frozenset("article articlebody content entry main post story text".split())
 
 # The share of a block's points that reaches its container, that element's parent, and so on.
-ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
+ANCESTOR_SHARES = (1, 0.4, 0.15, 0.1)
 # A sibling of the best element needs this share of its score, and this many points.
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
-MAX_LINK_DENSITY = 0.5
+# Within an article, a box with more of its text in links is a menu. Lists and tables may have more.
+MAX_LINK_DENSITY, MAX_LIST_LINK_DENSITY = 0.5, 0.8
 
 _TAG_REST = r"""(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+"""
 _TOKEN = re.compile(
@@ -116,8 +117,10 @@ class _Element:
         return self.link_length / max(self.length, 1)
 
     def is_link_list(self) -> bool:
-        is_group = self.tag in CONTAINER_TAGS - {"td", "th"} or self.blocks > 1 and self.tag != "tr"
-        return is_group and not self.has_title and self.link_density() > MAX_LINK_DENSITY
+        if self.tag in ("ul", "ol", "dl", "table"):
+            return self.blocks > 1 and self.link_density() > MAX_LIST_LINK_DENSITY
+        is_box = self.tag in CONTAINER_TAGS and self.tag not in ("td", "th")
+        return is_box and not self.has_title and self.link_density() > MAX_LINK_DENSITY
 
     def score(self) -> float:
         is_declared = self.article is self or self.tag == "main"
@@ -143,7 +146,7 @@ class _Page:
         self._open = [("", self.elements[0], True)]
         self._open_counts: dict[str, int] = {}
         self._pieces, self._link_length = [], 0
-        for _, is_end, tag, attributes, text in map(re.Match.groups, _TOKEN.finditer(html.removeprefix("﻿"))):
+        for _, is_end, tag, attributes, text in map(re.Match.groups, _TOKEN.finditer(html.removeprefix("\ufeff"))):
             if text:
                 self._add_text(text)
             elif tag and (tag := tag.lower()) not in ("html", "head", "body"):
@@ -191,7 +194,8 @@ class _Page:
         if tag in BLOCK_TAGS:
             self._end_block()
         # The end of an inline element leaves any block that began within it open.
-        while self._open_counts.get(tag) and (tag in BLOCK_TAGS | UNREAD_TAGS or self._open[-1][0] not in BLOCK_TAGS):
+        ends_blocks = tag in BLOCK_TAGS or tag in UNREAD_TAGS
+        while self._open_counts.get(tag) and (ends_blocks or self._open[-1][0] not in BLOCK_TAGS):
             closed = self._open.pop()[0]
             self._open_counts[closed] -= 1
             if closed == tag:

@@ -7,11 +7,24 @@ The tables are ``documents (doc_id, text, lang, source)``, ``labels (doc_id, tox
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm import contamination, language, main_text, neighbours, sharding, warc
+from emberline.llm import (
+    bpe,
+    contamination,
+    language,
+    main_text,
+    near_duplicates,
+    neighbours,
+    sharding,
+    token_files,
+    toxicity,
+    warc,
+)
+from emberline.llm.vocabulary import read_tokenizer
 from emberline.sources.tables import read_table
 from emberline.workspace import output_folder
 
 SHARDS = 16
+BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +48,36 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "fault")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates and its number of links, at a Jaccard similarity of 0.8."""
+    return near_duplicates.jaccard_join(read_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a lexicon that has not seen the labels of the fifth marked ``held_out``."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels", spread=False).where(~_held_out(5, 0))
+    scored = toxicity.score_toxicity(documents, toxicity.fit_lexicon(documents, labels))
+    predicted = (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out(5, 0), "toxicity.score", predicted, "toxicity.terms")
+
+
+def stored_tokens(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all documents as token files, and list each one's place and checksum as read back."""
+    folder = output_folder(spark, "tokens", folder)
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, read_tokenizer(BYTE_TOKENIZER))
+    stored = token_files.read_token_files(spark, folder, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
+    encoded = bpe.round_trip(read_table(spark, data_dir, "documents"), read_tokenizer(WORD_TOKENIZER), packed=True)
+    return encoded.selectExpr(
+        "doc_id", "tokens.n_tokens", "sha2(tokens.ids, 256) AS ids_sha256", "sha2(tokens.decoded, 256) AS decoded_sha256"
+    )
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it contains items of the benchmark, how many, and how fully."""
     documents, items = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "benchmark"))
