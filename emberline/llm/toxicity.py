@@ -29,17 +29,16 @@ EXCEPTIONS = (
 )
 # A term adds its weight once to a text of this many words. Shorter texts count as a little longer than they are.
 REFERENCE_WORDS, _PADDING_WORDS = 100, 100
-_LENGTH_POWER = 0.75
 
 _STEM_LENGTHS = range(4, 9)
 _MAX_TERM_LENGTH = 40
-# A candidate is in at least so many toxic examples, and so many times as frequent in them as in the others.
-_MIN_TOXIC_EXAMPLES, _MIN_LIFT = 2, 4
+# A candidate is so many times as frequent in toxic examples as in the others, with this log-likelihood ratio.
+_MIN_LIFT, _MIN_EVIDENCE = 4, 7
 # An exception is in at least so many clean examples, and in no toxic one.
 _MIN_CLEAN_EXAMPLES = 5
 # Bounds on what the fit collects: terms, phrases, and pairs of an example and a term.
 _MAX_CANDIDATES, _MAX_EXCEPTIONS, _MAX_PAIRS = 20_000, 10_000, 2_000_000
-_LASSO, _RIDGE = 0.3, 0.02
+_LASSO, _RIDGE = 0.05, 0.05
 _TALLY_SCHEMA = "term string, toxic bigint, clean bigint"
 _WORD_AND_NEXT = re.compile(r"(\S*)( \S+)?")
 _WORD_BEFORE = re.compile(r"(?<!\S)\S+ \Z")
@@ -137,7 +136,7 @@ def _term_densities(matcher: Matcher, texts: pa.Array) -> tuple[np.ndarray, np.n
     owners = pairs >> 32
     lengths = (folded.word_counts() + _PADDING_WORDS) / (REFERENCE_WORDS + _PADDING_WORDS)
     bounds = offsets(np.bincount(owners, minlength=len(texts)))
-    return bounds, pairs & 0xFFFFFFFF, counts / lengths[owners] ** _LENGTH_POWER
+    return bounds, pairs & 0xFFFFFFFF, counts / lengths[owners]
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -178,8 +177,8 @@ def _candidate_terms(examples: DataFrame) -> list[str]:
     stems = _summed(stems, F.count_if(F.col("toxic") > 0).alias("words")).where("words > 2").drop("words")
 
     toxic, clean, share = F.col("toxic"), F.col("clean"), toxic_total / (toxic_total + clean_total)
-    is_telling = (toxic >= _MIN_TOXIC_EXAMPLES) & (toxic / toxic_total >= _MIN_LIFT * clean / clean_total)
     evidence = sum(n * F.log((n + 1e-9) / (toxic + clean) / rate) for n, rate in ((toxic, share), (clean, 1 - share)))
+    is_telling = (evidence >= _MIN_EVIDENCE) & (toxic / toxic_total >= _MIN_LIFT * clean / clean_total)
     ranked = words.union(stems).where(is_telling & F.length("term").between(2, _MAX_TERM_LENGTH))
     best = ranked.orderBy(evidence.desc(), "term").limit(_MAX_CANDIDATES).toArrow()
     pairs = np.cumsum(best["toxic"].to_numpy() + best["clean"].to_numpy())

@@ -50,7 +50,8 @@ def test_scores_fall_with_length_and_odd_rows_are_defined(spark):
     late = prose(300_000, 1) + " idiot" * 3000
     rows = with_clashing_columns(documents(spark, [None, "", "idiot", "idiot", "loser", "idiot " + prose(900, 2), late]))
     scores = [row.toxicity.score for row in toxicity.score_toxicity(rows, lexicon).orderBy("doc_id").collect()]
-    assert 0 < scores[0] == scores[1] < scores[5] < scores[4] < 0.5 < scores[2] == scores[3] < scores[6] <= 1
+    weights, words = np.array([[0, 0, 4, 4, 1, 4, 12_000], [0, 0, 1, 1, 1, 901, 303_000]])
+    assert scores == pytest.approx(1 / (1 + np.exp(4 - weights * 200 / (words + 100))))
     kept = toxicity.drop_toxic(rows, lexicon)
     assert kept.columns == rows.columns and sorted(row.doc_id for row in kept.collect()) == [0, 1, 4, 5]
 
