@@ -14,7 +14,8 @@ class SharedPath:
     """A file or folder, resolved with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._apache = spark.sparkContext._jvm.org.apache
+        self._jvm = spark.sparkContext._jvm
+        self._apache = self._jvm.org.apache
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = self._apache.hadoop.fs.Path(str(path))
         self._system = self._path.getFileSystem(self._configuration)
@@ -32,6 +33,19 @@ class SharedPath:
         if self.exists():
             raise FileExistsError(f"{self.qualified()} already exists")
 
+    def require_present(self) -> "SharedPath":
+        """This path, or ``FileNotFoundError`` if nothing is there."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.qualified()} does not exist")
+        return self
+
+    def child_names(self) -> list[str]:
+        """The names of the files and folders directly in this one, whatever they look like."""
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
+        # One string for all, as each call into the JVM costs a round trip.
+        joined = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
@@ -55,6 +69,10 @@ class SharedPath:
         self._system.deleteOnExit(child)
         return child.toString()
 
+    def remove(self) -> None:
+        """Delete this file or folder. Callers pass only what they created themselves in this run."""
+        self._system.delete(self._path, True)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)

@@ -13,7 +13,7 @@ from emberline.operators.mail import mail_bodies
 from emberline.operators.movies import parse_movies
 from emberline.operators.purchases import parse_purchases
 from emberline.operators.ratings import parse_ratings
-from emberline.sources import files
+from emberline.sources import files, folders
 from emberline.sources.sinks import Ingested, write_with_quarantine
 from emberline.sql import register_text_cleaner
 from emberline.workspace import materialize
@@ -69,7 +69,7 @@ KINDS = {
     "ratings": (files.read_numbered_lines, ingest_ratings),
     "movies": (files.read_numbered_lines, ingest_movies),
     "plots": (partial(files.read_samples, features=cover.FEATURES), ingest_plots),
-    "mail": (files.read_mail_folder, ingest_mail),
+    "mail": (folders.read_mail_folder, ingest_mail),
     "snippets": (files.read_snippets, ingest_snippets),
 }
 STRICT_KINDS = ("ratings", "movies")

@@ -8,16 +8,17 @@ from emberline.jobs.command import begin, deliver, report_parser
 from emberline.models import spam
 from emberline.operators.mail import mail_texts
 from emberline.operators.metrics import classification_report
-from emberline.sources.files import read_mail_folder, read_mail_manifest
+from emberline.sources.files import read_mail_manifest
+from emberline.sources.folders import read_named_files
 
 
-def run(spark: SparkSession, manifest_path: str, mail_folder: str, url_encoded_names: bool = False) -> DataFrame:
+def run(spark: SparkSession, manifest_path: str, mail_folder: str) -> DataFrame:
     """``(label, prediction, n, class_precision, accuracy)``.
 
-    Missing, unreadable and empty messages are left out.
+    Only the files that have a valid label are opened. Missing, unreadable and empty messages are left out.
     """
     manifest = read_mail_manifest(spark, manifest_path)
-    texts = mail_texts(read_mail_folder(spark, mail_folder, url_encoded_names))
+    texts = mail_texts(read_named_files(spam.labelled_files(manifest), mail_folder))
     return classification_report(spam.holdout_predictions(manifest, texts), spam.CLASSES)
 
 
@@ -25,7 +26,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = report_parser("spam-filter", __doc__)
     parser.add_argument("manifest_path")
     parser.add_argument("mail_folder")
-    parser.add_argument("--url-encoded-names", action="store_true", help="decode the folder's file names")
     spark, args = begin(parser, argv)
-    report = run(spark, args.manifest_path, args.mail_folder, args.url_encoded_names)
+    report = run(spark, args.manifest_path, args.mail_folder)
     deliver(report, args.output, order=["label", "prediction"])

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from emberline.jobs.command import begin, job_parser
 from emberline.operators.words import count_words, format_entries
-from emberline.sources.files import read_text_folder
+from emberline.sources.folders import read_text_folder
 from emberline.sources.sinks import write_run
 
 

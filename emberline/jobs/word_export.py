@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.jobs.command import begin, deliver, job_parser
 from emberline.operators.words import count_words
-from emberline.sources.files import read_text_folder
+from emberline.sources.folders import read_text_folder
 from emberline.sources.sinks import export
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from emberline.functions.sampling import DEFAULT_SEED
 from emberline.operators.features import hash_terms
 from emberline.operators.mail import NOT_SPAM, SPAM, numeric_labels
+from emberline.operators.metrics import threshold_curve
 from emberline.operators.naive_bayes import NaiveBayesModel
 from emberline.operators.splitting import train_test_split
 
@@ -39,9 +40,23 @@ def holdout_predictions(
     return _valid_listings(manifest).join(predicted, "file_name")
 
 
+def holdout_thresholds(
+    manifest: DataFrame, texts: DataFrame, ratio: float = TRAIN_RATIO, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The ``threshold_curve`` of the held-out examples, whose margin is the log odds of spam.
+
+    It is empty unless training has both labels.
+    """
+    train, test = train_test_split(texts, ["file_name"], ratio, seed)
+    scores = F.map_from_arrays("scores.label", "scores.score")
+    scored = fit(manifest, train).class_scores(_term_counts(test)).withColumn("scores", scores)
+    margins = scored.select("file_name", (F.col("scores")[SPAM] - F.col("scores")[NOT_SPAM]).alias("margin"))
+    return threshold_curve(_valid_listings(manifest).join(margins, "file_name"), F.col("margin"), F.col("label") == SPAM)
+
+
 def score_unlabelled(manifest: DataFrame, texts: DataFrame, model: NaiveBayesModel) -> DataFrame:
     """``prediction`` and ``score`` for each message with text that has no valid label."""
-    return model.predict(_term_counts(texts.join(_labelled_files(manifest), "file_name", "left_anti")))
+    return model.predict(_term_counts(texts.join(labelled_files(manifest), "file_name", "left_anti")))
 
 
 def verdicts(texts: DataFrame, model: NaiveBayesModel) -> DataFrame:
@@ -54,14 +69,15 @@ def verdicts(texts: DataFrame, model: NaiveBayesModel) -> DataFrame:
     return model.predict(hash_terms(texts, "msg", BUCKETS)).select("file_name", verdict.alias("verdict"))
 
 
+def labelled_files(manifest: DataFrame) -> DataFrame:
+    """``(file_name)`` for each file with a valid label."""
+    return _valid_listings(manifest).select("file_name").distinct()
+
+
 def _valid_listings(manifest: DataFrame) -> DataFrame:
     valid = numeric_labels(manifest).where(F.col("label").isin(*CLASSES))
     return valid.withColumn("label", F.col("label").cast("int"))
 
 
-def _labelled_files(manifest: DataFrame) -> DataFrame:
-    return _valid_listings(manifest).select("file_name").distinct()
-
-
 def _term_counts(texts: DataFrame) -> DataFrame:
     return hash_terms(texts.where(F.col("msg") != ""), "msg", BUCKETS).select("file_name", "features")

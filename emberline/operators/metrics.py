@@ -70,6 +70,31 @@ def accuracy_and_weighted_f1(predictions: DataFrame, weight: str | None = None)
     )
 
 
+def threshold_curve(rows: DataFrame, margin: Column, is_positive: Column) -> DataFrame:
+    """``(threshold, caught, false_alarms, precision, recall, false_alarm_rate, auc)`` for each whole ``margin``.
+
+    A row is flagged if its margin, rounded down, is at least the threshold. Rows without a margin are left
+    out, and a share of nothing is null. Running totals are taken over one row per threshold.
+    """
+    counts = rows.groupBy(F.floor(margin).alias("threshold")).agg(
+        F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives")
+    )
+    at_or_above, overall = Window.orderBy(F.desc("threshold")), Window.partitionBy()
+    caught, false_alarms = (F.sum(name).over(at_or_above) for name in ("positives", "negatives"))
+    curve = checkpoint(counts).dropna().withColumns({"caught": caught, "false_alarms": false_alarms})
+    positives, negatives = (F.sum(name).over(overall).cast("double") for name in ("positives", "negatives"))
+    pairs_in_order = F.sum(F.col("negatives") * (F.col("caught") - F.col("positives") / 2)).over(overall)
+    return curve.select(
+        "threshold",
+        "caught",
+        "false_alarms",
+        F.expr("caught / (caught + false_alarms) AS precision"),
+        F.try_divide("caught", positives).alias("recall"),
+        F.try_divide("false_alarms", negatives).alias("false_alarm_rate"),
+        F.try_divide(pairs_in_order, positives * negatives).alias("auc"),
+    )
+
+
 def root_mean_squared_error(actual: Column, predicted: Column) -> Column:
     """An aggregate over the rows where neither is null."""
     return F.sqrt(F.avg(F.pow(actual - predicted, 2)))

@@ -9,12 +9,18 @@ The ``features`` column holds vectors as in ``functions.vectors``, without negat
 
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+from pyarrow import dataset
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from emberline.filesystem import SharedPath, task_location
 from emberline.functions import vectors
 from emberline.operators.frames import with_column_once
-from emberline.workspace import checkpoint, materialize
+from emberline.operators.ranking import rank_all
+from emberline.workspace import checkpoint, materialize, scratch_folder
 
 # A model of up to this many weights is sent to every task. A larger one is joined.
 MAX_SHIPPED_WEIGHTS = 100_000
@@ -102,24 +108,30 @@ class NaiveBayesModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the best class as ``prediction``, its log ``score`` and its posterior ``probability``.
 
-        ``rows`` need ``features``. All three are null if the model has seen no example.
-        With a model small enough to ship, this is a projection and ``rows`` may be a stream.
+        ``rows`` need ``features`` and may be a stream. All three are null if the model has seen no example.
         """
-        entries = with_column_once(rows, "_entries", F.col("features.entries"))
-        if self._shipped is None:
-            scored = self._join_scores(entries)
-        else:
-            scored = entries.withColumn("_scores", F.transform(self._shipped, _class_score))
-
+        scored = self.class_scores(rows, "_scores")
         best = F.col("score")
         tied = F.filter("_scores", lambda candidate: candidate["score"] >= best - TIE_TOLERANCE * F.abs(best))
         odds = F.aggregate("_scores.score", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - best))
         return (
             scored.withColumn("score", F.array_max("_scores.score"))
             .withColumns({"prediction": F.get(tied, 0)["label"], "probability": F.try_divide(F.lit(1.0), odds)})
-            .drop("_entries", "_scores")
+            .drop("_scores")
         )
 
+    def class_scores(self, rows: DataFrame, out: str = "scores") -> DataFrame:
+        """Add an array with the ``label`` and the log ``score`` of every class, in tie order.
+
+        The size of the model decides only how its weights reach the rows, never the result.
+        """
+        entries = with_column_once(rows, "_entries", F.col("features.entries"))
+        if self._shipped is not None:
+            scored = entries.withColumn("_scores", F.transform(self._shipped, _class_score))
+        else:
+            scored = self._scan_scores(entries) if rows.isStreaming else self._join_scores(entries)
+        return scored.drop("_entries").withColumnRenamed("_scores", out)
+
     @cached_property
     def _shipped(self) -> Column | None:
         """The classes and their weights as a constant, in tie order; None if there are too many weights."""
@@ -152,6 +164,32 @@ class NaiveBayesModel:
         )
         return keyed.join(materialize(scores), "_vector_id", "left").drop("_vector_id")
 
+    def _scan_scores(self, rows: DataFrame) -> DataFrame:
+        """Add ``_scores`` to a stream, which cannot be regrouped: tasks read the weights they need from a table."""
+        spark, path = rows.sparkSession, scratch_folder(rows.sparkSession)
+        first_weights = self.weights.where(F.col("feature") == 0)
+        ranked = rank_all(first_weights.select("label", "priority", "log_prior"), [F.desc("priority"), "label"])
+        numbered = self.weights.join(ranked.select("label", "place"), "label")
+        materialize(numbered.select("feature", "place", "log_weight").orderBy("feature"), path)
+        labels, priors = ranked.orderBy("place").select("label", "log_prior").toArrow().combine_chunks().columns
+        location = SharedPath(spark, path).qualified()
+
+        @F.arrow_udf(ArrayType(ranked.selectExpr("label", "log_prior AS score").schema))
+        def scores(entry_lists: pa.Array) -> pa.Array:
+            system, root = task_location(location)
+            indices, values = entry_lists.flatten().flatten()
+            entries = pa.table({"row": entry_lists.value_parent_indices(), "feature": indices, "value": values})
+            totals = np.tile(priors.to_numpy(), (len(entry_lists), 1))
+            is_needed = dataset.field("feature").isin(indices.unique())
+            for weights in dataset.dataset(root, filesystem=system).to_batches(filter=is_needed):
+                terms = entries.join(pa.table(weights), "feature", join_type="inner").to_pandas()
+                np.add.at(totals, (terms["row"], terms["place"] - 1), terms["value"] * terms["log_weight"])
+            classes = labels.chunk(0).take(np.arange(totals.size) % len(labels))
+            pairs = pa.StructArray.from_arrays([classes, totals.ravel()], ["label", "score"])
+            return pa.ListArray.from_arrays(np.arange(0, totals.size + 1, len(labels), dtype=np.int32), pairs)
+
+        return rows.withColumn("_scores", scores("_entries"))
+
 
 def _class_score(candidate: Column) -> Column:
     score = F.aggregate(

@@ -49,7 +49,7 @@ def spam_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = read_table(spark, data_dir, "mail_labels").select("label", "file_name")
     manifest_path = restore_csv(manifest, sep=" ", header=False)
     mail_folder = restore_mail_folder(_messages(spark, data_dir))
-    return spam_filter.run(spark, manifest_path, mail_folder, url_encoded_names=True)
+    return spam_filter.run(spark, manifest_path, mail_folder)
 
 
 def spam_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +58,12 @@ def spam_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("file_name", "label", "prediction", "result")
 
 
+def spam_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much held-out spam each decision threshold catches, and how much good mail it loses."""
+    curve = spam.holdout_thresholds(*_manifest_and_texts(spark, data_dir))
+    return curve.withColumnRenamed("precision", "spam_precision")
+
+
 def spam_model_weights(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the filter learnt from all labelled mail, and return it per label and bucket."""
     folder = output_folder(spark, "spam-model", folder)

@@ -7,7 +7,8 @@ from emberline.functions import text
 from emberline.jobs import word_count as count_job
 from emberline.jobs import word_export as export_job
 from emberline.operators.words import count_clean_words, count_words, parse_entries
-from emberline.sources.files import read_lines, read_text_folder
+from emberline.sources.files import read_lines
+from emberline.sources.folders import read_text_folder
 from emberline.sources.restore import restore_text_folder
 from emberline.sources.tables import read_table, stream_table
 from emberline.streaming.words import word_counts
@@ -32,14 +33,14 @@ def scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every word with its line and its position there, as for a concordance."""
+    """Every word of every file with its line and its position there, as for a concordance."""
     words = F.posexplode(text.split_words(F.col("line"))).alias("position", "word")
-    return _lines(spark, data_dir).select("line_id", words)
+    return read_table(spark, data_dir, "text_lines").select("line_id", words)
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each word occurs, counted straight from the archive."""
-    return count_words(_lines(spark, data_dir))
+    """How often each word occurs in all files, counted straight from the archive."""
+    return count_words(read_table(spark, data_dir, "text_lines"))
 
 
 def clean_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,17 +12,17 @@ SPLIT_WORDS = rf"""
         SELECT line_id, regexp_extract_all(line, '[^\t-\r ]+') AS pieces,
                CASE WHEN line = '' OR regexp_matches(line, '^{SPACE}') AND len(pieces) > 0
                     THEN list_prepend('', pieces) ELSE pieces END AS words
-        FROM {_LINES})
+        FROM text_lines)
 """
 
 WORD_COUNT = f"SELECT word, count(*) AS n FROM ({SPLIT_WORDS}) GROUP BY word"
 
-STREAM_WORD_COUNT = WORD_COUNT
+STREAM_WORD_COUNT = f"SELECT word, count(*) AS n FROM ({SPLIT_WORDS}) SEMI JOIN {_LINES} USING (line_id) GROUP BY word"
 
-WORD_COUNT_JOB = f"SELECT word, n, '(' || word || ',' || n || ')' AS entry FROM ({WORD_COUNT})"
+WORD_COUNT_JOB = f"SELECT word, n, '(' || word || ',' || n || ')' AS entry FROM ({STREAM_WORD_COUNT})"
 
 WORD_COUNT_EXPORT_JOB = f"""
-    SELECT unnest(['csv', 'json', 'parquet', 'avro']) AS format, word, n FROM ({WORD_COUNT})
+    SELECT unnest(['csv', 'json', 'parquet', 'avro']) AS format, word, n FROM ({STREAM_WORD_COUNT})
 """
 
 CLEAN_WORD_COUNT = f"""

@@ -16,3 +16,13 @@ SETTINGS = {
 def get_session(app_name: str = "emberline") -> SparkSession:
     """Return the running session or start one. Master, memory and shuffle width are left to spark-submit."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A second session with the settings of ``spark`` and these, so that the caller's own stay as they are."""
+    other = spark.newSession()
+    defaults = other.conf.getAll
+    for key, value in (spark.conf.getAll | settings).items():
+        if defaults.get(key) != value:
+            other.conf.set(key, value)
+    return other

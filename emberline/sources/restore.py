@@ -6,18 +6,20 @@ Each function has the executors write a new scratch folder, and returns its path
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
-from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.filesystem import SharedPath
+from emberline.filesystem import SharedPath, publishing, task_location
 from emberline.sources.files import CSV_DIALECT
+from emberline.sources.folders import BYTE_ORDER_MARK, stored_name
 from emberline.workspace import scratch_folder
 
+# In a path, this stands for the number of the task that writes the file. No real name holds it.
+_TASK_NUMBER = "\0"
+
 
 def restore_lines(table: DataFrame) -> str:
     """Text files that hold the ``line`` column, in no particular order."""
@@ -42,57 +44,39 @@ def restore_csv(table: DataFrame, sep: str = ",", header: bool = True) -> str:
 def restore_text_folder(text_lines: DataFrame) -> str:
     """A folder tree for ``(file_path, line)`` rows in which every line keeps its subfolder and file type.
 
-    Each task writes its own pieces, so a very large file never passes through a single task.
+    Each task writes its own pieces, so a very large file never passes through a single task. Readers drop
+    one byte order mark per file, so each piece starts with one, and a line that has its own keeps it.
     """
     subfolder = F.regexp_extract("file_path", r"(?s)^.*/", 0)
     suffix = F.regexp_extract("file_path", r"\.\w+\z", 0)
     pieces = text_lines.select(
-        F.concat(subfolder, F.lit("part-"), F.spark_partition_id().cast("string"), suffix).alias("path"),
+        F.concat(subfolder, F.lit(f"part-{_TASK_NUMBER}"), suffix).alias("path"),
         F.concat("line", F.lit("\n")).cast("binary").alias("content"),
     )
-    return _write_files(pieces.sortWithinPartitions("path"))
+    return _write_files(pieces.sortWithinPartitions("path"), BYTE_ORDER_MARK)
 
 
 def restore_mail_folder(messages: DataFrame) -> str:
-    """One file per readable ``(file_name, raw_bytes)`` row, under its URL-encoded name."""
+    """One file per readable ``(file_name, raw_bytes)`` row, under its ``stored_name``."""
     return _write_files(messages.selectExpr("file_name AS path", "raw_bytes AS content").dropna())
 
 
-def _write_files(pieces: DataFrame) -> str:
-    """Write each run of ``(path, content)`` rows with the same path as a file; Spark's writers cannot name files.
-
-    A file gets its name only once it is whole, so a task can fail or be run twice without harm.
-    """
+def _write_files(pieces: DataFrame, start: bytes = b"") -> str:
+    """Write each run of ``(path, content)`` rows with the same path as a file; Spark's writers cannot name files."""
     folder = scratch_folder(pieces.sparkSession)
-    location = SharedPath(pieces.sparkSession, folder).qualified()
+    location = SharedPath(pieces.sparkSession, folder).make_folder()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _arrow_location(location)
+        system, root = task_location(location)
         rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"].to_pylist()))
         for path, run in groupby(rows, key=itemgetter(0)):
-            target = "/".join([root, *map(_safe_name, path.split("/"))])
-            hidden_draft = f"{root}/.{uuid4().hex}"
-            with system.open_output_stream(hidden_draft, buffer_size=1 << 16) as stream:
-                stream.writelines(content for _, content in run)
+            target = f"{root}/{stored_name(path.replace(_TASK_NUMBER, str(TaskContext.get().partitionId())))}"
             if "/" in path:
                 system.create_dir(target.rpartition("/")[0])
-            system.move(hidden_draft, target)
+            with publishing(system, target) as stream:
+                stream.write(start)
+                stream.writelines(content for _, content in run)
         yield from ()
 
-    system, root = _arrow_location(location)
-    system.create_dir(root)
     pieces.mapInArrow(write, "unused int").write.format("noop").mode("append").save()
     return folder
-
-
-def _safe_name(name: str) -> str:
-    """URL-encode a name, including a leading dot or underscore, which would hide the file from Spark."""
-    encoded = quote(name, safe="")
-    return f"%{ord(name[0]):02X}{encoded[1:]}" if name.startswith((".", "_")) else encoded
-
-
-def _arrow_location(location: str) -> tuple[FileSystem, str]:
-    scheme, _, path = location.partition(":")
-    if scheme == "file":
-        return LocalFileSystem(), path
-    return FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else location)
