@@ -1,29 +1,99 @@
-"""Strict parsing of lines that should each hold one JSON object."""
+"""Strict parsing of lines that should each hold one JSON object, with built-in functions only.
+
+Spark's parser rewrites numbers, and cannot say whether a value it returns as text was a string. So every
+string and number is first *tagged*: ``"a"`` becomes ``":a"`` and ``1.50`` becomes ``"1.50:"``. Parsed as text,
+a value's first character then tells its kind, and a number still has its own digits.
+
+``as_kind`` turns such a tagged value into a typed one. A *kind* is ``"string"``, ``"bigint"``, ``"double"``,
+``"boolean"``, a list of one kind, a dict of kinds by field name, or ``"text"`` for any value at all.
+"""
+
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+Kind = str | list | dict
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_KEY = rf'"{_CHARACTERS}"\s*+:'
+# Each match continues the previous one, so the scan always knows whether it is within a string.
+_NEXT_SCALAR = rf'\G((?:[^"\d-]++|{_KEY})*+)(?:"({_CHARACTERS})"|({_NUMBER})(?=\s*+[,\]}}]))'
+_NEXT_TAGGED = rf'\G((?:[^"]++|{_KEY})*+)(?:"([^":]++):"|("):({_CHARACTERS}"))'
+_GUARD = "\x00"
 
 
-def parse_object(line: Column, data_type: str) -> Column:
-    """The line as a struct or map of strings and variants; null unless it is exactly one JSON object.
+def parse_object(line: Column, names: Sequence[str]) -> Column:
+    """An array with the tagged value of each named field; null unless the line is exactly one JSON object.
 
-    On its own, Spark's parser stops after the first value and forgives whatever follows. Here the
-    line is parsed as the only item of an array inside an envelope, whose end must be reached too.
+    Of a repeated field the last counts. On its own, Spark's parser stops after the first value and
+    forgives whatever follows. Here the line must stand between two guards in one array. A guard holds an
+    untagged string, which no line can imitate.
     """
-    envelope = F.concat(F.lit('{"items":['), line, F.lit('],"complete":true}'))
-    parsed = F.from_json(envelope, f"items array<{data_type}>, complete boolean, bad string", _STRICT)
+    guard = '{"\\u0000":"guard"}'
+    tagged = F.regexp_replace(line, _NEXT_SCALAR, '$1"$3:$2"')
+    envelope = F.concat(F.lit(f'{{"items":[{guard},'), tagged, F.lit(f",{guard}]}}"))
+    schema = StructType().add("items", ArrayType(_all_text([_GUARD, *names]))).add("bad", "string")
 
     def only_item(result: Column) -> Column:
-        is_valid = result["complete"] & result["bad"].isNull() & (F.size(result["items"]) == 1)
-        return F.when(is_valid, result["items"][0])
+        first, item, last = (F.get(result["items"], index) for index in range(3))
+        is_guarded = (F.size(result["items"]) == 3) & (first[_GUARD] == "guard") & (last[_GUARD] == "guard")
+        return F.when(result["bad"].isNull() & is_guarded & item.isNotNull(), _values(item, len(names) + 1, skip=1))
+
+    return _named(F.from_json(envelope, schema, _STRICT), only_item)
+
+
+def as_kind(value: Column, kind: Kind) -> Column:
+    """A tagged value as the given kind, or null if it is of another. As ``"text"``, a non-string is its JSON text."""
+    if isinstance(kind, list):
+        items = F.from_json(value, "array<string>")
+        return F.when(value.startswith("["), F.transform(items, lambda item: as_kind(item, kind[0])))
+    if isinstance(kind, dict):
+        values = _named(F.from_json(value, _all_text(kind)), lambda fields: _values(fields, len(kind)))
+        return F.when(value.startswith("{"), _named(values, lambda own: F.struct(*typed_fields(own, kind))))
+    string = F.when(value.startswith(":"), F.substr(value, F.lit(2)))
+    if kind == "string":
+        return string
+    if kind == "text":
+        return string.when(value.endswith(":"), _digits(value)).otherwise(F.regexp_replace(value, _NEXT_TAGGED, "$1$2$3$4"))
+    if kind == "boolean":
+        return F.when(value.isin("true", "false"), value == "true")
+    return F.when(value.rlike(r"^-?\d+:" if kind == "bigint" else r"^[\d-]"), _digits(value).try_cast(kind))
+
+
+def typed_fields(values: Column, kinds: Mapping[str, Kind]) -> list[Column]:
+    """A named column for each of the tagged ``values``, which are in the order of ``kinds``."""
+    named = enumerate(zip(column_names(kinds), kinds.values()))
+    return [as_kind(values[place], kind).alias(name) for place, (name, kind) in named]
+
+
+def column_names(fields: Iterable[str]) -> list[str]:
+    """Fields whose names differ only in case cannot be columns side by side, so later ones get a number."""
+    seen, names = Counter(), []
+    for name in fields:
+        seen[name.lower()] += 1
+        names.append(name if seen[name.lower()] == 1 else f"{name} ({seen[name.lower()]})")
+    return names
+
+
+def _all_text(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _values(fields: Column, count: int, skip: int = 0) -> Column:
+    """A struct of texts as an array. Fields are taken by position, as Spark would match their names in any case."""
+    numbered = fields.cast(_all_text(map(str, range(count))))
+    return F.array(*(numbered[str(place)] for place in range(skip, count)))
+
 
-    # The lambda names the parsed value, so that its four uses do not each parse the line.
-    return F.transform(F.array(parsed), only_item)[0]
+def _named(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
-def json_number(value: Column) -> Column:
-    """A variant as a double if it is a JSON number; null for everything else, ``"12"`` included."""
-    text = F.to_json(value)
-    return F.when(text.rlike("^[-0-9]"), text.try_cast("double"))
+def _digits(number: Column) -> Column:
+    return F.substring_index(number, ":", 1)

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.jobs.command import begin, report_parser
-from emberline.operators.json_schema import describe_fields, to_records
-from emberline.sources.files import read_lines
+from emberline.operators.json_schema import describe_fields, read_records
 from emberline.workspace import materialize
 
 
 def run(spark: SparkSession, json_path: str, output: str | None = None) -> DataFrame:
     """Print the nested schema and 20 records; store and return ``(field, data_type, nested_type)``."""
-    records = to_records(read_lines(spark, json_path))
+    records = read_records(spark, json_path)
     fields = materialize(describe_fields(records), output)
     for field in fields.orderBy("field").toLocalIterator():
         print(f"{field.field}: {field.nested_type if field.data_type in ('struct', 'array') else field.data_type}")

@@ -6,20 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.jobs.command import begin, deliver, preview, report_parser
-from emberline.operators.purchases import JSON_NAMES, order_stats, parse_purchases
+from emberline.jobs.order_sql import register_orders
+from emberline.operators.purchases import order_stats, parse_purchases
 from emberline.sources.files import read_lines
 
 
 def run(spark: SparkSession, json_path: str) -> DataFrame:
-    """The statistics. The orders stay in the session, under their JSON field names, as the view ``buyings``.
+    """The statistics. The orders stay in the session, with all their fields, as the view ``buyings``.
 
     A broken line counts as an order whose fields are all null, so that it shows in the report.
     """
-    orders = parse_purchases(read_lines(spark, json_path)).select(*JSON_NAMES)
-    as_in_the_files = orders.withColumnsRenamed(JSON_NAMES)
-    as_in_the_files.createOrReplaceTempView("buyings")
-    preview(as_in_the_files, 5)
-    return order_stats(orders)
+    preview(register_orders(spark, json_path), 5)
+    return order_stats(parse_purchases(read_lines(spark, json_path)))
 
 
 def main(argv: Sequence[str] | None = None) -> None:

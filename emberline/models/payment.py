@@ -1,12 +1,14 @@
 """How an order will be paid, from its product category and its location."""
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.sampling import DEFAULT_SEED
 from emberline.operators.features import CategoryIndex, assemble
 from emberline.operators.naive_bayes import NaiveBayesModel
-from emberline.operators.splitting import train_test_split
+from emberline.operators.splitting import train_test_split, with_side
+from emberline.operators.stages import Assembler, CategoryEncoder
 from emberline.workspace import checkpoint, materialize
 
 PREDICTORS = ("product_category", "buying_location")
@@ -31,3 +33,29 @@ def holdout_predictions(purchases: DataFrame, ratio: float = TRAIN_RATIO, seed:
     model = NaiveBayesModel.fit(with_features(cases), width, prefer_common=True, weight="count")
     predicted = model.predict(with_features(test.select(*PREDICTORS).distinct()))
     return test.join(materialize(predicted.select(*PREDICTORS, "prediction")), list(PREDICTORS))
+
+
+def feature_pipeline() -> Pipeline:
+    """Stages that give complete orders the ``label`` and the ``features`` that MLlib's learners expect.
+
+    The vector holds the one-hot category, the one-hot location and the total. Orders with an unseen value drop out.
+    """
+    encoded = [f"{column}_vector" for column in PREDICTORS]
+    return Pipeline(
+        stages=[
+            CategoryEncoder(inputCols=["payment_type"], outputCols=["label"], skipUnseen=True),
+            CategoryEncoder(inputCols=PREDICTORS, outputCols=encoded, oneHot=True, skipUnseen=True),
+            Assembler(inputCols=[*encoded, "order_total"], outputCol="features"),
+        ]
+    )
+
+
+def store_features(purchases: DataFrame, folder: str, ratio: float = TRAIN_RATIO, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Fit ``feature_pipeline`` on ``ratio`` of the complete orders, and encode all of them with the stored result.
+
+    ``folder/encoding`` is the ``PipelineModel``, and ``folder/examples`` the returned ``(line_id, side, label, features)``.
+    """
+    orders = with_side(materialize(purchases).dropna(), ["line_id"], ratio, seed)
+    feature_pipeline().fit(orders.where(F.col("side") == "train")).save(f"{folder}/encoding")
+    examples = PipelineModel.load(f"{folder}/encoding").transform(orders)
+    return materialize(examples.select("line_id", "side", "label", "features"), f"{folder}/examples")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -22,12 +23,14 @@ def hash_terms(texts: DataFrame, column: str, buckets: int, out: str = "features
 
 
 def assemble(rows: DataFrame, columns: Sequence[str], suffix: str = "", out: str = "features") -> DataFrame:
-    """Add one vector that joins the number and vector columns ``<column><suffix>``, which must be complete."""
+    """Add one vector that joins the complete columns ``<column><suffix>``: numbers, vectors or MLlib vectors."""
     _check_columns(columns)
 
     def as_vector(name: str) -> Column:
-        is_number = isinstance(rows.schema[name].dataType, NumericType)
-        return vectors.from_array(F.array(name)) if is_number else F.col(name)
+        data_type = rows.schema[name].dataType
+        if isinstance(data_type, VectorUDT):
+            return vectors.from_mllib(F.col(name))
+        return vectors.from_array(F.array(name)) if isinstance(data_type, NumericType) else F.col(name)
 
     return rows.withColumn(out, vectors.concatenate([as_vector(column + suffix) for column in columns]))
 

@@ -4,11 +4,14 @@ Spark's JSON reader would gather the schema in one place, drop fields that only
 count the items of a top-level array as records. Here the types are merged per field in a grouping.
 """
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, FractionalType, StructType
 
-from emberline.functions.json_lines import parse_object
-from emberline.operators.frames import with_column_once
+from emberline.functions.json_lines import Kind, parse_object
+from emberline.session import session_with
 
 # How a merged variant type starts, and what it is called in a schema. Anything else reads as a string.
 _TYPE_NAMES = {
@@ -21,15 +24,59 @@ _TYPE_NAMES = {
 }
 
 
-def to_records(lines: DataFrame) -> DataFrame:
-    """``(record)``: a map from field name to value for each line that is one JSON object."""
-    records = with_column_once(lines, "record", parse_object(F.col("line"), "map<string, variant>"))
-    return records.where(F.col("record").isNotNull()).select("record")
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """``(record)``: a map from field name to value for each line of the files that is one JSON object.
+
+    Only a setting lets a variant hold an object that repeats a key, so the result has a session of its own.
+    """
+    lines = session_with(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}).read.text(path)
+    objects = lines.where(parse_object(F.col("value"), []).isNotNull())
+    return objects.select(F.from_json("value", "map<string, variant>").alias("record"))
 
 
 def describe_fields(records: DataFrame) -> DataFrame:
     """``(field, data_type, nested_type)`` per top-level field, judged from all of its values."""
-    fields = records.select(F.explode("record").alias("field", "value"))
-    merged = fields.groupBy("field").agg(F.schema_of_variant_agg("value").alias("nested_type"))
+    merged = _fields(records).groupBy("field").agg(F.schema_of_variant_agg("value").alias("nested_type"))
     names = [F.when(F.col("nested_type").startswith(start), name) for start, name in _TYPE_NAMES.items()]
     return merged.select("field", F.coalesce(*names, F.lit("string")).alias("data_type"), "nested_type")
+
+
+def infer_kinds(records: DataFrame, declared: dict[str, Kind]) -> dict[str, Kind]:
+    """The ``declared`` fields, and then all others that occur at any depth, with the kinds of their values.
+
+    A field whose values differ in kind is ``"text"``, unless it is declared: then the others are ignored.
+    """
+    shape = F.regexp_extract(F.schema_of_variant("value"), "^(OBJECT|ARRAY|VOID)", 0).alias("shape")
+    merged = _fields(records).groupBy("field", shape).agg(F.schema_of_variant_agg("value"))
+    found: dict[str, list[Kind]] = {}
+    for field, shape, variant_type in merged.orderBy("field").collect():
+        found.setdefault(field, []).extend([] if shape == "VOID" else [_kind(_as_data_type(variant_type))])
+    kinds = {}
+    for field, seen in found.items():
+        fitting = [kind for kind in seen if field not in declared or type(kind) is type(declared[field])]
+        kinds[field] = fitting[0] if len(fitting) == 1 else "text"
+    return _completed(declared, kinds)
+
+
+def _fields(records: DataFrame) -> DataFrame:
+    return records.select(F.explode("record").alias("field", "value"))
+
+
+def _as_data_type(variant_type: str) -> DataType:
+    return DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT< ", variant_type))
+
+
+def _kind(data_type: DataType) -> Kind:
+    if isinstance(data_type, StructType):
+        return {field.name: _kind(field.dataType) for field in data_type} or "text"
+    if isinstance(data_type, ArrayType):
+        return [_kind(data_type.elementType)]
+    if isinstance(data_type, FractionalType):
+        return "double"
+    return name if (name := data_type.simpleString()) in ("bigint", "boolean") else "text"
+
+
+def _completed(declared: Kind, found: Kind) -> Kind:
+    if isinstance(declared, dict) and isinstance(found, dict):
+        return declared | found | {name: _completed(kind, found.get(name, kind)) for name, kind in declared.items()}
+    return found if isinstance(declared, list) and isinstance(found, list) else declared

@@ -1,9 +1,11 @@
 """Orders from JSON Lines, and statistics about them."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.json_lines import json_number, parse_object
+from emberline.functions.json_lines import Kind, as_kind, parse_object, typed_fields
 from emberline.operators.faults import accepted
 from emberline.operators.frames import with_column_once
 
@@ -15,6 +17,19 @@ JSON_NAMES = {
     "order_total": "orderTotal",
 }
 CATEGORIES = ("product_category", "payment_type", "buying_location")
+# The fields that orders are known to have. They keep these kinds whatever other values turn up.
+ORDER_FIELDS = {
+    "orderId": "bigint",
+    "orderTime": "string",
+    "productCategory": "text",
+    "paymentType": "text",
+    "buyingLocation": "text",
+    "orderTotal": "double",
+    "discount": "double",
+    "giftWrap": "boolean",
+    "coupons": ["text"],
+    "shipping": {"mode": "string"},
+}
 
 
 def parse_purchases(lines: DataFrame) -> DataFrame:
@@ -23,15 +38,21 @@ def parse_purchases(lines: DataFrame) -> DataFrame:
     A category that is not a string becomes its JSON text. A total that is not a number becomes
     null and does not cost the order its other fields.
     """
-    declared = ", ".join(f"{JSON_NAMES[column]}: string" for column in CATEGORIES)
-    order = parse_object(F.col("line"), f"struct<{declared}, orderTotal: variant>")
-    columns = {
-        **{column: F.col("_order")[JSON_NAMES[column]] for column in CATEGORIES},
-        "order_total": json_number(F.col("_order.orderTotal")),
-        "fault": F.when(F.col("_order").isNull(), "json"),
-    }
+    values = F.col("_values")
+    named = enumerate(JSON_NAMES.items())
+    columns = {column: as_kind(values[place], ORDER_FIELDS[field]) for place, (column, field) in named}
+    parsed = _with_values(lines, list(JSON_NAMES.values()))
+    return parsed.withColumns({**columns, "fault": F.when(values.isNull(), "json")}).drop("_values")
+
+
+def whole_orders(lines: DataFrame, kinds: Mapping[str, Kind]) -> DataFrame:
+    """One row per line that is not blank, with a column for each field in ``kinds``. A broken line has only nulls."""
+    return _with_values(lines, list(kinds)).select(*typed_fields(F.col("_values"), kinds))
+
+
+def _with_values(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     not_blank = lines.where(F.col("line").rlike(r"[^ \t]"))
-    return with_column_once(not_blank, "_order", order).withColumns(columns).drop("_order")
+    return with_column_once(not_blank, "_values", parse_object(F.col("line"), fields))
 
 
 def to_purchases(lines: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.vectors import decode_one_hot
-from emberline.jobs import ingest, json_inspect
+from emberline.functions.vectors import decode_one_hot, from_mllib
+from emberline.jobs import ingest, json_inspect, order_sql
 from emberline.jobs import purchase_stats as stats_job
 from emberline.models import payment
 from emberline.operators.features import CategoryIndex, assemble
@@ -51,6 +51,13 @@ def purchase_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats_job.run(spark, restore_lines(_lines(spark, data_dir)))
 
 
+def order_sql_job(
+    spark: SparkSession, data_dir: str, statement: str = order_sql.ORDERS_BY_DAY_AND_SHIPPING
+) -> DataFrame:
+    """A SQL statement over every field of the restored JSON files; by default, orders per day and shipping mode."""
+    return order_sql.run(spark, restore_lines(_lines(spark, data_dir)), statement)
+
+
 def stream_purchase_stats(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored order statistics after the archive has been read as a stream."""
     folder = output_folder(spark, "purchase-stream", folder)
@@ -91,6 +98,14 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.where(F.col("feature_value") != 0)
 
 
+def order_features_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store the orders as labelled MLlib vectors beside their fitted encoding, and list the vectors' entries."""
+    stored = payment.store_features(_purchases(spark, data_dir), output_folder(spark, "order-features", folder))
+    return stored.withColumn("vector", from_mllib(F.col("features"))).selectExpr(
+        "line_id", "side", "label", "vector.width", "vector.entries.index AS indices", "vector.entries.value AS entries"
+    )
+
+
 def payment_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted and the true payment type of each held-out order."""
     judged = with_verdict(payment.holdout_predictions(_purchases(spark, data_dir)))

@@ -88,3 +88,37 @@ PAYMENT_TYPE_CLASSIFIER = f"""
     SELECT id AS line_id, label AS payment_type, prediction AS predicted, {VERDICT}
     FROM items JOIN predictions USING (id) WHERE NOT trains
 """
+
+ORDER_SQL_JOB = f"""
+    SELECT CASE WHEN json_type(record, '$.orderTime') = 'VARCHAR' THEN left(record ->> 'orderTime', 10) END AS order_day,
+           CASE WHEN json_type(record, '$.shipping.mode') = 'VARCHAR' THEN record ->> '$.shipping.mode' END AS shipping_mode,
+           count(*) AS num_orders,
+           count(DISTINCT TRY_CAST(record ->> 'orderId' AS BIGINT))
+               FILTER (json_type(record, '$.orderId') IN ('BIGINT', 'UBIGINT')) AS order_ids,
+           count(*) FILTER (CAST((record -> 'giftWrap') AS VARCHAR) = 'true') AS gift_orders,
+           CAST(coalesce(sum(json_array_length(record, '$.coupons')), 0) AS BIGINT) AS coupons,
+           max(TRY_CAST(record ->> 'discount' AS DOUBLE))
+               FILTER (json_type(record, '$.discount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS max_discount
+    FROM purchase_lines LEFT JOIN {_OBJECTS} USING (line_id)
+    WHERE trim(line, ' ' || chr(9)) <> '' GROUP BY 1, 2
+"""
+
+ORDER_FEATURES_JOB = f"""
+    WITH orders AS (
+        SELECT *, CASE WHEN {draw("line_id")} < 0.75 THEN 'train' ELSE 'test' END AS side
+        FROM ({INGEST_PURCHASES}) WHERE COLUMNS(*) IS NOT NULL
+    ), cells AS (
+        SELECT * FROM orders UNPIVOT (category FOR name IN (payment_type, product_category, buying_location))
+    ), numbers AS (
+        SELECT name, category, count(*) FILTER (name <> 'payment_type') OVER () + 1 AS width,
+               row_number() OVER (PARTITION BY name = 'payment_type' ORDER BY name DESC, count(*) DESC, category) - 1 AS slot
+        FROM cells WHERE side = 'train' GROUP BY name, category
+    ), encoded AS (
+        SELECT line_id, side, width, order_total, max(slot) FILTER (name = 'payment_type') AS label,
+               list(slot ORDER BY slot) FILTER (name <> 'payment_type') AS hot
+        FROM cells JOIN numbers USING (name, category) GROUP BY ALL HAVING count(*) = 3)
+    SELECT line_id, side, CAST(label AS DOUBLE) AS label, width,
+           CASE WHEN order_total = 0 THEN hot ELSE list_append(hot, width - 1) END AS indices,
+           list_filter([1, 1, order_total], lambda entry: entry <> 0) AS entries
+    FROM encoded
+"""

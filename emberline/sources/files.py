@@ -1,16 +1,16 @@
 """Readers for raw input files."""
 
 import csv
-from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from emberline.filesystem import SharedPath
+from emberline.functions.json_lines import column_names
 from emberline.operators.faults import BadInputError
 from emberline.operators.ranking import POSITION, number_across_blocks
+from emberline.session import session_with
 
 # Standard CSV quoting: a quote inside a field is doubled, nothing else is escaped, and white space stays.
 CSV_DIALECT = {
@@ -19,7 +19,6 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_MAIL_SPLITS_PER_TASK = 64
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -27,43 +26,39 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line")
 
 
-def read_text_folder(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
-    """One row ``(line)`` per line of the files directly in ``folder`` whose name matches ``pattern``."""
-    # A recursive lookup keeps Spark from taking a subfolder such as year=2024 for a partition.
-    files = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.where(~_path_within(spark, folder).contains("/")).select(F.col("value").alias("line"))
-
-
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line_id, line)``, with the lines numbered from 1 through the files in the order of their names."""
-    lines = spark.read.text(path).select(
-        F.col("value").alias("line"),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias(POSITION),
+    return _numbered(spark.read.text(path), "line_id").withColumnRenamed("value", "line")
+
+
+def _numbered(scan: DataFrame, out: str) -> DataFrame:
+    """The rows of a file scan, led by their number from 1. That does not depend on how the files are split."""
+    placed = scan.select(
+        "*", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias(POSITION)
     )
-    numbered = number_across_blocks(lines, ["file_path", "file_block_start"], "line_id")
-    return numbered.select("line_id", "line")
+    return number_across_blocks(placed, ["file_path", "file_block_start"], out).select(out, *scan.columns)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """JSON Lines. Without a schema, Spark infers one in an extra pass over the files.
 
-    Fields whose names differ only in case cannot be columns side by side, so later ones get a number.
+    Where the fields of an object differ only in case, at any depth, later ones get a number.
     """
     if schema is not None:
         return spark.read.json(path, schema)
-    exact = spark.newSession()
-    exact.conf.set("spark.sql.caseSensitive", "true")
-    inferred = exact.read.json(path).schema
-    seen, names = Counter(), []
-    for name in inferred.names:
-        seen[name.lower()] += 1
-        names.append(name if seen[name.lower()] == 1 else f"{name} ({seen[name.lower()]})")
-    if names == inferred.names:
+    inferred = session_with(spark, {"spark.sql.caseSensitive": "true"}).read.json(path).schema
+    renamed = _with_distinct_names(inferred)
+    if renamed == inferred:
         return spark.read.json(path, inferred)
     records = read_lines(spark, path).where(F.col("line").rlike(r"\S"))
-    return records.select(F.inline(F.array(F.from_json("line", inferred))).alias(*names))
+    return records.select(F.inline(F.array(F.from_json("line", inferred).cast(renamed))))
+
+
+def _with_distinct_names(data_type: DataType) -> DataType:
+    if isinstance(data_type, StructType):
+        fields = zip(column_names(data_type.names), data_type)
+        return StructType([StructField(name, _with_distinct_names(field.dataType)) for name, field in fields])
+    return ArrayType(_with_distinct_names(data_type.elementType)) if isinstance(data_type, ArrayType) else data_type
 
 
 def read_csv(
@@ -85,13 +80,13 @@ def read_csv(
 def read_samples(spark: SparkSession, path: str, features: Sequence[str]) -> DataFrame:
     """``(sample_id, *features, label)`` from CSV files with a header, as doubles that are bound by position.
 
-    Files may lack the leading id; their rows then get one from their place in the files.
+    Files may lack the leading id; their rows are then numbered from 0, in the order of the files' names.
     """
     declared = ", ".join(f"{name} double" for name in (*features, "label"))
     header = read_lines(spark, path).first()
     columns = len(next(csv.reader(header))) if header else None
     if columns == len(features) + 1:
-        return read_csv(spark, path, declared).select(F.monotonically_increasing_id().alias("sample_id"), "*")
+        return _numbered(read_csv(spark, path, declared), "sample_id").withColumn("sample_id", F.col("sample_id") - 1)
     if columns not in (None, len(features) + 2):
         raise BadInputError(f"Expected an id, {len(features)} features and a label, but {path} has {columns} columns")
     return read_csv(spark, path, f"sample_id bigint, {declared}")
@@ -105,26 +100,3 @@ def read_snippets(spark: SparkSession, path: str) -> DataFrame:
 def read_mail_manifest(spark: SparkSession, path: str) -> DataFrame:
     """``(label, file_name)`` from space-separated files without a header. Labels stay text."""
     return read_csv(spark, path, "label string, file_name string", " ", header=False)
-
-
-def read_mail_folder(spark: SparkSession, folder: str, url_encoded_names: bool = False) -> DataFrame:
-    """``(file_name, raw_bytes)`` for a folder with one message per file.
-
-    Files that vanish during the run are left out, as are empty ones and those that Spark treats
-    as hidden. Set ``url_encoded_names`` for a folder whose names were escaped to be safe on disk.
-    """
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True)
-    name = _path_within(spark, folder)
-    if url_encoded_names:
-        name = F.url_decode(name)
-    messages = files.select(name.alias("file_name"), F.col("content").alias("raw_bytes"))
-    # Spark budgets megabytes for opening a file, which leaves a task with only a few dozen messages.
-    tasks = files.rdd.getNumPartitions() // _MAIL_SPLITS_PER_TASK
-    return messages.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
-
-
-def _path_within(spark: SparkSession, folder: str) -> Column:
-    """A file's path relative to ``folder``. Filters on it prune the listing, so other files stay closed."""
-    depth = SharedPath(spark, folder).qualified().rstrip("/").count("/") + 1
-    encoded = F.regexp_replace("_metadata.file_path", f"^(?:[^/]*/){{{depth}}}", "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

@@ -11,19 +11,56 @@ from hypothesis import strategies as st
 from emberline import workspace
 from emberline.operators.frames import small_table
 from emberline.plans.purchases_sql import JSON_INSPECT_JOB
-from emberline.sources import files, restore, sinks, tables
+from emberline.sources import files, folders, restore, sinks, tables
 from tests.odd_tables import TEXTS
 from tests.support import assert_same_rows, lines_table, physical_plan, session_settings
 
 FIELDS = st.text(st.sampled_from([*' \t,;"\'\\#aN0é🙂\x00']), max_size=6)
+MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def test_a_text_folder_is_its_own_txt_files(spark, tmp_path):
     folder = tmp_path / "my texts"
-    for name in ("a.txt", "b ü.txt", "c.TXT", "d.md", "year=1/e.txt", "f.txt/g.txt"):
+    own = ["a.txt", "b ü.txt", "_a.txt", ".b.txt", "log 10:30.txt", "_x=1.txt", "[*] 100%+.txt", "ж" * 125 + ".txt"]
+    for name in (*own, "c.TXT", "d.md", "_e.md", "year=1/e.txt", "f.txt/g.txt", "_h.txt/i.txt", "at 1:00/j.txt"):
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_text(f"{name}\r\n\n")
-    assert_same_rows(files.read_text_folder(spark, f"{folder}/"), [("a.txt",), ("b ü.txt",), ("",), ("",)])
+        (folder / name).write_text(f"{MARK}{name}\r\n\n{MARK}x")
+    expected = [(line,) for name in own for line in (name, "", f"{MARK}x")]
+    assert_same_rows(folders.read_text_folder(spark, f"{folder}/"), expected)
+
+
+@pytest.mark.parametrize("split_bytes", [1, 7, 64])
+def test_a_large_hidden_file_is_read_in_splits(spark, tmp_path, split_bytes):
+    lines = ["é" * (number % 23) for number in range(1, 60)]
+    (tmp_path / "_a.txt").write_bytes("\r\n".join(lines).encode())
+    (tmp_path / "_empty.txt").touch()
+    assert_same_rows(folders.read_text_folder(spark, str(tmp_path), split_bytes=split_bytes), zip(lines))
+
+
+def test_a_restored_line_keeps_its_own_byte_order_mark(spark):
+    table = small_table(spark, [("a.txt", f"{MARK}x")] * 2, "file_path string, line string")
+    assert_same_rows(folders.read_text_folder(spark, restore.restore_text_folder(table)), [(f"{MARK}x",)] * 2)
+
+
+def test_mail_files_may_have_any_name_and_be_empty(spark):
+    names = ["_a", ".b", "m:2,S", "ж" * 125, "50%2F +", "x.gz", "cur/1"]
+    messages = [("empty", b""), *((name, name.encode()) for name in names)]
+    schema = "file_name string, raw_bytes binary"
+    folder = restore.restore_mail_folder(small_table(spark, messages, schema))
+    assert_same_rows(folders.read_mail_folder(spark, folder), messages)
+
+    messages += [("ж" * 300, b"too long for a disk")]
+    folder = restore.restore_mail_folder(small_table(spark, messages, schema))
+    messages += [(name, None) for name in ("absent", "cur", "cur/../_a", "_a/b", "/_a", "", "a\0")]
+    asked = small_table(spark, [*messages, *messages, (None, None)], schema)
+    assert_same_rows(folders.read_named_files(asked, folder), messages)
+
+
+def test_plots_without_ids_are_numbered_alike_however_the_files_are_split(spark, tmp_path):
+    for name, numbers in {"a": range(700), "b": range(700, 1000)}.items():
+        (tmp_path / name).write_text("x,label\n" + "".join(f"{number},1\n" for number in numbers))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
+        assert_same_rows(files.read_samples(spark, str(tmp_path), ["x"]), [(n, float(n), 1.0) for n in range(1000)])
 
 
 def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):
@@ -48,6 +85,9 @@ def test_json_fields_that_differ_only_in_case_stay_apart(spark, tmp_path):
     (tmp_path / "a.json").write_text('{"id": 1}\n\n{"ID": "x", "id": 2}\n')
     records = files.read_json(spark, str(tmp_path))
     assert_same_rows(records.select("ID", "id (2)"), [(None, 1), ("x", 2)])
+    (tmp_path / "a.json").write_text('{"s": {"id": 1, "ID": 2}, "items": [{"k": 3, "K": 4}]}')
+    nested = files.read_json(spark, str(tmp_path)).select("s.ID", "s.`id (2)`", "items.K", "items.`k (2)`")
+    assert_same_rows(nested, [(2, 1, [4], [3])])
 
 
 @settings(max_examples=3)
