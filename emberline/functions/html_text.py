@@ -31,21 +31,28 @@ _SCRIPT_END = rf"</script{_NAME_END}"
 _ESCAPED_CHAR = rf"(?:(?!-->|{_SCRIPT_END}).)"
 _ESCAPED_SCRIPT = rf"<!(?=--)(?:<script{_NAME_END}{_ESCAPED_CHAR}*+(?:{_SCRIPT_END})?+|{_ESCAPED_CHAR})*+"
 
-# What can follow "<". Group 2 is an element whose content, group 3, is text even if it looks like tags.
+# What can follow "<". The content of some elements is text even if it looks like tags. In groups 2 and 3
+# it may hold entities; in groups 5 and 6 it is raw.
 _MARKUP_KINDS = (
     r"!--(?:-?>|.*?(?:--!?>|\z))",
     rf"script{_NAME_END}{_TAG_END}(?:[^<]++|{_ESCAPED_SCRIPT}|(?!{_SCRIPT_END})<)*+",
     rf"style{_NAME_END}{_TAG_END}(?:[^<]++|<(?!/style{_NAME_END}))*+",
-    rf"(title|textarea){_NAME_END}{_TAG_END}((?:[^<]++|<(?!/?\2{_NAME_END}))*+)(?=</)",
+    rf"title{_NAME_END}{_TAG_END}((?:[^<]++|<(?!/?title{_NAME_END}))*+)(?=</)",
+    rf"textarea{_NAME_END}{_TAG_END}((?:[^<]++|<(?!/textarea{_NAME_END}))*+)",
+    rf"(xmp|iframe|noembed|noframes){_NAME_END}{_TAG_END}((?:[^<]++|<(?!/\4{_NAME_END}))*+)",
+    rf"plaintext{_NAME_END}{_TAG_END}(.*+)",
     rf"/?[a-z][^{_SPACE}/>]*+{_TAG_END}",
     r"(?:[!?]|/(?=.))[^>]*+>?+",
 )
 # Group 1 holds the "<" of a block element's tag and is empty for all other markup.
 _MARKUP = rf"(?is)<(?:(?=/?(?:{'|'.join(BLOCK_ELEMENTS)}){_NAME_END})(?<=(<)))?+(?:{'|'.join(_MARKUP_KINDS)})"
 # Markup first becomes a marker, so that the text on its two sides cannot join to form an entity.
-_MARKER, _BLOCK_MARKER, _INLINE_MARKER = "\x00$1\x01$3", "\x00<\x01", "\x00\x01"
+# Raw text stands within its marker. Markers start with U+0000, so the page's own are escaped first.
+_MARKER = "\x00$1\x01$5$6\x00\x02$2$3"
+_MARKER_MEANINGS = {"\x00<\x01": " ", "\x00\x01": "", "\x00\x02": "", "\x00\x03": "\x00"}
 
-_TEXT_OR_ENTITY = r"[^&]+|&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[a-zA-Z0-9]*+;?)"
+_TEXT = r"(?s:[^&\x00]++|\x00\x03|\x00.*?\x00\x02)++"
+_TEXT_OR_ENTITY = _TEXT + r"|&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[a-zA-Z0-9]*+;?)"
 # Any run of white space other than a single plain space.
 _LOOSE_SPACE = rf"[{_SPACE}\xA0](?:[{_SPACE}\xA0]+|(?<! ))"
 
@@ -60,11 +67,13 @@ def html_to_text(column: str) -> Column:
 
 def html_to_text_sql(html: str) -> str:
     """``html_to_text`` as a SQL expression over the SQL expression ``html``."""
-    marked = f"regexp_replace(coalesce({html}, ''), {sql_string(_MARKUP)}, {sql_string(_MARKER)})"
+    escaped = rf"replace(coalesce({html}, ''), '\u0000', '\u0000\u0003')"
+    marked = f"regexp_replace({escaped}, {sql_string(_MARKUP)}, {sql_string(_MARKER)})"
     pieces = f"regexp_extract_all({marked}, {sql_string(_TEXT_OR_ENTITY)}, 0)"
     decoded = f"array_join(transform({pieces}, piece -> {_decode_piece_sql()}), '')"
-    spaced = f"replace(replace({decoded}, {sql_string(_BLOCK_MARKER)}, ' '), {sql_string(_INLINE_MARKER)})"
-    return f"trim(regexp_replace({spaced}, {sql_string(_LOOSE_SPACE)}, ' '))"
+    for marker, meaning in _MARKER_MEANINGS.items():
+        decoded = f"replace({decoded}, {sql_string(marker)}, {sql_string(meaning)})"
+    return f"trim(regexp_replace({decoded}, {sql_string(_LOOSE_SPACE)}, ' '))"
 
 
 @cache

@@ -21,6 +21,8 @@ _NOT_BASE64 = re.compile(rb"[^A-Za-z0-9+/=]+")
 # Decoders such as UTF-7 can produce these, but no Spark string can hold them.
 _SURROGATE = re.compile(r"[\ud800-\udfff]")
 _IDENTITY_ENCODINGS = ("", "7bit", "8bit", "binary")
+# Codecs that Python knows but that are no character sets.
+_NOT_CHARSETS = ("charmap", "idna", "mbcs", "oem", "palmos", "punycode", "raw-unicode-escape", "unicode-escape", "utf-8-sig")
 
 
 def body_text(raw: bytes | None) -> str | None:
@@ -79,6 +81,8 @@ def _decode(headers: Message, content: bytes) -> str:
     elif encoding not in _IDENTITY_ENCODINGS:
         raise LookupError(f"unknown transfer encoding: {encoding}")
     charset = codecs.lookup(headers.get_content_charset() or "ascii").name
+    if charset in _NOT_CHARSETS:
+        raise LookupError(f"unknown charset: {charset}")
     # Mail that claims to be ASCII, or claims nothing, often holds Latin-1.
     text = content.decode("latin-1" if charset == "ascii" else charset, "replace")
     return _SURROGATE.sub("�", text)

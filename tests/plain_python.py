@@ -91,13 +91,15 @@ class SpamFilter:
     def log_weight(self, label: int, index: int) -> float:
         return math.log((self.counts[label][index] + 1) / (self._totals[label] + 2048))
 
-    def predict(self, text: str) -> tuple[int, float]:
+    def scores(self, text: str) -> dict[int, float]:
         buckets = self._buckets(text)
-        scores = {
+        return {
             label: prior + sum(self.log_weight(label, index) for index in buckets)
             for label, prior in sorted(self.log_prior.items())
         }
-        return max(scores.items(), key=lambda item: item[1])
+
+    def predict(self, text: str) -> tuple[int, float]:
+        return max(self.scores(text).items(), key=lambda item: item[1])
 
     @staticmethod
     def _buckets(text: str) -> list[int]:

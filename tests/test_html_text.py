@@ -22,6 +22,12 @@ CASES = {
     "<!DOCTYPE html>a<!-- <p> -->b<!-->c<?xml?>d</ x>e<!-- open": "abcde",
     "<title>a <b> &lt;</title>b": "a <b> < b",
     "<title>unclosed<p>text": "unclosed text",
+    "<xmp>a <b> c</xmp>": "a <b> c",
+    "<IFRAME src=x><p>&amp;</iframe >&amp;<noembed><!--</noembed>-->": "<p>&amp;&<!---->",
+    "a<noframes></noframe>&lt;<script>": "a</noframe>&lt;<script>",
+    "<plaintext>&lt;</plaintext><p>": "&lt;</plaintext><p>",
+    "&am<xmp>p;</xmp><textarea><textarea>&lt;<p>": "&amp;<textarea><<p>",
+    "a\x00\x01b\x00<\x01c\x00&#1;\x00\x02<xmp>\x00\x02&lt;\x00\x03</xmp>": "a\x00\x01b\x00<\x01c\x00\x01\x00\x02\x00\x02&lt;\x00\x03",
     "&am<b>p; &lt;b&gt; &notit; &copy2024 &nosuch; & &#;": "&amp; <b> ¬it; ©2024 &nosuch; & &#;",
     "&#65&#x42;&#X1F642;&#128;&#0;&#xD800;&#99999999999999999999;": "AB🙂€���",
     " a&nbsp; \r\n\tb\x0bc d&#10;": "a b\x0bc d",
@@ -54,6 +60,8 @@ def test_huge_and_hostile_pages_are_read_whole(spark):
         "<!--" + "-" * repeats + "x-->end": "end",
         "<script><!--" + "<script>a</script>" * repeats + "--></script>end": "end",
         "<title>" * repeats + "end": "end",
+        "<xmp>" * repeats + "end": "<xmp>" * (repeats - 1) + "end",
+        "<b>\x00" * repeats + "end": "\x00" * repeats + "end",
         "<" * repeats + " end": "<" * repeats + " end",
         "&lt;" * repeats + " " * repeats + "end": "<" * repeats + " end",
     }

@@ -1,5 +1,6 @@
 """Decoding mail, and the spam filter against a plain Python version. All messages here are made up."""
 
+import math
 from collections import Counter
 from itertools import product
 
@@ -41,6 +42,10 @@ BODIES = {
     "unknown charset": (multipart(b"\nA", b"Content-Type: text/plain; charset=x-none\n\nB"), None),
     "unknown charset, no text": (message(b"", "Content-Type: text/plain; charset=x-none"), None),
     "codec that is no charset": (message(b"00", "Content-Type: text/plain; charset=hex"), None),
+    **{
+        f"python's {codec}": (message(b"text-", f"Content-Type: text/plain; charset={codec}"), None)
+        for codec in ("unicode_escape", "raw-unicode-escape", "punycode", "charmap", "idna")
+    },
     "unknown encoding": (message(b"text", "Content-Transfer-Encoding: 9bit"), None),
 }
 
@@ -128,3 +133,18 @@ def test_the_filter_of_all_examples(mailbox):
     verdicts = dict.fromkeys(mailbox.texts, "no_text")
     verdicts |= {name: "not_spam" if label else "spam" for name, (label, _) in scored.items()}
     assert_same_rows(mailbox.rows("stream_spam_scoring"), verdicts.items())
+
+
+def test_every_threshold_counts_the_examples_at_or_above_it(mailbox):
+    model, margins = mailbox.train(below=0.75), {0: [], 1: []}
+    for name, label, text in mailbox.examples:
+        if draw(name) >= 0.75:
+            scores = model.scores(text)
+            margins[label].append(math.floor(scores[0] - scores[1]))
+    pairs = [(spam > other) + (spam == other) / 2 for spam, other in product(*margins.values())]
+    expected = []
+    for threshold in {*margins[0], *margins[1]}:
+        caught, alarms = (sum(margin >= threshold for margin in own) for own in margins.values())
+        shares = (caught / (caught + alarms), caught / len(margins[0]), alarms / len(margins[1]), sum(pairs) / len(pairs))
+        expected.append((threshold, caught, alarms, *shares))
+    assert_same_rows(mailbox.rows("spam_threshold_job"), expected)
