@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.jobs.command import begin, deliver, report_parser
-from emberline.jobs.ingest import ingest_movies, ingest_ratings
-from emberline.models.recommender import RatingStudy, titled_recommendations
+from emberline.jobs.ingest import ingest_movies
+from emberline.models.recommender import RatingStudy, titled_recommendations, with_draw
+from emberline.operators.als import DEFAULT_SOLVER, SOLVERS
+from emberline.operators.ratings import parse_ratings
 from emberline.operators.tuning import best_trial
 from emberline.sources.files import read_lines, read_numbered_lines
+from emberline.sources.sinks import write_with_quarantine
 from emberline.workspace import output_folder
 
 # The users who get a list unless others are asked for.
@@ -23,19 +26,21 @@ def run(
     users: Sequence[int] = DEFAULT_USERS,
     count: int = 10,
     folder: str | None = None,
+    **solving,
 ) -> DataFrame:
     """``(user_id, recommendations, scored, rmse)`` for each of the ``users`` who has a training rating.
 
     Movies missing from the catalogue drop out of a list. The number of bad lines and the best
     settings of a grid search are printed; the lists come from the default settings. The typed
-    tables, their quarantines and the model are kept in ``folder``.
+    tables, their quarantines and the model are kept in ``folder``. ``solving`` takes the options of
+    ``RatingMatrix``.
     """
     folder = output_folder(spark, "recommender", folder)
-    ratings = ingest_ratings(read_lines(spark, ratings_path), f"{folder}/ratings")
+    ratings = write_with_quarantine(with_draw(parse_ratings(read_lines(spark, ratings_path))), f"{folder}/ratings")
     movies = ingest_movies(read_numbered_lines(spark, movies_path), f"{folder}/movies")
     print(f"Set aside {ratings.quarantine.count()} rating and {movies.quarantine.count()} movie lines in {folder}")
 
-    study = RatingStudy(ratings.table)
+    study = RatingStudy(ratings.table, **solving)
     best = best_trial(study.try_settings(), min)
     print(f"Best settings: {best.settings}, with a validation error of {best.score}")
 
@@ -52,6 +57,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--users", type=int, nargs="+", default=DEFAULT_USERS)
     parser.add_argument("--count", type=int, default=10, help="the length of each list")
     parser.add_argument("--store", help="a new folder for the typed tables, the bad lines and the model")
+    parser.add_argument("--solver", choices=SOLVERS, default=DEFAULT_SOLVER, help="joins splits ids with very many ratings")
+    parser.add_argument("--blocks", type=int, help="the number of tasks of the mllib solver")
     spark, args = begin(parser, argv)
-    lists = run(spark, args.ratings_path, args.movies_path, args.users, args.count, args.store)
+    solving = {"solver": args.solver, "blocks": args.blocks}
+    lists = run(spark, args.ratings_path, args.movies_path, args.users, args.count, args.store, **solving)
     deliver(lists, args.output, order=["user_id"])

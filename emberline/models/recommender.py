@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.sampling import DEFAULT_SEED
-from emberline.operators.als import FactorModel, RatingMatrix
-from emberline.operators.frames import small_table
+from emberline.functions.sampling import DEFAULT_SEED, draw
+from emberline.functions.vectors import dot
+from emberline.operators.als import FactorModel, RatingMatrix, solve_side
+from emberline.operators.frames import small_table, stack
 from emberline.operators.movies import current_catalogue, titled_lists, with_titles
 from emberline.operators.ratings import PAIR
 from emberline.operators.recommend import top_movies
-from emberline.operators.splitting import train_test_split
 from emberline.operators.tuning import Search, Trial, best_trial
 from emberline.workspace import materialize
 
@@ -20,29 +20,33 @@ TRAIN_RATIO = 0.9
 FITTING_RATIO = 0.81
 
 
-def split_ratings(ratings: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
-    """Training and held-out ratings, parsed once. All ratings of one movie by one user are on one side."""
-    return train_test_split(materialize(ratings), PAIR, TRAIN_RATIO, seed)
+def with_draw(ratings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add the ``draw`` that decides a rating's side. All ratings of one movie by one user draw alike."""
+    return ratings.withColumn("draw", draw(*PAIR, seed=seed))
 
 
 class RatingStudy:
     """One split of the ratings into ``train`` and ``held_out``, on which models are fitted and compared.
 
-    ``seed`` steers the models' random start and ``split_seed`` the split.
+    ``drawn`` is a stored table of ratings ``with_draw``; every part of the split is a filter on it.
+    ``seed`` steers the models' random start, and ``solving`` takes the options of ``RatingMatrix``.
     """
 
-    def __init__(self, ratings: DataFrame, seed: int = DEFAULT_SEED, split_seed: int = DEFAULT_SEED):
-        self._seed = seed
-        self.train, self.held_out = split_ratings(ratings, split_seed)
-        self._fitting, self._validation = train_test_split(self.train, PAIR, FITTING_RATIO, split_seed)
+    def __init__(self, drawn: DataFrame, seed: int = DEFAULT_SEED, **solving):
+        def part(low: float, high: float) -> DataFrame:
+            return drawn.where((F.col("draw") >= low) & (F.col("draw") < high)).drop("draw")
+
+        self._seed, self._solving = seed, solving
+        self.train, self.held_out = part(0, TRAIN_RATIO), part(TRAIN_RATIO, 1)
+        self._fitting, self._validation = part(0, FITTING_RATIO), part(FITTING_RATIO, TRAIN_RATIO)
 
     def fit(self, path: str | None = None, **settings) -> FactorModel:
         """A model of all training ratings, stored under ``path``."""
-        return RatingMatrix(self.train).fit(**settings, seed=self._seed, path=path)
+        return RatingMatrix(self.train, **self._solving).fit(**settings, seed=self._seed, path=path)
 
     def try_settings(self) -> list[Trial]:
         """The validation error of each setting in ``als.GRID``. Held-out ratings play no part."""
-        return RatingMatrix(self._fitting).try_settings(self._validation, seed=self._seed)
+        return RatingMatrix(self._fitting, **self._solving).try_settings(self._validation, seed=self._seed)
 
     def tune(self, path: str | None = None) -> Search:
         """Refit the setting with the lowest validation error on all training ratings."""
@@ -80,3 +84,44 @@ def recommend_unseen(model: FactorModel, ratings: DataFrame, movies: DataFrame,
     catalogue = materialize(current_catalogue(movies).select("movie_id", "title", "year"))
     candidates = materialize(model.movies.join(catalogue, "movie_id", "left_semi"))
     return with_titles(top_movies(model.users, candidates, count, exclude=ratings), catalogue)
+
+
+def refresh(model: FactorModel, ratings: DataFrame, cutoff: int, count: int = 10) -> DataFrame:
+    """Bring a model of the ratings before ``cutoff`` up to date with all stored ``ratings``, without training.
+
+    Movie vectors stay as they are. Only users with a later rating are solved again, from all their ratings of
+    known movies. The result is ``(side, id, ratings, is_new, weights, top_movies)`` per user and movie.
+    """
+    is_early = F.col("rated_at") < cutoff
+    changed = materialize(ratings.where(~is_early).select("user_id").distinct())
+    rank = model.movies.select(F.size("factors")).first()
+    solved = solve_side(ratings.join(changed, "user_id"), model.movies, *(rank or ()))
+    users = materialize(model.users.join(changed, "user_id", "left_anti").union(solved))
+
+    tallies = ratings.join(model.movies.select("movie_id"), "movie_id").groupBy("user_id")
+    counted = tallies.agg(F.count("*").alias("ratings"), (F.count_if(is_early) == 0).alias("is_new"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "movie_id")))["movie_id"].alias("top_movies")
+    lists = top_movies(users, model.movies, count).groupBy("user_id").agg(in_order)
+    early = ratings.where(is_early).groupBy("movie_id").agg(F.count("*").alias("ratings"), F.lit(False).alias("is_new"))
+    sides = {
+        "user": users.join(counted, "user_id").join(lists, "user_id").withColumnRenamed("user_id", "id"),
+        "movie": model.movies.join(early, "movie_id").withColumnRenamed("movie_id", "id"),
+    }
+    weights = F.col("factors").cast("array<double>").alias("weights")
+    return stack(sides, "side").select("side", "id", "ratings", "is_new", weights, "top_movies")
+
+
+def similar_movies(model: FactorModel, movies: DataFrame, count: int = 10) -> DataFrame:
+    """``(movie_id, place, similar_id, title, similarity)``: each movie's nearest others by the cosine of their vectors.
+
+    A vector of zeros has similarity 0 with all others. A movie that is not in the catalogue has no title.
+    """
+    measured = model.movies.withColumn("length", F.sqrt(dot(F.col("factors"), F.col("factors"))))
+    scaled = F.transform("factors", lambda entry: F.coalesce(F.try_divide(entry, F.col("length")), F.lit(0.0)))
+    units = measured.select("movie_id", scaled.alias("factors"))
+    itself = units.selectExpr("movie_id AS user_id", "movie_id")
+    picks = materialize(top_movies(units.toDF("user_id", "factors"), units, count, exclude=itself))
+    titled = picks.join(materialize(current_catalogue(movies).select("movie_id", "title")), "movie_id", "left")
+    return titled.select("user_id", "place", "movie_id", "title", "score").toDF(
+        "movie_id", "place", "similar_id", "title", "similarity"
+    )

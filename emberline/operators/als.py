@@ -1,7 +1,8 @@
 """Matrix factorisation of ratings ``(user_id, movie_id, rating)`` by alternating least squares.
 
-MLlib does the fitting, except where one user or movie has more ratings than one of its blocks can
-hold. Then the same loss is minimised with joins and groupings, which spread a hot id over many tasks.
+There are two solvers for the same loss, and the caller chooses. ``mllib`` is the faster, but holds all
+ratings of one user or movie in one task. ``joins`` sums each id's equations before it shuffles them, so it
+suits tables in which one id has tens of millions of ratings. They start from different random vectors.
 """
 
 import math
@@ -15,6 +16,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.filesystem import SharedPath
 from emberline.functions.sampling import DEFAULT_SEED
 from emberline.functions.vectors import dot
 from emberline.operators.frames import small_table, stack
@@ -23,6 +25,9 @@ from emberline.operators.ratings import PAIR
 from emberline.operators.tuning import DEFAULT_PARALLELISM, Trial, run_trials
 from emberline.workspace import materialize, scratch_folder
 
+SOLVERS = ("mllib", "joins")
+DEFAULT_SOLVER = "mllib"
+RANK, REGULARISATION = 8, 0.1
 # The settings that tuning tries, in every combination.
 GRID = {"rank": (4, 8), "iterations": (10, 15), "regularisation": (0.1, 0.05)}
 # MLlib holds the ratings of one block of users, or of movies, in the memory of one task.
@@ -66,22 +71,25 @@ class FactorModel:
 
 
 class RatingMatrix:
-    """Ratings, parsed once and stored, from which any number of models can be fitted."""
-
-    def __init__(self, ratings: DataFrame, max_block_ratings: int = MAX_BLOCK_RATINGS):
-        self.ratings = materialize(ratings.select(*PAIR, "rating"))
-        count = self.ratings.count()
-        # Blocks exchange their vectors pairwise, so there are only as many as the ratings call for.
-        self._blocks = max(math.ceil(math.sqrt(count) / 250), math.ceil(count / max_block_ratings))
-        self._has_hot_id = count > max_block_ratings and not all(
-            self.ratings.groupBy(key).count().where(F.col("count") > max_block_ratings).isEmpty() for key in PAIR
-        )
+    """Stored ratings, from which any number of models can be fitted with one of the ``SOLVERS``.
+
+    The ratings are read once per fit, so pass a table rather than a parser's output. ``blocks`` is the
+    number of tasks that MLlib's solver uses; set it to the number of cores on a large cluster.
+    """
+
+    def __init__(self, ratings: DataFrame, solver: str = DEFAULT_SOLVER, blocks: int | None = None):
+        if solver not in SOLVERS:
+            raise ValueError(f"Unknown solver {solver!r}; choose from {', '.join(SOLVERS)}")
+        self.ratings, self._solver = ratings.select(*PAIR, "rating"), solver
+        self._count = self.ratings.count()
+        # Blocks exchange their vectors pairwise, so by default there are only as many as the ratings call for.
+        self._blocks = blocks or math.ceil(max(math.sqrt(self._count) / 250, self._count / MAX_BLOCK_RATINGS))
 
     def fit(
         self,
-        rank: int = 8,
+        rank: int = RANK,
         iterations: int = 10,
-        regularisation: float = 0.1,
+        regularisation: float = REGULARISATION,
         seed: int = DEFAULT_SEED,
         path: str | None = None,
     ) -> FactorModel:
@@ -91,9 +99,9 @@ class RatingMatrix:
         """
         spark = self.ratings.sparkSession
         path = path or scratch_folder(spark)
-        if self._has_hot_id:
+        if self._solver == "joins":
             users, movies = _fit_by_joins(self.ratings, rank, iterations, regularisation, seed)
-        elif self._blocks:
+        elif self._count:
             learner = ALS(rank=rank, maxIter=iterations, regParam=regularisation, seed=seed)
             learner.setParams(userCol="user_id", itemCol="movie_id").setNumBlocks(self._blocks)
             model = learner.fit(self.ratings)
@@ -111,8 +119,7 @@ class RatingMatrix:
         seed: int = DEFAULT_SEED,
         parallelism: int = DEFAULT_PARALLELISM,
     ) -> list[Trial]:
-        """Fit every combination in ``grid`` and score it by its error on the ``validation`` ratings."""
-        validation = materialize(validation.select(*PAIR, "rating"))
+        """Fit every combination in ``grid`` and score it by its error on the stored ``validation`` ratings."""
         return run_trials(
             validation.sparkSession,
             grid,
@@ -121,31 +128,39 @@ class RatingMatrix:
         )
 
 
-def _fit_by_joins(
-    ratings: DataFrame, rank: int, iterations: int, regularisation: float, seed: int
-) -> tuple[DataFrame, DataFrame]:
-    """User and movie vectors. Every half-step is stored, so a lost executor costs only its own tasks."""
-    pairs = materialize(ratings.groupBy(*PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("total")))
-    other = [F.col("factors")[index].cast("double") for index in range(rank)]
-    # The normal equations of an id are sums over its ratings, which each task forms before the shuffle.
-    upper_triangle = [
-        F.sum(F.col("n") * (other[row] * other[column] + regularisation * (row == column)))
+def solve_side(
+    ratings: DataFrame, fixed: DataFrame, rank: int = RANK, regularisation: float = REGULARISATION
+) -> DataFrame:
+    """The best user vectors for ``fixed`` movie vectors, or the other way round. Ratings of other ids are ignored.
+
+    The normal equations of an id are sums over its ratings, which each task forms before the shuffle.
+    """
+    known = fixed.columns[0]
+    (key,) = set(PAIR) - {known}
+    other = [f"double(factors[{index}])" for index in range(rank)]
+    upper_triangle = ", ".join(
+        f"sum({other[row]} * {other[column]} + {regularisation * (row == column)}d)"
         for row, column in combinations_with_replacement(range(rank), 2)
-    ]
-    targets = [F.sum(F.col("total") * entry) for entry in other]
-    solve = F.arrow_udf(_solve, "array<float>")
+    )
+    targets = ", ".join(f"sum(rating * {entry})" for entry in other)
+    sums = [F.expr(f"array({upper_triangle}) AS a"), F.expr(f"array({targets}) AS b")]
+    equations = ratings.join(fixed, known).groupBy(key).agg(*sums)
+    return equations.select(key, F.arrow_udf(_solve, "array<float>")("a", "b").alias("factors"))
 
-    def solve_for(key: str, fixed: DataFrame) -> DataFrame:
-        joined = pairs.join(fixed, fixed.columns[0])
-        equations = joined.groupBy(key).agg(F.array(upper_triangle).alias("a"), F.array(targets).alias("b"))
-        return materialize(equations.select(key, solve("a", "b").alias("factors")))
 
+def _fit_by_joins(
+    ratings: DataFrame, rank: int, iterations: int, regularisation: float, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """User and movie vectors. The last two half-steps are stored, so a lost executor costs only its own tasks."""
+    spark = ratings.sparkSession
     start = F.array([F.xxhash64(F.lit(seed), F.lit(index), "user_id") / 2.0**63 for index in range(rank)])
-    users = materialize(pairs.select("user_id").distinct().withColumn("factors", start))
-    for _ in range(iterations):
-        movies = solve_for("movie_id", users)
-        users = solve_for("user_id", movies)
-    return users, movies
+    folders = [scratch_folder(spark) for _ in range(2 * iterations + 1)]
+    previous, latest = None, materialize(ratings.select("user_id").distinct().withColumn("factors", start), folders[0])
+    for step, folder in enumerate(folders[1:], 1):
+        previous, latest = latest, materialize(solve_side(ratings, latest, rank, regularisation), folder)
+        if step >= 2:
+            SharedPath(spark, folders[step - 2]).remove()
+    return latest, previous
 
 
 def _solve(upper_triangles: pa.Array, targets: pa.Array) -> pa.Array:

@@ -1,6 +1,7 @@
 """Ratings and recommendations over the archived ``rating_lines`` and ``movie_lines (line_id, line)``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberline.functions.sampling import DEFAULT_SEED
 from emberline.jobs import ingest, movie_recommender
@@ -16,11 +17,22 @@ from emberline.sources.restore import restore_lines, restore_ordered_lines
 from emberline.sources.tables import read_table
 from emberline.workspace import materialize, output_folder
 
+# The start of November 2023, in epoch seconds.
+REFRESH_CUTOFF = 1_698_796_800
+
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_ratings(read_table(spark, data_dir, "rating_lines"))
 
 
+def _stored_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(_ratings(spark, data_dir).select(*PAIR, "rating"))
+
+
+def _study(spark: SparkSession, data_dir: str) -> recommender.RatingStudy:
+    return recommender.RatingStudy(materialize(recommender.with_draw(_ratings(spark, data_dir).drop("rated_at"))))
+
+
 def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_movies(read_table(spark, data_dir, "movie_lines"))
 
@@ -78,50 +90,72 @@ def train_test_split(
 
 def rating_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out error of predicting plain averages, which a recommender has to beat."""
-    return baseline_errors(*recommender.split_ratings(_ratings(spark, data_dir).select(*PAIR, "rating")))
+    study = _study(spark, data_dir)
+    return baseline_errors(study.train, study.held_out)
 
 
 def als_factors(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, folder: str | None = None) -> DataFrame:
     """Store a taste vector per user and a trait vector per movie, and return their entries."""
     folder = output_folder(spark, "factors", folder)
-    matrix = RatingMatrix(_ratings(spark, data_dir))
+    matrix = RatingMatrix(_stored_ratings(spark, data_dir))
     return matrix.fit(seed=seed, path=folder).weights(matrix.ratings)
 
 
 def als_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted value of each held-out rating whose user and movie occur in training."""
-    study = recommender.RatingStudy(_ratings(spark, data_dir).drop("rated_at"))
+    study = _study(spark, data_dir)
     return study.fit().predict(study.held_out)
 
 
 def als_tuned(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Eight settings by validation error. The best is refitted, stored, and judged on held-out ratings."""
     folder = output_folder(spark, "best-factors", folder)
-    study = recommender.RatingStudy(_ratings(spark, data_dir).select(*PAIR, "rating"))
+    study = _study(spark, data_dir)
     return study.search_report(study.tune(folder))
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store every user's ten best-scoring movies beside the vectors they come from, and return them."""
     folder = output_folder(spark, "recommendations", folder)
-    model = RatingMatrix(_ratings(spark, data_dir)).fit(path=f"{folder}/model")
+    model = RatingMatrix(_stored_ratings(spark, data_dir)).fit(path=f"{folder}/model")
     return materialize(top_movies(model.users, model.movies), f"{folder}/picks")
 
 
 def recommend_unseen(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """For every user, ten catalogued movies that they have not rated yet, with titles. The vectors are stored."""
     folder = output_folder(spark, "factors", folder)
-    matrix = RatingMatrix(_ratings(spark, data_dir))
+    matrix = RatingMatrix(_stored_ratings(spark, data_dir))
     model = matrix.fit(path=folder)
     return recommender.recommend_unseen(model, matrix.ratings, _movies(spark, data_dir))
 
 
 def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommender job's titled list for every user at once, from a model of all ratings."""
-    model = RatingMatrix(_ratings(spark, data_dir)).fit()
+    model = RatingMatrix(_stored_ratings(spark, data_dir)).fit()
     return recommender.titled_recommendations(model, _movies(spark, data_dir))
 
 
+def recommender_refresh_job(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: int = REFRESH_CUTOFF,
+    seed: int = DEFAULT_SEED,
+    folder: str | None = None,
+) -> DataFrame:
+    """Store a model of the ratings before ``cutoff``, and then its vectors and lists as refreshed by the later ones."""
+    folder = output_folder(spark, "refreshed-recommender", folder)
+    ratings = materialize(_ratings(spark, data_dir).drop("line_id"))
+    model = RatingMatrix(ratings.where(F.col("rated_at") < cutoff)).fit(seed=seed, path=f"{folder}/model")
+    return materialize(recommender.refresh(model, ratings, cutoff), f"{folder}/refreshed")
+
+
+def similar_movies_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store each rated movie's ten most similar ones, with titles, beside the vectors they come from."""
+    folder = output_folder(spark, "similar-movies", folder)
+    model = RatingMatrix(_stored_ratings(spark, data_dir)).fit(path=f"{folder}/model")
+    return materialize(recommender.similar_movies(model, _movies(spark, data_dir)), f"{folder}/lists")
+
+
 def movie_recommender_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Titled lists for the job's default users, and the held-out error, from the restored text files."""
     ratings_path = restore_lines(read_table(spark, data_dir, "rating_lines"))

@@ -10,7 +10,9 @@ import pytest
 from emberline.operators.als import GRID, FactorModel, RatingMatrix
 from emberline.operators.frames import small_table
 from emberline.operators.recommend import top_movies
+from emberline.plans.movies import REFRESH_CUTOFF
 from emberline.plans.movies_sql import INGEST_MOVIES, INGEST_RATINGS, MOVIE_CATALOGUE_UPSERT
+from emberline.workspace import materialize
 from tests.plain_python import draw
 from tests.support import assert_same_rows
 
@@ -80,7 +82,7 @@ def test_a_hot_user_is_fitted_by_joins_to_the_same_loss(spark, tmp_path):
     pairs = [(0 if rng.random() < 0.4 else int(rng.integers(1, 30)), int(rng.integers(20))) for _ in range(900)]
     ratings = [(user, movie, 1.0 + (user % 3) * (movie % 3)) for user, movie in pairs]
     table = small_table(spark, ratings, "user_id int, movie_id int, rating double")
-    RatingMatrix(table, max_block_ratings=200).fit(rank=3, iterations=4, path=str(tmp_path))
+    RatingMatrix(table, solver="joins").fit(rank=3, iterations=4, path=str(tmp_path))
 
     stored = FactorModel.load(spark, str(tmp_path))
     assert_users_minimise_the_loss(ratings, dict(stored.users.collect()), dict(stored.movies.collect()))
@@ -88,6 +90,43 @@ def test_a_hot_user_is_fitted_by_joins_to_the_same_loss(spark, tmp_path):
     assert scored == 900 and error < 0.3 * np.std([rating for _, _, rating in ratings])
 
 
+def test_the_join_solver_meets_the_same_error_limits(spark, sample):
+    train, held_out = ratings_of(sample, 0, 0.9), ratings_of(sample, 0.9)
+    schema = "line_id bigint, user_id int, movie_id int, rating double"
+    stored = materialize(small_table(spark, train, schema))
+    model = RatingMatrix(stored, solver="joins").fit()
+    assert model.error(stored)[1] <= 0.7 * np.std([row[3] for row in train])
+    assert model.error(small_table(spark, held_out, schema))[1] <= 0.8 * error_of_the_mean(sample)
+
+
+def test_a_refresh_solves_every_user_against_the_early_movies(archive):
+    ratings = archive.sql(f"SELECT user_id, movie_id, rating, rated_at < {REFRESH_CUTOFF} FROM ({INGEST_RATINGS})")
+    early_users, known = (Counter(row[side] for row in ratings if row[3]) for side in (0, 1))
+    counted = [row[:3] for row in ratings if row[1] in known]
+    rows = archive.rows("recommender_refresh_job")
+    expected = [("movie", movie, n, False) for movie, n in known.items()]
+    expected += [("user", user, n, user not in early_users) for user, n in Counter(row[0] for row in counted).items()]
+    assert_same_rows([row[:4] for row in rows], expected)
+    users, movies = ({row.id: np.array(row.weights) for row in rows if row.side == side} for side in ("user", "movie"))
+    assert_users_minimise_the_loss(counted, users, movies)
+    listed = [(row.id, place, movie) for row in rows for place, movie in enumerate(row.top_movies or [], 1)]
+    assert_same_rows(listed, [pick[:3] for pick in best_by_brute_force(users, movies)])
+
+
+def test_similar_movies_have_the_greatest_cosines(archive):
+    _, movies = vectors_of(archive)
+    units = {movie: traits / (np.linalg.norm(traits) or 1) for movie, traits in movies.items()}
+    titles = {movie: title for movie, title, *_ in archive.sql(MOVIE_CATALOGUE_UPSERT)}
+    lists = defaultdict(list)
+    for row in sorted(archive.rows("similar_movies_job"), key=lambda row: row.place):
+        assert row.title == titles.get(row.similar_id) and row.similar_id != row.movie_id
+        assert row.similarity == pytest.approx(units[row.movie_id] @ units[row.similar_id])
+        lists[row.movie_id].append(row.similarity)
+    matrix = np.array(list(units.values()))
+    for number, (movie, unit) in enumerate(units.items()):
+        assert lists[movie] == pytest.approx(np.sort(np.delete(matrix @ unit, number))[::-1][:10])
+
+
 def test_only_held_out_ratings_of_known_ids_are_predicted(archive):
     expected = known_to(ratings_of(archive, 0, 0.9), ratings_of(archive, 0.9))
     assert_same_rows([row[:4] for row in archive.rows("als_holdout_predictions")], expected)
