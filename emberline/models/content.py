@@ -1,19 +1,29 @@
 """Whether a passage is explicit, learnt from snippets ``(passage, snippet_text, class_name)``."""
 
+from itertools import product
+from statistics import fmean
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.sampling import DEFAULT_SEED
+from emberline.functions.sampling import DEFAULT_SEED, draw
 from emberline.functions.text import clean_text
 from emberline.operators.features import hash_terms
+from emberline.operators.frames import small_table
+from emberline.operators.metrics import accuracy_and_weighted_f1
 from emberline.operators.naive_bayes import NaiveBayesModel, count_features
 from emberline.operators.splitting import train_test_split
+from emberline.operators.tuning import run_trials
+from emberline.workspace import materialize
 
 # The detector's ratings, hash buckets, Naive Bayes smoothing and share of training passages.
 CLASSES = ("MAYBE", "NO", "YES")
 BUCKETS = 4096
 SMOOTHING = 0.1
 TRAIN_RATIO = 0.75
+# The settings that cross-validation tries, in every combination, and its folds of the training passages.
+GRID = {"buckets": (2048, 4096), "smoothing": (0.1, 1.0)}
+FOLDS = 3
 
 
 def is_rated() -> Column:
@@ -21,20 +31,20 @@ def is_rated() -> Column:
     return F.coalesce(F.col("class_name").isin(*CLASSES), F.lit(False))
 
 
-def with_features(snippets: DataFrame) -> DataFrame:
+def with_features(snippets: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Add the hashed counts of the cleaned words. A text without any counts as one empty word."""
     cleaned = snippets.withColumn("_cleaned", F.coalesce(clean_text("snippet_text"), F.lit("")))
-    return hash_terms(cleaned, "_cleaned", BUCKETS).drop("_cleaned")
+    return hash_terms(cleaned, "_cleaned", buckets).drop("_cleaned")
 
 
-def examples(snippets: DataFrame) -> DataFrame:
+def examples(snippets: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """The rated snippets, with ``features`` and their class as ``label``."""
-    return with_features(snippets.where(is_rated())).withColumn("label", F.col("class_name"))
+    return with_features(snippets.where(is_rated()), buckets).withColumn("label", F.col("class_name"))
 
 
-def from_counts(counts: DataFrame) -> NaiveBayesModel:
+def from_counts(counts: DataFrame, buckets: int = BUCKETS, smoothing: float = SMOOTHING) -> NaiveBayesModel:
     """The detector for the feature counts of some ``examples``. Ties go to the commoner class."""
-    return NaiveBayesModel.from_counts(counts, BUCKETS, SMOOTHING, prefer_common=True)
+    return NaiveBayesModel.from_counts(counts, buckets, smoothing, prefer_common=True)
 
 
 def fit(snippets: DataFrame) -> NaiveBayesModel:
@@ -52,3 +62,44 @@ def rate_unrated(snippets: DataFrame, model: NaiveBayesModel) -> DataFrame:
     """``prediction`` and ``probability`` for each distinct passage and text that lacks a valid rating."""
     unrated = snippets.where(~is_rated()).select("passage", "snippet_text").distinct()
     return model.predict(with_features(unrated))
+
+
+def cross_validate(snippets: DataFrame, model_path: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Choose among ``GRID`` by weighted F1 over the folds, and store the best setting's model of all training passages.
+
+    The result has a row per setting and fold. Only the best setting is judged on the held-out passages; ties
+    go to the earlier one. Texts are cleaned and hashed once per bucket count.
+    """
+    fold_of_passage = F.floor(draw("passage", seed=seed) * (FOLDS / TRAIN_RATIO)).alias("fold")
+    hashed = {
+        buckets: materialize(examples(snippets, buckets).select("label", "features", fold_of_passage))
+        for buckets in GRID["buckets"]
+    }
+
+    def fit_without(buckets: int, smoothing: float, fold: int) -> NaiveBayesModel:
+        training = hashed[buckets].where((F.col("fold") < FOLDS) & (F.col("fold") != fold))
+        return from_counts(count_features(training), buckets, smoothing)
+
+    def judge(model: NaiveBayesModel, buckets: int, fold: int):
+        return accuracy_and_weighted_f1(model.predict(hashed[buckets].where(F.col("fold") == fold))).first()
+
+    def validate(buckets: int, smoothing: float, fold: int) -> tuple[int, float]:
+        quality = judge(fit_without(buckets, smoothing, fold), buckets, fold)
+        return quality.n, quality.weighted_f1 or 0.0
+
+    tried = run_trials(snippets.sparkSession, GRID | {"fold": range(FOLDS)}, validate)
+    trials = {tuple(trial.settings.values()): trial for trial in tried}
+    means = {own: fmean(trials[*own, fold].score for fold in range(FOLDS)) for own in product(*GRID.values())}
+    best = max(means, key=lambda setting: round(means[setting], 9))
+    model = fit_without(*best, FOLDS).save(model_path)
+    accuracy = None if model.weights.isEmpty() else judge(model, best[0], FOLDS).accuracy
+    rows = [
+        (*key, trial.rows, trial.score, means[key[:2]], *((True, accuracy) if key[:2] == best else (False, None)))
+        for key, trial in trials.items()
+    ]
+    return small_table(
+        snippets.sparkSession,
+        rows,
+        "buckets int, smoothing double, fold int, validation_rows bigint, "
+        "weighted_f1 double, mean_f1 double, best boolean, accuracy double",
+    )

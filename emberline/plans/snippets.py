@@ -49,6 +49,11 @@ def content_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return content_classifier.run(spark, _files(spark, data_dir))
 
 
+def content_cross_validation_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Bucket counts and smoothings by three-fold cross-validation. The best is refitted, stored and judged."""
+    return content.cross_validate(_snippets(spark, data_dir), output_folder(spark, "best-content-model", folder))
+
+
 def content_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector's verdict on each held-out passage, to look into its mistakes."""
     judged = with_verdict(content.holdout_predictions(_snippets(spark, data_dir)))

@@ -6,7 +6,7 @@ _CLASSES = "['MAYBE', 'NO', 'YES']"
 _IS_RATED = f"coalesce(class_name IN {_CLASSES}, false)"
 
 
-def _model(trains: str) -> str:
+def _model(trains: str, buckets: int = 4096, smoothing: float = 0.1) -> str:
     return f"""
         WITH items AS MATERIALIZED (
             SELECT row_number() OVER () AS id, *, class_name AS label, {_IS_RATED} AS rated, {trains} AS trains
@@ -15,9 +15,16 @@ def _model(trains: str) -> str:
             SELECT id, unnest(string_split(coalesce({clean_text("snippet_text")}, ''), ' ')) AS token FROM items
         ), entries AS (
             SELECT id, bucket AS feature, count(*) AS value
-            FROM tokens JOIN ({token_buckets("tokens", 4096)}) USING (token) GROUP BY ALL
+            FROM tokens JOIN ({token_buckets("tokens", buckets)}) USING (token) GROUP BY ALL
         ), training AS (SELECT id, label FROM items WHERE rated AND trains),
-        {naive_bayes(4096, 0.1, ties="examples DESC, label")}"""
+        {naive_bayes(buckets, smoothing, ties="examples DESC, label")}"""
+
+
+def fold_predictions(buckets: int, smoothing: float, fold: int) -> str:
+    """``(label, prediction)`` for one quarter of the passages, from a model of the others among the first three."""
+    quarter = f"floor(4 * {draw('passage')})"
+    return f"""{_model(f"{quarter} NOT IN (3, {fold})", buckets, smoothing)}
+        SELECT label, prediction FROM items JOIN predictions USING (id) WHERE rated AND {quarter} = {fold}"""
 
 
 SCAN_CSV_HEADERLESS = "SELECT nullif(COLUMNS(*), '') FROM snippets"

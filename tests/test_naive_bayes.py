@@ -1,6 +1,7 @@
 """The table-based Naive Bayes, against worked examples and MLlib."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from emberline.functions.vectors import from_array
 from emberline.operators.frames import small_table
 from emberline.operators.naive_bayes import MAX_SHIPPED_WEIGHTS, NaiveBayesModel
+from emberline.plans.snippets_sql import fold_predictions
+from emberline.streaming.runner import start
 from tests.support import assert_same_rows
 
 both_ways = pytest.mark.parametrize("max_shipped", [MAX_SHIPPED_WEIGHTS, 1], ids=["shipped", "joined"])
@@ -62,3 +65,29 @@ def test_a_stored_model_scores_very_long_texts(spark, tmp_path):
 def test_without_examples_there_is_no_prediction(spark):
     scored = NaiveBayesModel.fit(examples(spark, []), 2).predict(examples(spark, [("a", [1, 0])]))
     assert_same_rows(scored.select("prediction", "score", "probability"), [(None, None, None)])
+
+
+@pytest.mark.parametrize("width", [3, MAX_SHIPPED_WEIGHTS])
+def test_a_stream_is_scored_like_a_table_at_any_model_size(spark, tmp_path, width):
+    rows = [("a", [3, 0, 1]), ("b", [0, 2, 1]), ("b", [1, 1]), ("c", [])]
+    examples(spark, rows).write.parquet(f"{tmp_path}/in")
+    table = spark.read.parquet(f"{tmp_path}/in")
+    model = NaiveBayesModel.fit(table, width, prefer_common=True).save(f"{tmp_path}/model")
+    scored = model.predict(spark.readStream.schema(table.schema).parquet(f"{tmp_path}/in"))
+    start(spark, scored.writeStream.option("path", f"{tmp_path}/out"), str(tmp_path), None).awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), model.predict(table).collect())
+
+
+def test_cross_validation_equals_a_fit_per_setting_and_fold(archive):
+    rows = archive.rows("content_cross_validation_job")
+    assert len({row[:3] for row in rows}) == 12
+    for row in rows:
+        pairs = archive.sql(fold_predictions(*row[:3]))
+        actual, predicted = (Counter(pair[side] for pair in pairs) for side in (0, 1))
+        f1 = sum(n / len(pairs) * 2 * pairs.count((own, own)) / (n + predicted[own]) for own, n in actual.items())
+        mean = np.mean([other.weighted_f1 for other in rows if other[:2] == row[:2]])
+        assert row[3:6] == pytest.approx((len(pairs), f1, mean))
+    best = min(rows, key=lambda row: (-round(row.mean_f1, 9), row[:2]))[:2]
+    verdicts = [label == prediction for label, prediction in archive.sql(fold_predictions(*best, 3))]
+    accuracy = pytest.approx(np.mean(verdicts)) if verdicts else None
+    assert all(row[6:] == ((True, accuracy) if row[:2] == best else (False, None)) for row in rows)
