@@ -13,8 +13,10 @@ from emberline.jobs import (
     ingest,
     json_inspect,
     lens_classifier,
+    log_sessions,
     merge,
     movie_recommender,
+    order_sql,
     purchase_stats,
     spam_filter,
     traffic_report,
@@ -32,7 +34,9 @@ COMMANDS = {
     "word-export": word_export,
     "traffic-report": traffic_report,
     "usage-report": usage_report,
+    "log-sessions": log_sessions,
     "purchase-stats": purchase_stats,
+    "order-sql": order_sql,
     "json-inspect": json_inspect,
     "lens-classifier": lens_classifier,
     "content-classifier": content_classifier,
@@ -56,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("emberline").setLevel(logging.INFO)
     try:
         COMMANDS[args.command].main(args.arguments)
-    except (AnalysisException, BadInputError, FileExistsError) as error:
+    except (AnalysisException, BadInputError, FileExistsError, FileNotFoundError) as error:
         sys.exit(f"emberline {args.command}: {error}")
 
 

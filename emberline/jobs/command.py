@@ -2,14 +2,18 @@
 
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Mapping, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberline.filesystem import SharedPath
+from emberline.functions.sql_text import sql_name
 from emberline.session import get_session
 from emberline.workspace import materialize
 
-SHOWN_ROWS = 250
+PAGE_ROWS = 250
+_MAX_PADDING = 40
 
 
 def job_parser(name: str, description: str) -> ArgumentParser:
@@ -42,9 +46,20 @@ def begin(parser: ArgumentParser, argv: Sequence[str] | None) -> tuple[SparkSess
 
 
 def deliver(result: DataFrame, output: str | None = None, order: Sequence[Column | str] = ()) -> None:
-    """Print the first rows of a result in ``order``, after storing all of it if an ``output`` is given."""
+    """Print every row of a result in ``order``. With an ``output``, store them all and print the first page."""
     stored = materialize(result, output) if output else result
-    (stored.orderBy(*order) if order else stored).show(SHOWN_ROWS, truncate=False)
+    ordered = stored.orderBy(*order) if order else stored
+    shown = ordered.limit(PAGE_ROWS) if output else ordered
+    # Rows arrive one partition at a time, so a long result is never held whole.
+    rows = shown.select(*(F.col(sql_name(name)).cast("string") for name in shown.columns)).toLocalIterator()
+    page = [shown.columns, *islice(rows, PAGE_ROWS)]
+    while page:
+        cells = [["NULL" if value is None else value for value in row] for row in page]
+        widths = [min(max(map(len, column)), _MAX_PADDING) for column in zip(*cells)]
+        print("\n".join("  ".join(map(str.ljust, row, widths)).rstrip() for row in cells))
+        page = list(islice(rows, PAGE_ROWS))
+    if output:
+        print(f"Stored all {stored.count()} rows in {output}")
 
 
 def preview(rows: DataFrame, count: int) -> None:

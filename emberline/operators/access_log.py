@@ -61,16 +61,16 @@ def to_requests(lines: DataFrame) -> DataFrame:
 
 def request_day() -> Column:
     """The UTC date of a request's own time; null if that is no real moment."""
-    return F.date_from_unix_date(F.floor(_epoch_seconds() / 86400).cast("int"))
+    return F.date_from_unix_date(F.floor(epoch_seconds() / 86400).cast("int"))
 
 
 def request_hour() -> Column:
     """The start of the UTC hour of a request's own time; null if that is no real moment."""
-    return F.timestamp_seconds(F.floor(_epoch_seconds() / 3600) * 3600)
+    return F.timestamp_seconds(F.floor(epoch_seconds() / 3600) * 3600)
 
 
-def _epoch_seconds() -> Column:
-    """Days and hours are cut from this number so that the session's time zone plays no role."""
+def epoch_seconds() -> Column:
+    """A request's own time as a number, in which the session's time zone plays no role; null if it is invalid."""
     text = F.col("date_time_string")
     return F.unix_seconds(F.try_to_timestamp(F.regexp_substr(text, F.lit(_TIME_PATTERN)), F.lit(_TIME_FORMAT)))
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.jobs import ingest, traffic_report, usage_report
+from emberline.jobs import ingest, log_sessions, traffic_report, usage_report
 from emberline.jobs.merge import DailyTraffic, backfill
 from emberline.operators import sketches, traffic
 from emberline.operators.access_log import FIELDS, TEXT_FIELDS, count_faults, parse_log, request_day, to_requests
+from emberline.operators.visits import LONGEST_GAP_SECONDS
 from emberline.sources.restore import restore_lines
 from emberline.sources.sinks import export
 from emberline.sources.tables import read_table, stream_table
@@ -47,6 +48,13 @@ def preview_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _requests(spark, data_dir).orderBy("line_id").limit(15)
 
 
+def log_sessions_job(
+    spark: SparkSession, data_dir: str, longest_gap: int = LONGEST_GAP_SECONDS, folder: str | None = None
+) -> DataFrame:
+    """Store every client's visits, with their times, sizes and first and last endpoints, and return them."""
+    return log_sessions.run(_lines(spark, data_dir), output_folder(spark, "visits", folder), longest_gap)
+
+
 def log_parse_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per web server, how many lines every report leaves out, and why."""
     return count_faults(_lines(spark, data_dir), by="web_host")

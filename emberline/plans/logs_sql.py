@@ -110,3 +110,15 @@ STREAM_HOURLY_STATUS_COUNTS = f"""
            TRY_CAST(sum(content_size) AS BIGINT) AS total_size
     FROM ({TIMED_REQUESTS}) GROUP BY 1, 2
 """
+
+LOG_SESSIONS_JOB = f"""
+    WITH marked AS (
+        SELECT *, coalesce(epoch(moment - lag(moment) OVER in_time) > 1800, true) AS opens
+        FROM ({TIMED_REQUESTS}) WINDOW in_time AS (PARTITION BY ip_address ORDER BY moment, line_id)
+    ), numbered AS (
+        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY ip_address ORDER BY moment, line_id) AS visit FROM marked)
+    SELECT ip_address, min(moment) AS started_at, max(moment) AS ended_at, count(*) AS requests,
+           count(DISTINCT endpoint) AS endpoints, first(endpoint ORDER BY moment, line_id) AS entry_endpoint,
+           last(endpoint ORDER BY moment, line_id) AS exit_endpoint
+    FROM numbered GROUP BY ip_address, visit
+"""

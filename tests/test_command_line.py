@@ -1,5 +1,7 @@
 """The jobs as a user runs them, on files written by hand. All content is made up."""
 
+import re
+
 import pytest
 
 from emberline.__main__ import COMMANDS, main
@@ -71,10 +73,23 @@ def test_log_reports_differ_in_how_they_average(spark, run, write, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/usage").where("item = 'avg'").first().mean == 3.5
 
 
+def test_a_report_prints_every_row(run, write):
+    clients = [f"client-{number}." for number in range(300)]
+    shown = run("usage-report", write("access.log", *(log_line(client) for client in clients for _ in range(251))))
+    assert all(re.search(rf"client +{re.escape(client)} +251", shown) for client in clients)
+
+
+def test_a_visit_ends_only_after_more_than_the_longest_gap(spark, run, write, tmp_path):
+    log = write("access.log", *(log_line(time=f"05/Feb/2024:09:00:{second:02} +0000") for second in (41, 0, 10, 20, 30)))
+    assert "Stored 2 visits" in run("log-sessions", log, tmp_path / "visits", "--longest-gap", 10)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/visits").select("requests", "endpoints"), [(4, 1), (1, 1)])
+
+
 def test_orders_are_shown_and_offered_as_a_view(spark, run, write):
     orders = write("orders.json", '{"paymentType": "cash", "orderTotal": 2, "shipping": {"days": [1]}}', "broken")
     assert "orderTotal: double" in run("purchase-stats", orders)
     assert_same_rows(spark.sql("SELECT paymentType, orderTotal FROM buyings"), [("cash", 2.0), (None, None)])
+    assert "[1]" in run("order-sql", orders, "--sql", "SELECT shipping.days FROM buyings")
     shown = run("json-inspect", orders)
     assert "OBJECT<days: ARRAY<BIGINT>>" in shown and '"cash"' in shown
 
