@@ -2,13 +2,14 @@
 
 A batch is written to a new folder under ``data/`` and becomes visible when a small numbered file
 under ``commits/`` names that folder. A run that stops before then leaves the table as it was, and
-the batch can simply be applied again. Folders are never changed or deleted, so a reader keeps the
-version it started with. A table has one writer at a time.
+the batch can simply be applied again. Each commit describes the whole table, so only the last is read.
+Folders are never changed, so a reader keeps the version it started with. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from threading import Lock
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ from emberline.filesystem import SharedPath
 
 # Newer parts are merged into an older one once they have grown to this share of its size.
 MERGE_SHARE = 0.5
+# Appended parts are only compacted: once there are this many to merge, and no longer once they are this large.
+COMPACT_PARTS, FULL_PART_BYTES = 8, 1 << 30
+FILE_BYTES = 64 << 20
 
 
 class BatchTable:
@@ -44,8 +48,10 @@ class BatchTable:
         self._cluster_by = cluster_by
         self._lock = Lock()
         self._commits = 0
-        self._applied: set[str | None] = set()
+        self._applied = _BatchIds()
         self._parts: list[dict] = []
+        self._schema: dict | None = None
+        self._written: set[str] = set()
 
     def has_parts(self) -> bool:
         """Whether any batch has been stored yet."""
@@ -67,8 +73,8 @@ class BatchTable:
         """Append or merge a batch, unless it is in the table already. To merge, pass one row per key."""
         if not self.has(batch_id):
             self._commit(rows, str(batch_id), replaces=0)
-        if self._combine:
-            self._merge_newest(self._parts_due())
+        if (due := self._parts_due()) >= (2 if self._combine else COMPACT_PARTS):
+            self._merge_newest(due)
 
     def replace(self, rows: DataFrame, batch_id: int | str) -> None:
         """Make ``rows`` the whole table, unless this batch has done so already."""
@@ -80,20 +86,44 @@ class BatchTable:
         self._refresh()
         self._merge_newest(len(self._parts))
 
+    def superseded_parts(self) -> list[str]:
+        """The folders under ``data/`` that the table does not use, from this run or earlier ones."""
+        if not self.has_parts():
+            return []
+        stored = {f"data/{name}" for name in SharedPath(self._spark, f"{self._path}/data").child_names()}
+        return [f"{self._path}/{folder}" for folder in sorted(stored - self._live_folders())]
+
+    def remove_superseded(self) -> None:
+        """Delete the superseded parts that this object wrote itself. No reader may be on an older version."""
+        self._refresh()
+        for folder in self._written - self._live_folders():
+            SharedPath(self._spark, f"{self._path}/{folder}").remove()
+        self._written &= self._live_folders()
+
+    def _live_folders(self) -> set[str]:
+        return {part["folder"] for part in self._parts}
+
     def _parts_due(self) -> int:
         count, gathered = 0, 0
         for part in reversed(self._parts):
-            if count and gathered < MERGE_SHARE * part["bytes"]:
+            is_full = not self._combine and part["bytes"] >= FULL_PART_BYTES
+            if is_full or (count and gathered < MERGE_SHARE * part["bytes"] and part["bytes"] > self._small_bytes()):
                 break
             count, gathered = count + 1, gathered + part["bytes"]
         return count
 
+    def _small_bytes(self) -> int:
+        """Appended parts up to this size are merged even if the newer ones are still smaller."""
+        return 0 if self._combine else FULL_PART_BYTES >> 10
+
     def _merge_newest(self, count: int) -> None:
         if count > 1:
-            self._commit(self._read(self._parts[-count:]), None, replaces=count)
+            parts = self._parts[-count:]
+            rows, files = self._read(parts), 1 + sum(part["bytes"] for part in parts) // FILE_BYTES
+            self._commit(rows if self._combine else rows.coalesce(files), None, replaces=count)
 
     def _read(self, parts: list[dict]) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(parts[-1]["schema"]))
+        reader = self._spark.read.schema(StructType.fromJson(self._schema))
         rows = reader.parquet(*(f"{self._path}/{part['folder']}" for part in parts))
         return self._combine(rows) if self._combine and len(parts) > 1 else rows
 
@@ -101,23 +131,46 @@ class BatchTable:
         folder = f"data/{uuid4().hex}"
         clustered = rows.sortWithinPartitions(self._cluster_by) if self._cluster_by else rows
         clustered.write.parquet(f"{self._path}/{folder}")
-        entry = {
-            "batch": batch_id,
-            "folder": folder,
-            "bytes": SharedPath(self._spark, f"{self._path}/{folder}").size(),
+        self._written.add(folder)
+        part = {"folder": folder, "bytes": SharedPath(self._spark, f"{self._path}/{folder}").size()}
+        state = {
+            "parts": [*self._parts[: len(self._parts) - replaces], part],
             "schema": rows.schema.jsonValue(),
-            "replaces": replaces,
+            "applied": self._applied if batch_id is None else self._applied.with_id(batch_id),
         }
-        self._next_commit().publish_text(json.dumps(entry))
+        self._commit_file(self._commits).publish_text(json.dumps(state))
         self._refresh()
 
     def _refresh(self) -> None:
+        """Find the last commit by doubling and halving steps, and read it if it is new."""
         with self._lock:
-            while (commit := self._next_commit()).exists():
-                entry = json.loads(commit.read_text())
-                self._parts = [*self._parts[: len(self._parts) - entry["replaces"]], entry]
-                self._applied.add(entry["batch"])
-                self._commits += 1
-
-    def _next_commit(self) -> SharedPath:
-        return SharedPath(self._spark, f"{self._path}/commits/{self._commits:010d}.json")
+            count, step = self._commits, 1
+            while self._commit_file(count + step - 1).exists():
+                count, step = count + step, 2 * step
+            while step := step // 2:
+                count += step * self._commit_file(count + step - 1).exists()
+            if count > self._commits:
+                state = json.loads(self._commit_file(count - 1).read_text())
+                self._parts, self._schema, self._applied = state["parts"], state["schema"], _BatchIds(*state["applied"])
+                self._commits = count
+
+    def _commit_file(self, number: int) -> SharedPath:
+        return SharedPath(self._spark, f"{self._path}/commits/{number:010d}.json")
+
+
+class _BatchIds(NamedTuple):
+    """A set of batch ids. A stream numbers its batches from 0, so those are kept as their count alone."""
+
+    numbered: int = 0
+    named: Sequence[str] = ()
+
+    def __contains__(self, batch_id: str) -> bool:
+        is_number = batch_id.isdecimal() and str(int(batch_id)) == batch_id
+        return (is_number and int(batch_id) < self.numbered) or batch_id in self.named
+
+    def with_id(self, batch_id: str) -> "_BatchIds":
+        numbered, named = self.numbered, {*self.named, batch_id}
+        while str(numbered) in named:
+            named.remove(str(numbered))
+            numbered += 1
+        return _BatchIds(numbered, sorted(named))

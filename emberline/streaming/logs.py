@@ -1,6 +1,9 @@
 """Streams over web server log lines. None of them drops a line for being late."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.operators import traffic
@@ -11,12 +14,15 @@ from emberline.sources.batch_table import BatchTable
 from emberline.streaming.runner import LiveResult, on_each_batch, on_each_change
 from emberline.workspace import checkpoint
 
+# The most ranges of ids that one batch looks up.
+SEEN_RANGES = 32
+
 
 def request_table(lines: DataFrame, folder: str, interval: str | None = None) -> LiveResult:
     """Append each ``(line_id, line)`` once to ``folder/requests``, or to ``folder/quarantine`` if it is bad.
 
     A line may be delivered again at any later time, so ids are remembered for good: as one bit each
-    in ``folder/seen``, of which a batch reads only the range that its own ids span.
+    in ``folder/seen``, of which a batch reads only narrow ranges around its own ids.
     """
     spark = lines.sparkSession
     requests = BatchTable(spark, f"{folder}/requests")
@@ -46,12 +52,21 @@ def _merge_id_bits(ids: DataFrame) -> DataFrame:
 
 def _without_seen(lines: DataFrame, seen: DataFrame) -> DataFrame:
     marked = _with_id_bit(lines)
-    first, last = marked.agg(F.min("block"), F.max("block")).first()
-    nearby = seen.where(F.col("block").between(first, last)).toDF("block", "seen_bits")
+    nearby = seen.where(_near_blocks_of(marked)).toDF("block", "seen_bits")
     is_new = F.coalesce("seen_bits", F.lit(0)).bitwiseAND(F.col("bits")) == 0
     return marked.join(nearby, "block", "left").where(is_new).select(*lines.columns)
 
 
+def _near_blocks_of(marked: DataFrame) -> Column:
+    """A filter that Parquet can prune by: a few tight ranges that hold all the blocks of a batch."""
+    first, last = marked.agg(F.min("block"), F.max("block")).first()
+    if first is None:
+        return F.lit(False)
+    stretch = F.expr(f"(block - ({first})) div {(last - first) // SEEN_RANGES + 1}")
+    ranges = marked.groupBy(stretch).agg(F.min("block"), F.max("block")).collect()
+    return reduce(or_, (F.col("block").between(low, high) for _, low, high in ranges))
+
+
 def hourly_status_counts(lines: DataFrame, folder: str, interval: str | None = None) -> LiveResult:
     """Keep a traffic tally per ``hour_start`` and ``response_code`` in ``folder/hours``.
 

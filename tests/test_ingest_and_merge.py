@@ -1,10 +1,12 @@
 """Loading with a quarantine, and tables that take batches. The bad lines here are made up."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from emberline.filesystem import SharedPath
 from emberline.jobs import ingest
 from emberline.jobs.merge import CurrentCatalogue, CurrentRatings, DailyTraffic, backfill
 from emberline.operators.faults import BadInputError
@@ -124,3 +126,20 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
     assert not set(snapshot.inputFiles()) & set(table.read().inputFiles())
     assert_same_rows(table.read().agg(F.count("*"), F.sum("n")), [(20_000, 20_006)])
     assert snapshot.agg(F.sum("n")).first()[0] == 20_000
+
+
+def test_many_batches_leave_few_parts_and_one_commit_to_read(spark, tmp_path):
+    BatchTable(spark, str(tmp_path)).add(spark.range(-1, 0, 1, 1), "from an earlier run")
+    table = BatchTable(spark, str(tmp_path))
+    for batch_id in range(25):
+        table.add(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+    assert len(table.superseded_parts()) > 20
+    table.remove_superseded()
+    assert len(table.superseded_parts()) == 1
+
+    with patch.object(SharedPath, "read_text", autospec=True, side_effect=SharedPath.read_text) as reads:
+        reopened = BatchTable(spark, str(tmp_path))
+        assert [reopened.has(name) for name in (0, 24, "from an earlier run", 25, "07")] == [True] * 3 + [False] * 2
+        assert reads.call_count == 1 and len(reopened.read().inputFiles()) < 8
+    assert_same_rows(reopened.read(), zip(range(-1, 25)))
+    assert max(commit.stat().st_size for commit in tmp_path.glob("commits/*.json")) < 1000

@@ -2,10 +2,12 @@
 
 import random
 from functools import partial
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from emberline.models import content, spam
 from emberline.operators.frames import small_table
@@ -51,7 +53,7 @@ def test_word_counts(odd, feed):
     def start(lines, folder):
         return words.word_counts(lines.where("file_path RLIKE '^[^/]*[.]txt$'"), folder)
 
-    assert_same_rows(feed.run("text_lines", start, stop_at=2), odd.sql(words_sql.WORD_COUNT))
+    assert_same_rows(feed.run("text_lines", start, stop_at=2), odd.sql(words_sql.STREAM_WORD_COUNT))
 
 
 @pytest.mark.parametrize("stop_at", [2, 4], ids=["before the ids are stored", "after"])
@@ -106,5 +108,20 @@ def test_the_streamed_model_equals_one_fit_and_is_ready_to_predict(spark, odd, f
 def test_each_message_gets_one_verdict(spark, odd, feed, tmp_path):
     manifest, messages = (read_table(spark, odd.folder, name) for name in ("mail_labels", "mail_messages"))
     spam.fit(manifest, mail_texts(messages)).save(f"{tmp_path}/model")
-    verdicts = feed.run("mail_messages", partial(classifiers.spam_verdicts, model_path=f"{tmp_path}/model"))
-    assert_same_rows(verdicts, odd.rows("stream_spam_scoring"))
+    start, deliveries = partial(classifiers.spam_verdicts, model_path=f"{tmp_path}/model"), count()
+
+    def stop_midway_once(stream, folder):
+        if next(deliveries) == 1:
+            name = pq.read_table(tmp_path / "mail_messages.parquet/1.parquet")["file_name"][-1].as_py()
+            failing = F.when(F.col("file_name") == name, F.raise_error("Stopped")).otherwise(F.col("file_name"))
+            with pytest.raises(StreamingQueryException, match="Stopped"):
+                start(stream.repartition(4).withColumn("file_name", failing), folder).final()
+        return start(stream, folder)
+
+    assert_same_rows(feed.run("mail_messages", stop_midway_once), odd.rows("stream_spam_scoring"))
+
+
+def test_one_old_line_does_not_make_a_batch_read_all_ids_since(spark):
+    batch = logs._with_id_bit(small_table(spark, [(-5,), (6_400_000,), (6_400_100,)], "line_id bigint"))
+    history = spark.range(-10, 200_000).toDF("block")
+    assert_same_rows(history.where(logs._near_blocks_of(batch)), [(-1,), (100_000,), (100_001,)])
