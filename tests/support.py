@@ -1,11 +1,14 @@
 """Running named queries and comparing rows."""
 
+import json
 import math
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cached_property
 from itertools import count
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from typing import NamedTuple
 from unittest.mock import patch
 
@@ -42,16 +45,46 @@ class Archive:
     def rows(self, name: str) -> list:
         return self.result(name).rows
 
+    def executed_plans(self, name: str) -> list[str]:
+        """Every plan that the query ran, including those that stored something on the way."""
+        self.result(name)
+        return self._plans[name]
+
     @cached_property
     def _results(self) -> dict:
         """On small tables a query mostly waits for Spark to plan it, so several run at once."""
 
-        def run(query) -> Result:
+        def run(name: str, query) -> Result:
+            self.spark.sparkContext.clearJobTags()
+            self.spark.sparkContext.addJobTag(name)
             frame = query(self.spark, self.folder)
             return Result(frame.dtypes, frame.collect(), physical_plan(frame))
 
-        with ThreadPoolExecutor(6) as pool:
-            return {name: pool.submit(run, query) for name, query in named_queries().items()}
+        with recorded_plans(self.spark) as self._plans, ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(run, name, query) for name, query in named_queries().items()}
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession):
+    """Keep an event log for a while. Afterwards, the yielded dict has the plans that ran under each job tag."""
+    context, plans = spark.sparkContext._jsc.sc(), defaultdict(list)
+    with TemporaryDirectory() as folder:
+        settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        log = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "plans", context.applicationAttemptId(), spark._jvm.java.io.File(folder).toURI(), settings
+        )
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield plans
+        finally:
+            context.listenerBus().waitUntilEmpty(120_000)
+            context.removeSparkListener(log)
+            log.stop()
+        with Path(folder, "plans").open() as events:
+            for event in map(json.loads, (line for line in events if "SQLExecutionStart" in line[:100])):
+                for tag in event["jobTags"]:
+                    plans[tag].append(event["physicalPlanDescription"])
 
 
 @contextmanager

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
-from emberline.operators import mail, movies
+from emberline.operators import mail, movies, recommend
+from emberline.operators.als import FactorModel
 from emberline.operators.features import CategoryIndex
+from emberline.operators.ratings import baseline_errors
 from emberline.plans.catalog import named_queries
-from tests.support import physical_plan, session_settings
+from emberline.workspace import materialize
+from tests.support import physical_plan, recorded_plans, session_settings
 
 NEED_PYTHON = {
     "labelled_mail",
@@ -17,6 +20,8 @@ NEED_PYTHON = {
 }
 # With these, a few thousand rows behave like tables too large to broadcast and keys too hot for one task.
 AS_IF_LARGE = {
+    # As in a session that does not have the library's own settings.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -28,13 +33,25 @@ def final_plan(archive, name: str) -> str:
     return archive.result(name).plan.partition("== Initial Plan ==")[0]
 
 
+def costly_operators(plans: list[str]) -> set[str]:
+    assert plans
+    return set(re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(plans)))
+
+
 @pytest.mark.parametrize("name", named_queries())
-def test_no_cross_join_and_python_only_for_mail(sample, name):
-    plan = sample.result(name).plan
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+def test_no_executed_plan_has_a_cross_join_or_row_wise_python(sample, name):
+    assert not costly_operators(sample.executed_plans(name))
     assert final_plan(sample, name).count("ArrowEvalPython") == (name in NEED_PYTHON)
 
 
+def test_a_cross_join_before_a_stored_table_is_noticed(spark):
+    with recorded_plans(spark) as plans:
+        spark.sparkContext.addJobTag("hidden")
+        stored = materialize(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+        spark.sparkContext.removeJobTag("hidden")
+    assert costly_operators(plans["hidden"]) and not costly_operators([physical_plan(stored)])
+
+
 def test_top_endpoints_read_one_column_and_shuffle_only_counts(sample):
     plan = final_plan(sample, "log_top_endpoints")
     assert "ReadSchema: struct<line:string>" in plan and "TakeOrderedAndProject" in plan
@@ -80,9 +97,35 @@ def hot_file_name(spark):
     return mail.label_texts(manifest, mail.mail_texts(messages))
 
 
-@pytest.mark.parametrize("join", [hot_category, hot_movie, hot_file_name])
+def hot_ratings(spark):
+    """Ratings of which one user has a third, and one movie another third."""
+    return materialize(
+        with_hot_key(spark).selectExpr("id", "int(key) user_id", "int(if(id % 3 = 0, 0, pmod(id, 500))) movie_id", "1d * id rating")
+    )
+
+
+def vectors(spark, key: str):
+    return materialize(spark.range(500).selectExpr(f"int(id) AS {key}", "array(1f) AS factors"))
+
+
+def hot_prediction(spark):
+    return FactorModel(vectors(spark, "user_id"), vectors(spark, "movie_id"), "").predict(hot_ratings(spark))
+
+
+@pytest.mark.parametrize("join", [hot_category, hot_movie, hot_file_name, hot_prediction])
 def test_a_hot_join_key_is_split_and_loses_no_row(spark, join):
     with session_settings(spark, AS_IF_LARGE):
         joined = join(spark)
         assert len(joined.collect()) == 30_000
-        assert "skew=true" in physical_plan(joined)
+        assert physical_plan(joined).count("Join(skew=true)") == (2 if join is hot_prediction else 1)
+
+
+def test_hot_ids_are_split_in_baselines_and_exclusions(spark):
+    with session_settings(spark, AS_IF_LARGE):
+        ratings = hot_ratings(spark)
+        errors = baseline_errors(ratings, ratings)
+        assert {row.scored for row in errors.collect()} == {30_000}
+        assert physical_plan(errors).count("Join(skew=true)") == 2
+        excluded = recommend._exclusions(ratings, vectors(spark, "movie_id").selectExpr("movie_id", "movie_id % 2 AS tier"))
+        assert sum(len(row.excluded) for row in excluded.collect()) == ratings.select("user_id", "movie_id").distinct().count()
+        assert "Join(skew=true)" in physical_plan(excluded)

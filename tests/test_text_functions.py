@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from emberline.functions.fields import plain_decimal, split_record
 from emberline.functions.text import clean_text, split_words, tokenize
 from emberline.operators.features import hash_terms
+from emberline.operators.frames import small_table
+from emberline.plans import words as word_queries
 from emberline.plans.common_sql import STOP_WORDS
 from emberline.sql import register_text_cleaner
 from tests.plain_python import bucket
-from tests.support import evaluate, lines_table
+from tests.support import assert_same_rows, evaluate, lines_table
 
 PIECES = st.sampled_from([*" \t\n\x0b\f\r\xa0'-.aZ9éİΣK🙂", "the", "The", "ab", "  "])
 TEXTS = st.lists(st.lists(PIECES, max_size=12).map("".join), min_size=40, max_size=60)
@@ -70,3 +72,10 @@ def test_records_are_cut_from_the_left(spark):
 def test_decimals_never_have_an_exponent(spark):
     shown = evaluate(spark, plain_decimal(F.col("value")), [4.0, 3.5, -1e7, 1.5e-7, 0.1 + 0.2, None], "double")
     assert shown == ["4.0", "3.5", "-10000000.0", "0.00000015", "0.30000000000000004", None]
+
+
+def test_words_of_every_file_type_are_split_and_counted(spark, tmp_path):
+    lines = [(1, "a.txt", "one"), (2, "notes.md", "one"), (3, "old/b.txt", "two")]
+    small_table(spark, lines, "line_id bigint, file_path string, line string").write.parquet(f"{tmp_path}/text_lines.parquet")
+    assert_same_rows(word_queries.split_words(spark, str(tmp_path)), [(1, 0, "one"), (2, 0, "one"), (3, 0, "two")])
+    assert_same_rows(word_queries.word_count(spark, str(tmp_path)), [("one", 2), ("two", 1)])
