@@ -41,6 +41,8 @@ CONTENT_WORDS = frozenset("article articlebody content entry main post story tex
 
 # The share of a block's points that reaches its container, that element's parent, and so on.
 ANCESTOR_SHARES = (1, 0.4, 0.15, 0.1)
+# The points of an element that declares itself an article count so many times.
+ARTICLE_WEIGHT = 5
 # A sibling of the best element needs this share of its score, and this many points.
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
 # Within an article, a box with more of its text in links is a menu. Lists and tables may have more.
@@ -123,9 +125,11 @@ class _Element:
         return is_box and not self.has_title and self.link_density() > MAX_LINK_DENSITY
 
     def score(self) -> float:
-        is_declared = self.article is self or self.tag == "main"
-        weight = 1 + 2 * is_declared + self.has_title + bool(self.names & CONTENT_WORDS) / 2
-        bonus = SIBLING_POINTS if is_declared and self.has_title and self.points else 0
+        """The points less the share of links. Markup may raise them, but not for a mere wrapper of an article."""
+        is_article = self.article is self
+        hints = self.has_title + (self.tag == "main" or bool(self.names & CONTENT_WORDS)) / 2
+        weight = ARTICLE_WEIGHT * (1 + hints) if is_article else 1 + hints * (not self.has_article)
+        bonus = SIBLING_POINTS if is_article and self.has_title and self.points else 0
         return (self.points * weight + bonus) * (1 - self.link_density())
 
 

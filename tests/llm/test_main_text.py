@@ -24,11 +24,12 @@ LAYOUTS = {
     "unnamed": f"<div>{LINKS}</div><div><div>{BODY}</div><div>{LINKS}<p>Buy now</p></div></div><div>All rights</div>",
     "table": f"<table><tr><td>{LINKS}<td>{'<br><br>'.join(LINES)}<td>Buy now<tr><td>All rights</table>",
     "split": f'<div><div class="a">{FIRST}</div><div class="b">Buy now</div><div class="a">{SECOND}</div></div>',
-    "wrapped sections": f"<div>{LINKS}</div><div><section><div>{FIRST}</div></section><section>{SECOND}</section></div>",
+    "sections": f"<div>{LINKS}</div><div><section><div>{FIRST}</div></section><section>{SECOND}</section></div>",
     "divs as paragraphs": f"<div>Welcome</div><div>{''.join(f'<div>{line}</div>' for line in LINES)}</div>",
     "interrupted": f'<article>{FIRST}<div class="ad-slot">Buy</div><form><p>Join</p></form>{LINKS}{SECOND}</article>',
     "inner comments": f'<article>{BODY}<section id="comments"><article>{CHATTER}</article></section></article>',
-    "page in a form": f'<form><div class="layout sidebar-left"><main>{BODY}</main><div class="sidebar">x</div></div></form>',
+    "page in a form": f'<form><div class="sidebar-left"><main>{BODY}</main><div class="sidebar">x</div></div></form>',
+    "unnamed comments": f"<main><article>{BODY}</article><div>Buy now</div><div>{CHATTER}</div></main>",
     "hidden": f'<div role="dialog">{CHATTER}</div><div>{BODY}<p hidden>x<p style="DISPLAY: none">y</div>',
     "unclosed": f"<head><title>t</title><body><div><p><b>{'<p><i>'.join(LINES)}",
     "plain": "<br>".join(LINES),
@@ -49,7 +50,9 @@ def test_everything_within_the_article_stays():
     assert main_text(html).split("\n") == expected
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<b>x", "</b><p>", "<a ", '<a x="', "<!--", "<script>", "&", "<span><div></span>"])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<b>x", "</b><p>", "<a ", '<a x="', "<!--", "<script>", "&", "<i><div></i>"]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     main_text(piece * 50_000)
