@@ -6,8 +6,8 @@ An empty table passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from emberline.jobs.command import begin, job_parser
 from emberline.llm import bpe, contamination, language, near_duplicates, toxicity
 from emberline.llm.queries import WORD_TOKENIZER
 from emberline.llm.vocabulary import read_tokenizer
@@ -22,7 +22,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are in none of the languages learned from ``lang``: null, without letters, or in a foreign script.
+    """Drop texts in none of the languages learned from ``lang``: null, without letters, or in a foreign script.
 
     A row's own ``lang`` may be null. If no row has one, there is nothing to judge by, and all rows stay.
     """
@@ -43,7 +43,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, n_tokens, ids, decoded_sha256)`` per row. A null or empty text has no tokens."""
     encoded = bpe.round_trip(docs, read_tokenizer(WORD_TOKENIZER))
-    return encoded.select("doc_id", "tokens.n_tokens", "tokens.ids", F.sha2("tokens.decoded", 256).alias("decoded_sha256"))
+    return encoded.selectExpr("doc_id", "tokens.n_tokens", "tokens.ids", "sha2(tokens.decoded, 256) AS decoded_sha256")
 
 
 STAGES = [
@@ -55,9 +55,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet and read again.
+
+    The results are kept as ``output/<stage>``, or else in the shared scratch folder until the application ends.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = materialize(stage(spark, docs, sf_dir), output and f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = job_parser("corpus pipeline", __doc__.partition("\n")[0])
+    parser.add_argument("archive")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    spark, args = begin(parser, None)
+    print(f"Kept {run(spark, args.archive, args.output).count()} documents in {args.output}")
+
+
+if __name__ == "__main__":
+    main()

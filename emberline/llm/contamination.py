@@ -47,7 +47,8 @@ def find_contamination(
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be in (0, 1] and a shingle needs at least one word")
     texts = documents.select("doc_id", _row_hash().alias("row_hash"), "text")
-    numbered = materialize(items.select("item_id", "text").distinct().withColumn("item", F.monotonically_increasing_id()))
+    distinct_items = items.select("item_id", "text").distinct()
+    numbered = materialize(distinct_items.withColumn("item", F.monotonically_increasing_id()))
     item_shingles = materialize(_item_shingles(numbered.drop("item_id"), threshold, shingle_words))
     candidates = materialize(_candidates(texts, item_shingles.where("in_signature"), shingle_words))
 

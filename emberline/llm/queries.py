@@ -73,9 +73,8 @@ def stored_tokens(spark: SparkSession, data_dir: str, folder: str | None = None)
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
     encoded = bpe.round_trip(read_table(spark, data_dir, "documents"), read_tokenizer(WORD_TOKENIZER), packed=True)
-    return encoded.selectExpr(
-        "doc_id", "tokens.n_tokens", "sha2(tokens.ids, 256) AS ids_sha256", "sha2(tokens.decoded, 256) AS decoded_sha256"
-    )
+    digests = ("sha2(tokens.ids, 256) AS ids_sha256", "sha2(tokens.decoded, 256) AS decoded_sha256")
+    return encoded.selectExpr("doc_id", "tokens.n_tokens", *digests)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

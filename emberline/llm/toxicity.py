@@ -53,7 +53,9 @@ class Lexicon:
     threshold: float = 4.0
 
 
-def score_toxicity(documents: DataFrame, lexicon: Lexicon, text_column: str = "text", out: str = "toxicity") -> DataFrame:
+def score_toxicity(
+    documents: DataFrame, lexicon: Lexicon, text_column: str = "text", out: str = "toxicity"
+) -> DataFrame:
     """Add, or replace, the column ``out``: a ``score`` from 0 to 1 and the distinct ``terms`` behind it.
 
     A text without any term, such as a null or empty one, gets the lexicon's lowest score. Whole texts are

@@ -54,7 +54,7 @@ def test_viterbi_is_exact_across_lanes(penalty):
 
 
 def test_mixed_text_is_cut_into_spans(spark, model):
-    parts = [prose(size, 77, syllables=SYLLABLES[name]) for name, size in (("aa", 20), ("bb", 50), ("cc", 1), ("dd", 5))]
+    parts = [prose(size, 77, syllables=own) for own, size in zip(SYLLABLES.values(), (20, 50, 1, 5))]
     text = "😀 " + ". ".join(parts)
     [found] = identified(spark, model, [text])
     assert [(span.lang, text[span.start : span.end]) for span in found.spans] == list(zip(SYLLABLES, parts))

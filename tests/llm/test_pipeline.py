@@ -17,7 +17,8 @@ SCHEMAS = {
 
 def write_archive(spark, folder, **tables) -> str:
     for name, schema in SCHEMAS.items():
-        with_clashing_columns(small_table(spark, tables.get(name, []), schema)).write.parquet(f"{folder}/{name}.parquet")
+        table = small_table(spark, tables.get(name, []), schema)
+        with_clashing_columns(table).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 

@@ -16,7 +16,8 @@ SCHEMA = "doc_id bigint, source string"
 def assert_even_and_mixed(rows: list, shards: int) -> None:
     sizes = [sum(row.shard == shard for row in rows) for shard in range(shards)]
     assert sum(sizes) == len(rows) and max(sizes) - min(sizes) <= 1
-    assert sorted((row.shard, row.slot) for row in rows) == [(n, slot) for n in range(shards) for slot in range(sizes[n])]
+    slots = [(shard, slot) for shard, size in enumerate(sizes) for slot in range(size)]
+    assert sorted((row.shard, row.slot) for row in rows) == slots
     mixture = Counter((row.source, row.shard) for row in rows)
     for source, total in Counter(row.source for row in rows).items():
         assert all(abs(mixture[source, shard] - total / shards) <= 2 for shard in range(shards))

@@ -48,7 +48,8 @@ def test_hits_equal_a_search_for_each_term():
 def test_scores_fall_with_length_and_odd_rows_are_defined(spark):
     lexicon = toxicity.Lexicon({"idiot": 4.0, "loser": 1.0})
     late = prose(300_000, 1) + " idiot" * 3000
-    rows = with_clashing_columns(documents(spark, [None, "", "idiot", "idiot", "loser", "idiot " + prose(900, 2), late]))
+    texts = [None, "", "idiot", "idiot", "loser", "idiot " + prose(900, 2), late]
+    rows = with_clashing_columns(documents(spark, texts))
     scores = [row.toxicity.score for row in toxicity.score_toxicity(rows, lexicon).orderBy("doc_id").collect()]
     weights, words = np.array([[0, 0, 4, 4, 1, 4, 12_000], [0, 0, 1, 1, 1, 901, 303_000]])
     assert scores == pytest.approx(1 / (1 + np.exp(4 - weights * 200 / (words + 100))))

@@ -56,7 +56,8 @@ def test_odd_pages_and_revisits(spark, tmp_path):
     )
     by_id, by_page = {row.record_id: row for row in records}, {row.page_id: row for row in records}
     assert len(by_id) == len(pages) and by_id[by_page[5].refers_to_record].payload == b"same"
-    assert by_page[-1].payload == imitation.encode() and by_page[-1].url == "http://x/%C3%A9%20a%0D%0AWARC-Type:%20forged"
+    assert by_page[-1].payload == imitation.encode()
+    assert by_page[-1].url == "http://x/%C3%A9%20a%0D%0AWARC-Type:%20forged"
 
 
 def test_small_payloads_are_not_revisited_and_files_roll_over(spark, tmp_path):
