@@ -59,7 +59,8 @@ def as_kind(value: Column, kind: Kind) -> Column:
     if kind == "string":
         return string
     if kind == "text":
-        return string.when(value.endswith(":"), _digits(value)).otherwise(F.regexp_replace(value, _NEXT_TAGGED, "$1$2$3$4"))
+        untagged = F.regexp_replace(value, _NEXT_TAGGED, "$1$2$3$4")
+        return string.when(value.endswith(":"), _digits(value)).otherwise(untagged)
     if kind == "boolean":
         return F.when(value.isin("true", "false"), value == "true")
     return F.when(value.rlike(r"^-?\d+:" if kind == "bigint" else r"^[\d-]"), _digits(value).try_cast(kind))

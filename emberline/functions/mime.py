@@ -22,7 +22,7 @@ _NOT_BASE64 = re.compile(rb"[^A-Za-z0-9+/=]+")
 _SURROGATE = re.compile(r"[\ud800-\udfff]")
 _IDENTITY_ENCODINGS = ("", "7bit", "8bit", "binary")
 # Codecs that Python knows but that are no character sets.
-_NOT_CHARSETS = ("charmap", "idna", "mbcs", "oem", "palmos", "punycode", "raw-unicode-escape", "unicode-escape", "utf-8-sig")
+_NOT_CHARSETS = "charmap idna mbcs oem palmos punycode raw-unicode-escape unicode-escape utf-8-sig".split()
 
 
 def body_text(raw: bytes | None) -> str | None:

@@ -20,7 +20,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = job_parser("log-sessions", __doc__)
     parser.add_argument("log_path")
     parser.add_argument("output", help="a new folder")
-    parser.add_argument("--longest-gap", type=int, default=LONGEST_GAP_SECONDS, help="seconds of silence within a visit")
+    parser.add_argument("--longest-gap", type=int, default=LONGEST_GAP_SECONDS, help="within a visit, in seconds")
     spark, args = begin(parser, argv)
     visits = run(read_numbered_lines(spark, args.log_path), args.output, args.longest_gap)
     print(f"Stored {visits.count()} visits in {args.output}")

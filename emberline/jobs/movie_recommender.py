@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--users", type=int, nargs="+", default=DEFAULT_USERS)
     parser.add_argument("--count", type=int, default=10, help="the length of each list")
     parser.add_argument("--store", help="a new folder for the typed tables, the bad lines and the model")
-    parser.add_argument("--solver", choices=SOLVERS, default=DEFAULT_SOLVER, help="joins splits ids with very many ratings")
+    parser.add_argument("--solver", choices=SOLVERS, default=DEFAULT_SOLVER, help="joins suits very active ids")
     parser.add_argument("--blocks", type=int, help="the number of tasks of the mllib solver")
     spark, args = begin(parser, argv)
     solving = {"solver": args.solver, "blocks": args.blocks}

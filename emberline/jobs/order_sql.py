@@ -33,6 +33,6 @@ def run(spark: SparkSession, json_path: str, statement: str = ORDERS_BY_DAY_AND_
 def main(argv: Sequence[str] | None = None) -> None:
     parser = report_parser("order-sql", __doc__)
     parser.add_argument("json_path")
-    parser.add_argument("--sql", default=ORDERS_BY_DAY_AND_SHIPPING, help="by default, orders per day and shipping mode")
+    parser.add_argument("--sql", default=ORDERS_BY_DAY_AND_SHIPPING, help="by default, per day and shipping mode")
     spark, args = begin(parser, argv)
     deliver(run(spark, args.json_path, args.sql), args.output)

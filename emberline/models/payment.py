@@ -50,10 +50,13 @@ def feature_pipeline() -> Pipeline:
     )
 
 
-def store_features(purchases: DataFrame, folder: str, ratio: float = TRAIN_RATIO, seed: int = DEFAULT_SEED) -> DataFrame:
+def store_features(
+    purchases: DataFrame, folder: str, ratio: float = TRAIN_RATIO, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Fit ``feature_pipeline`` on ``ratio`` of the complete orders, and encode all of them with the stored result.
 
-    ``folder/encoding`` is the ``PipelineModel``, and ``folder/examples`` the returned ``(line_id, side, label, features)``.
+    ``folder/encoding`` is the ``PipelineModel``, and ``folder/examples`` the returned table
+    ``(line_id, side, label, features)``.
     """
     orders = with_side(materialize(purchases).dropna(), ["line_id"], ratio, seed)
     feature_pipeline().fit(orders.where(F.col("side") == "train")).save(f"{folder}/encoding")

@@ -51,7 +51,8 @@ def holdout_thresholds(
     scores = F.map_from_arrays("scores.label", "scores.score")
     scored = fit(manifest, train).class_scores(_term_counts(test)).withColumn("scores", scores)
     margins = scored.select("file_name", (F.col("scores")[SPAM] - F.col("scores")[NOT_SPAM]).alias("margin"))
-    return threshold_curve(_valid_listings(manifest).join(margins, "file_name"), F.col("margin"), F.col("label") == SPAM)
+    examples = _valid_listings(manifest).join(margins, "file_name")
+    return threshold_curve(examples, F.col("margin"), F.col("label") == SPAM)
 
 
 def score_unlabelled(manifest: DataFrame, texts: DataFrame, model: NaiveBayesModel) -> DataFrame:

@@ -29,14 +29,18 @@ def to_visits(requests: DataFrame, longest_gap: int = LONGEST_GAP_SECONDS) -> Da
     tallies = materialize(counted).dropna(subset="slot")
 
     in_time = Window.partitionBy("ip_address").orderBy("slot")
-    slots = tallies.groupBy("ip_address", "slot").agg(F.min("first.second").alias("start"), F.max("last.second").alias("end"))
+    slots = tallies.groupBy("ip_address", "slot").agg(
+        F.min("first.second").alias("start"), F.max("last.second").alias("end")
+    )
     continues = F.col("start") - F.lag("end").over(in_time) <= longest_gap
     marked = slots.withColumn("opening", F.when(continues, None).otherwise(F.col("slot")))
     numbered = materialize(marked.select("ip_address", "slot", F.max("opening").over(in_time).alias("visit")))
 
     totals = [F.sum("requests").alias("requests"), F.min("first").alias("first"), F.max("last").alias("last")]
-    per_endpoint = tallies.join(numbered, ["ip_address", "slot"]).groupBy("ip_address", "visit", "endpoint").agg(*totals)
-    return per_endpoint.groupBy("ip_address", "visit").agg(*totals, F.count("*").alias("endpoints")).select(
+    in_visits = tallies.join(numbered, ["ip_address", "slot"])
+    per_endpoint = in_visits.groupBy("ip_address", "visit", "endpoint").agg(*totals)
+    visits = per_endpoint.groupBy("ip_address", "visit").agg(*totals, F.count("*").alias("endpoints"))
+    return visits.select(
         "ip_address",
         F.timestamp_seconds("first.second").alias("started_at"),
         F.timestamp_seconds("last.second").alias("ended_at"),

@@ -90,8 +90,10 @@ PAYMENT_TYPE_CLASSIFIER = f"""
 """
 
 ORDER_SQL_JOB = f"""
-    SELECT CASE WHEN json_type(record, '$.orderTime') = 'VARCHAR' THEN left(record ->> 'orderTime', 10) END AS order_day,
-           CASE WHEN json_type(record, '$.shipping.mode') = 'VARCHAR' THEN record ->> '$.shipping.mode' END AS shipping_mode,
+    SELECT CASE WHEN json_type(record, '$.orderTime') = 'VARCHAR'
+                THEN left(record ->> 'orderTime', 10) END AS order_day,
+           CASE WHEN json_type(record, '$.shipping.mode') = 'VARCHAR'
+                THEN record ->> '$.shipping.mode' END AS shipping_mode,
            count(*) AS num_orders,
            count(DISTINCT TRY_CAST(record ->> 'orderId' AS BIGINT))
                FILTER (json_type(record, '$.orderId') IN ('BIGINT', 'UBIGINT')) AS order_ids,
@@ -111,7 +113,8 @@ ORDER_FEATURES_JOB = f"""
         SELECT * FROM orders UNPIVOT (category FOR name IN (payment_type, product_category, buying_location))
     ), numbers AS (
         SELECT name, category, count(*) FILTER (name <> 'payment_type') OVER () + 1 AS width,
-               row_number() OVER (PARTITION BY name = 'payment_type' ORDER BY name DESC, count(*) DESC, category) - 1 AS slot
+               row_number() OVER (
+                   PARTITION BY name = 'payment_type' ORDER BY name DESC, count(*) DESC, category) - 1 AS slot
         FROM cells WHERE side = 'train' GROUP BY name, category
     ), encoded AS (
         SELECT line_id, side, width, order_total, max(slot) FILTER (name = 'payment_type') AS label,

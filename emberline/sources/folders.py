@@ -127,8 +127,9 @@ def _read_in_tasks(spark: SparkSession, location: str, names: list[str], split_b
             yield pa.record_batch({"line": pa.array(text.splitlines(), pa.binary())})
 
     files = small_table(spark, [(name,) for name in names], "name string")
-    splits = files.mapInArrow(plan_splits, "path string, start bigint").repartition(spark.sparkContext.defaultParallelism)
-    return splits.mapInArrow(read_splits, "line binary").select(F.col("line").cast("string"))
+    splits = files.mapInArrow(plan_splits, "path string, start bigint")
+    spread = splits.repartition(spark.sparkContext.defaultParallelism)
+    return spread.mapInArrow(read_splits, "line binary").select(F.col("line").cast("string"))
 
 
 def _path_within(spark: SparkSession, folder: str) -> Column:

@@ -69,7 +69,8 @@ def recorded_plans(spark: SparkSession):
     """Keep an event log for a while. Afterwards, the yielded dict has the plans that ran under each job tag."""
     context, plans = spark.sparkContext._jsc.sc(), defaultdict(list)
     with TemporaryDirectory() as folder:
-        settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        settings = context.getConf().set("spark.eventLog.compress", "false")
+        settings.set("spark.eventLog.rolling.enabled", "false")
         log = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
             "plans", context.applicationAttemptId(), spark._jvm.java.io.File(folder).toURI(), settings
         )

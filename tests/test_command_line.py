@@ -80,7 +80,8 @@ def test_a_report_prints_every_row(run, write):
 
 
 def test_a_visit_ends_only_after_more_than_the_longest_gap(spark, run, write, tmp_path):
-    log = write("access.log", *(log_line(time=f"05/Feb/2024:09:00:{second:02} +0000") for second in (41, 0, 10, 20, 30)))
+    times = [f"05/Feb/2024:09:00:{second:02} +0000" for second in (41, 0, 10, 20, 30)]
+    log = write("access.log", *(log_line(time=time) for time in times))
     assert "Stored 2 visits" in run("log-sessions", log, tmp_path / "visits", "--longest-gap", 10)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/visits").select("requests", "endpoints"), [(4, 1), (1, 1)])
 

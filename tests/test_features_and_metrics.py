@@ -4,9 +4,11 @@ import random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from emberline.functions.sampling import draw
@@ -16,6 +18,7 @@ from emberline.operators.features import CategoryIndex, assemble
 from emberline.operators.frames import small_table
 from emberline.operators.ranking import rank_all
 from emberline.operators.splitting import train_test_split
+from emberline.operators.stages import Assembler, CategoryEncoder
 from tests.support import assert_same_rows, evaluate, session_settings
 
 
@@ -120,3 +123,19 @@ def test_metrics_equal_those_of_mllib(spark):
 def test_a_null_is_never_a_right_prediction(spark):
     table = small_table(spark, [(1, 1), (1, None), (None, None)], "label int, prediction int")
     assert [row.result for row in metrics.with_verdict(table).collect()] == ["OK", "WRONG", "WRONG"]
+
+
+def test_stages_chain_with_an_mllib_learner_and_are_saved_with_it(spark, tmp_path):
+    rows = [("yes", "", 2, [0.5, 0.0])] * 3 + [("no", "b", 0, [0.0, 7.0])] * 2 + [("no", "unseen", 0, [0.0, 0.0])]
+    table = small_table(spark, rows, "answer string, kind string, n int, more array<double>")
+    table = table.withColumn("dense", array_to_vector("more"))
+    stages = [
+        CategoryEncoder(inputCols=["answer"], outputCols=["label"]),
+        CategoryEncoder(inputCols=["kind"], outputCols=["sparse"], oneHot=True, skipUnseen=True),
+        Assembler(inputCols=["sparse", "n", "dense"], outputCol="features"),
+        LogisticRegression(maxIter=3),
+    ]
+    Pipeline(stages=stages).fit(table.where("kind != 'unseen'")).save(str(tmp_path / "model"))
+    scored = PipelineModel.load(str(tmp_path / "model")).transform(table).collect()
+    expected = [(0.0, 0.0, [1, 0, 2, 0.5, 0])] * 3 + [(1.0, 1.0, [0, 1, 0, 0, 7])] * 2
+    assert sorted((row.label, row.prediction, row.features.toArray().tolist()) for row in scored) == expected

@@ -27,7 +27,8 @@ CASES = {
     "a<noframes></noframe>&lt;<script>": "a</noframe>&lt;<script>",
     "<plaintext>&lt;</plaintext><p>": "&lt;</plaintext><p>",
     "&am<xmp>p;</xmp><textarea><textarea>&lt;<p>": "&amp;<textarea><<p>",
-    "a\x00\x01b\x00<\x01c\x00&#1;\x00\x02<xmp>\x00\x02&lt;\x00\x03</xmp>": "a\x00\x01b\x00<\x01c\x00\x01\x00\x02\x00\x02&lt;\x00\x03",
+    "a\x00\x01b\x00<\x01c\x00&#1;\x00\x02": "a\x00\x01b\x00<\x01c\x00\x01\x00\x02",
+    "<xmp>\x00\x02&lt;\x00\x03</xmp>": "\x00\x02&lt;\x00\x03",
     "&am<b>p; &lt;b&gt; &notit; &copy2024 &nosuch; & &#;": "&amp; <b> ¬it; ©2024 &nosuch; & &#;",
     "&#65&#x42;&#X1F642;&#128;&#0;&#xD800;&#99999999999999999999;": "AB🙂€���",
     " a&nbsp; \r\n\tb\x0bc d&#10;": "a b\x0bc d",

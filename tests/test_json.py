@@ -55,12 +55,12 @@ def test_a_repeated_nested_key_hides_no_field(spark, tmp_path):
 
 def test_sql_reaches_every_field(spark, tmp_path):
     (tmp_path / "a.json").write_text(
-        """{"orderId": 9007199254740993, "shipping": {"mode": "x", "mode": "air", "to": {"zip": 1}}, "a.b c": [{"n": 1.5}]}
+        """{"orderId": 9007199254740993, "shipping": {"mode": 1, "mode": "air", "to": {"zip": 1}}, "a.b": [{"n": 1.5}]}
         {"orderId": 2.0, "OrderId": 3, "shipping": "none", "giftWrap": "true", "coupons": {"a": 1}, "mixed": [1.0]}
         {"orderId": 4, "shipping": {"mode": 5, "MODE": "x"}, "giftWrap": true, "coupons": [1, null], "mixed": "m"}
         broken"""
     )
-    statement = """SELECT orderId, `OrderId (2)`, shipping.mode, shipping.to.zip, `a.b c`[0].n, giftWrap, coupons, mixed
+    statement = """SELECT orderId, `OrderId (2)`, shipping.mode, shipping.to.zip, `a.b`[0].n, giftWrap, coupons, mixed
                    FROM buyings"""
     expected = [
         (9007199254740993, None, "air", 1, 1.5, None, None, None),

@@ -145,6 +145,6 @@ def test_every_threshold_counts_the_examples_at_or_above_it(mailbox):
     expected = []
     for threshold in {*margins[0], *margins[1]}:
         caught, alarms = (sum(margin >= threshold for margin in own) for own in margins.values())
-        shares = (caught / (caught + alarms), caught / len(margins[0]), alarms / len(margins[1]), sum(pairs) / len(pairs))
-        expected.append((threshold, caught, alarms, *shares))
+        shares = (caught / (caught + alarms), caught / len(margins[0]), alarms / len(margins[1]))
+        expected.append((threshold, caught, alarms, *shares, sum(pairs) / len(pairs)))
     assert_same_rows(mailbox.rows("spam_threshold_job"), expected)

@@ -99,9 +99,8 @@ def hot_file_name(spark):
 
 def hot_ratings(spark):
     """Ratings of which one user has a third, and one movie another third."""
-    return materialize(
-        with_hot_key(spark).selectExpr("id", "int(key) user_id", "int(if(id % 3 = 0, 0, pmod(id, 500))) movie_id", "1d * id rating")
-    )
+    columns = ("int(key) AS user_id", "int(if(id % 3 = 0, 0, pmod(id, 500))) AS movie_id", "double(id) AS rating")
+    return materialize(with_hot_key(spark).selectExpr(*columns))
 
 
 def vectors(spark, key: str):
@@ -126,6 +125,7 @@ def test_hot_ids_are_split_in_baselines_and_exclusions(spark):
         errors = baseline_errors(ratings, ratings)
         assert {row.scored for row in errors.collect()} == {30_000}
         assert physical_plan(errors).count("Join(skew=true)") == 2
-        excluded = recommend._exclusions(ratings, vectors(spark, "movie_id").selectExpr("movie_id", "movie_id % 2 AS tier"))
-        assert sum(len(row.excluded) for row in excluded.collect()) == ratings.select("user_id", "movie_id").distinct().count()
+        tiers = vectors(spark, "movie_id").selectExpr("movie_id", "movie_id % 2 AS tier")
+        excluded = recommend._exclusions(ratings, tiers)
+        assert sum(len(row.excluded) for row in excluded.collect()) == ratings.drop("rating").distinct().count()
         assert "Join(skew=true)" in physical_plan(excluded)

@@ -76,6 +76,7 @@ def test_decimals_never_have_an_exponent(spark):
 
 def test_words_of_every_file_type_are_split_and_counted(spark, tmp_path):
     lines = [(1, "a.txt", "one"), (2, "notes.md", "one"), (3, "old/b.txt", "two")]
-    small_table(spark, lines, "line_id bigint, file_path string, line string").write.parquet(f"{tmp_path}/text_lines.parquet")
+    table = small_table(spark, lines, "line_id bigint, file_path string, line string")
+    table.write.parquet(f"{tmp_path}/text_lines.parquet")
     assert_same_rows(word_queries.split_words(spark, str(tmp_path)), [(1, 0, "one"), (2, 0, "one"), (3, 0, "two")])
     assert_same_rows(word_queries.word_count(spark, str(tmp_path)), [("one", 2), ("two", 1)])
