@@ -56,17 +56,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass, an id takes its smallest neighbour as its parent, and all edges move to the parents
     of their ends (Liu and Tarjan, "Simple concurrent labeling algorithms for connected components").
-    Edges never multiply, and chains halve in length.
+    Edges never multiply, and chains halve in length. ``edges`` should be stored, as it is read twice.
+    Both joins are between stored tables, the shape in which adaptive execution splits a hub.
     """
-    links = _downward(edges.toDF("a", "b"))
     while True:
-        parents = materialize(links.groupBy("id").agg(F.min("other").alias("root"), F.count("*").alias("choices")))
+        links = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS id", "least(a, b) AS other")
+        parents = materialize(links.groupBy("id").agg(F.min("other").alias("root"), F.max("other").alias("last")))
+        undecided = parents.where("root != last").select("id", "root")
         above = parents.select(F.col("id").alias("other"), F.col("root").alias("other_root"))
-        if parents.where("choices > 1").isEmpty() and above.join(links.select("other").distinct(), "other").isEmpty():
+        if undecided.isEmpty() and parents.join(above, F.col("root") == F.col("other"), "semi").isEmpty():
             return parents.select("id", "root")
-        ends = salted_lookup(links.join(parents, "id"), above, "other", spread="id")
-        links = _downward(ends.selectExpr("if(other = root, id, root) AS a", "coalesce(other_root, other) AS b"))
-
-
-def _downward(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("greatest(a, b) AS id", "least(a, b) AS other").distinct())
+        moved = links.join(undecided, "id").where("other != root").select("root", "other")
+        ends = moved.union(parents.select("id", "root")).join(above, "other", "left")
+        edges = materialize(ends.selectExpr("root AS a", "coalesce(other_root, other) AS b"))

@@ -117,7 +117,7 @@ def jaccard_join(
     copies = materialize(grouped.select("id", "copy_of", "copies"))
     sets = sketches.join(broadcast_if_small(copies.where("id != copy_of").select("id")), "id", "anti")
 
-    neighbourhoods = connected_components(_candidate_edges(sets, paths))
+    neighbourhoods = connected_components(materialize(_candidate_edges(sets, paths)))
     roots = neighbourhoods.select(F.col("root").alias("id"), "root").distinct()
     members = neighbourhoods.union(roots).join(sketches.select("id", "text_hash", "size"), "id").join(copies, "id")
     links = materialize(_exact_links(materialize(members.drop("copy_of")), texts, paths))
