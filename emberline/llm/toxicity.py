@@ -28,7 +28,7 @@ EXCEPTIONS = (
     "trash bin", "trash can", "trash collection",
 )
 # A term adds its weight once to a text of this many words. Shorter texts count as a little longer than they are.
-REFERENCE_WORDS, _PADDING_WORDS = 100, 100
+UNIT_WORDS, _PADDING_WORDS = 100, 100
 
 _STEM_LENGTHS = range(4, 9)
 _MAX_TERM_LENGTH = 40
@@ -136,7 +136,7 @@ def _term_densities(matcher: Matcher, texts: pa.Array) -> tuple[np.ndarray, np.n
     hits = matcher.find(folded)
     pairs, counts = np.unique(hits.texts << 32 | hits.terms, return_counts=True)
     owners = pairs >> 32
-    lengths = (folded.word_counts() + _PADDING_WORDS) / (REFERENCE_WORDS + _PADDING_WORDS)
+    lengths = (folded.word_counts() + _PADDING_WORDS) / (UNIT_WORDS + _PADDING_WORDS)
     bounds = offsets(np.bincount(owners, minlength=len(texts)))
     return bounds, pairs & 0xFFFFFFFF, counts / lengths[owners]
 
