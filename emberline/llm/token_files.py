@@ -30,7 +30,14 @@ from tokenizers import Tokenizer
 from emberline.filesystem import SharedPath
 from emberline.llm.batches import offsets, slices, text_function
 from emberline.llm.file_sets import FILE_BYTES, Piece, read_files, read_manifest, write_files
-from emberline.llm.vocabulary import TokenLists, encode_by_words, ids_type, splits_at_spaces
+from emberline.llm.vocabulary import (
+    TokenLists,
+    encode_by_words,
+    encode_in_runs,
+    ids_type,
+    spelled_bytes,
+    splits_at_spaces,
+)
 from emberline.workspace import materialize
 
 MAGIC = b"EMBTOK01"
@@ -62,13 +69,12 @@ def write_token_files(
     SharedPath(documents.sparkSession, folder).make_folder()
     size = max(*Tokenizer.from_str(tokenizer).get_vocab().values(), end_id) + 1
     dtype = "<u2" if size <= 1 << 16 else "<u4"
-    by_words = splits_at_spaces(json.loads(tokenizer))
 
     def make():
         library = _LibraryEncoder(tokenizer)
 
         def encode(texts: pa.Array) -> pa.Array:
-            ids, bounds = encode_by_words(texts, library) if by_words else library(texts)
+            ids, bounds = library(texts)
             ended = np.insert(ids.astype(dtype), bounds[1:], end_id)
             return TokenLists(ended, bounds + np.arange(len(bounds))).to_bytes(dtype)
 
@@ -143,8 +149,18 @@ class _LibraryEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        config = json.loads(tokenizer)
+        self._by_words, self._token_bytes = splits_at_spaces(config), spelled_bytes(config)
 
     def __call__(self, texts: pa.Array) -> TokenLists:
+        return encode_by_words(texts, self._encode_words) if self._by_words else self._encode(texts)
+
+    def _encode_words(self, words: pa.Array) -> TokenLists:
+        if self._token_bytes is None:
+            return self._encode(words)
+        return encode_in_runs(words, self._encode, self._token_bytes)
+
+    def _encode(self, texts: pa.Array) -> TokenLists:
         ids, sizes = [np.zeros(0, np.int32)], []
         for piece in slices(texts, 1 << 14):
             encodings = self._tokenizer.encode_batch_fast(piece.to_pylist(), add_special_tokens=False)

@@ -8,10 +8,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from emberline.llm.batches import lists
+from emberline.llm.batches import lists, offsets
 
 # Split patterns that drop white space and never look across it.
 WORD_PATTERNS = (r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",)
+_RUN_WORDS = 512
 # The white space characters outside ASCII.
 _WIDE_SPACES = "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
@@ -63,11 +64,50 @@ def encode_by_words(texts: pa.Array, encode: Callable[[pa.Array], TokenLists]) -
     Texts are cut before each space that does not follow white space. ``encode`` must be a tokenizer
     that never looks across such a cut; see ``splits_at_spaces``.
     """
+    data, text_starts = _bytes_and_offsets(texts)
+    is_cut = _cut_mask(data)
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    words = _strings(data, cuts).dictionary_encode()
+    return encode(words.dictionary).gather(words.indices.to_numpy(), np.searchsorted(cuts, text_starts))
+
+
+def encode_in_runs(words: pa.Array, encode: Callable[[pa.Array], TokenLists], token_bytes: np.ndarray) -> TokenLists:
+    """Encode many words with few calls, by joining them wherever ``encode_by_words`` would cut.
+
+    ``token_bytes`` is from ``spelled_bytes``, and shows where each word's tokens end.
+    """
+    data, starts = _bytes_and_offsets(words)
+    is_joined = _cut_mask(data)[starts]
+    is_joined[::_RUN_WORDS] = False
+    ids = encode(_strings(data, starts[~is_joined])).ids
+    return TokenLists(ids, np.searchsorted(offsets(token_bytes[ids]), starts))
+
+
+def spelled_bytes(config: dict) -> np.ndarray | None:
+    """The length in bytes of each token, if a text's tokens spell out exactly that text."""
+    model = config["model"]
+    if model["type"] != "BPE" or config["normalizer"] or len(split_steps(config)) != 1:
+        return None
+    if model.get("end_of_word_suffix") or model.get("continuing_subword_prefix") or {*byte_alphabet()} - {*model["vocab"]}:
+        return None
+    lengths = {number: len(token) for token, number in model["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in config["added_tokens"]}
+    return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
+
+
+def _bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     wide = texts.cast(pa.large_string())
-    text_starts = np.frombuffer(wide.buffers()[1], np.int64, len(wide) + 1, 8 * wide.offset)
-    data = np.frombuffer(wide.buffers()[2] or b"", np.uint8)[text_starts[0] : text_starts[-1]]
-    text_starts = text_starts - text_starts[0]
+    starts = np.frombuffer(wide.buffers()[1], np.int64, len(wide) + 1, 8 * wide.offset)
+    return np.frombuffer(wide.buffers()[2] or b"", np.uint8)[starts[0] : starts[-1]], starts - starts[0]
 
+
+def _strings(data: np.ndarray, starts: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
+
+
+def _cut_mask(data: np.ndarray) -> np.ndarray:
+    """For each position in UTF-8 text and its end, whether a space stands there that does not follow white space."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" "))
     doubtful = 1 + np.flatnonzero(is_cut[1:] & (data >= 0x80))
@@ -76,12 +116,7 @@ def encode_by_words(texts: pa.Array, encode: Callable[[pa.Array], TokenLists]) -
         for distance, byte in enumerate(reversed(space), 1):
             after = after[data[after - distance] == byte]
         is_cut[after] = False
-    is_cut[text_starts] = True
-    cuts = np.flatnonzero(is_cut)
-
-    words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    coded = words.dictionary_encode()
-    return encode(coded.dictionary).gather(coded.indices.to_numpy(), np.searchsorted(cuts, text_starts))
+    return is_cut
 
 
 def has_plain_added_tokens(config: dict) -> bool:

@@ -25,6 +25,14 @@ AWKWARD_TEXTS = [
 ]
 
 
+def scrambled_texts(count: int) -> list[str]:
+    """Short random texts of awkward characters, white space and special tokens."""
+    chance = random.Random(0)
+    characters = sorted(set("".join(AWKWARD_TEXTS[1:])))
+    pieces = [*characters, *"       aaaeee!!\n", "'s", "the", "<|endoftext|>", *map(chr, range(0x2000, 0x2010))]
+    return ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(count)]
+
+
 def invented_words(count: int, seed: int, syllables: str = "ka lo mi ru te sha no vi pe du gro an") -> list[str]:
     """Words of two to four random syllables."""
     chance = random.Random(seed)

@@ -1,7 +1,6 @@
 """Byte-pair encoding and decoding against the tokenizers library."""
 
 import json
-import random
 from hashlib import sha256
 
 import numpy as np
@@ -12,7 +11,7 @@ from tokenizers import Tokenizer
 from emberline.llm import bpe, queries
 from emberline.llm.vocabulary import read_tokenizer
 from emberline.operators.frames import small_table
-from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, scrambled_texts, with_clashing_columns
 from tests.support import assert_same_rows
 
 
@@ -37,9 +36,7 @@ def test_the_sample_equals_the_library(spark, sample):
 
 
 def test_random_texts_equal_the_library(tokenizer):
-    chance = random.Random(0)
-    pieces = [*set("".join(AWKWARD_TEXTS[1:])), *"   aaaeee!!\n", "'s", "the", "<|endoftext|>", *map(chr, range(0x2000, 0x2010))]
-    texts = ["".join(chance.choices(sorted(pieces), k=chance.randrange(40))) for _ in range(5000)]
+    texts = scrambled_texts(5000)
     vocabulary = bpe.Vocabulary(tokenizer)
     encoded = bpe.Encoder(vocabulary)(pa.array(["sliced off", *texts])[1:])
     found = zip(encoded.to_arrow().to_pylist(), vocabulary.decode(encoded).to_pylist())

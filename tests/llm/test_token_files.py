@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from emberline.llm import queries, token_files
 from emberline.llm.vocabulary import read_tokenizer
-from tests.llm.corpus import AWKWARD_TEXTS, documents, is_ascending, prose, with_clashing_columns
+from tests.llm.corpus import AWKWARD_TEXTS, documents, is_ascending, prose, scrambled_texts, with_clashing_columns
 from tests.support import assert_same_rows, session_settings
 
 
@@ -38,6 +39,14 @@ def test_values_come_back(values):
     assert token_files.decode_values(*coded, len(values)).tolist() == values
 
 
+@pytest.mark.parametrize("name", [queries.BYTE_TOKENIZER, queries.WORD_TOKENIZER])
+def test_encoding_by_distinct_words_equals_encoding_whole_texts(name):
+    texts, tokenizer = scrambled_texts(5000), read_tokenizer(name)
+    found = token_files._LibraryEncoder(tokenizer)(pa.array(texts)).to_arrow().to_pylist()
+    assert [[*ids, 0] for ids in found] == library_ids(tokenizer, texts)
+    assert token_files._LibraryEncoder(tokenizer)(pa.array([""])).to_arrow().to_pylist() == [[]]
+
+
 def test_the_sample_comes_back(spark, sample, tokenizer):
     doc_ids, texts = zip(*sample.sql("SELECT doc_id, text FROM documents ORDER BY doc_id"))
     expected, start = [], 0
