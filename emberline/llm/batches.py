@@ -27,15 +27,18 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]
             yield values[start:end]
 
 
-def text_function(
-    text: Column | str, make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str, max_bytes: int = SLICE_BYTES
-) -> Column:
+def text_function(text: Column | str, make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str) -> Column:
     """A column computed from slices of whole texts. ``make`` runs once per task and gives the function to apply."""
+    return text_stream(text, lambda pieces: map(make(), pieces), returns, SLICE_BYTES)
+
+
+def text_stream(
+    text: Column | str, transform: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], returns: str, max_bytes: int
+) -> Column:
+    """A column that ``transform`` makes of a task's slices of texts: one value per text, in arrays of any length."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = make()
-        for batch in batches:
-            yield from map(function, slices(batch, max_bytes))
+        return transform(piece for batch in batches for piece in slices(batch, max_bytes))
 
     # The result is repeatable. The mark keeps Spark from computing it once more for each filter on it.
     return F.arrow_udf(apply, returns).asNondeterministic()(whole_text(text))

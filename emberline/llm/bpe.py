@@ -11,7 +11,8 @@ nothing is shuffled.
 
 import json
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from emberline.llm.batches import lists, offsets, run_bounds, slices, text_function, whole_text
+from emberline.llm.batches import lists, offsets, run_bounds, slices, text_stream
 from emberline.llm.characters import CharacterTable, code_points
 from emberline.llm.vocabulary import (
     TokenLists,
@@ -35,6 +36,7 @@ from emberline.llm.vocabulary import (
 
 # Text whose words share one index.
 INDEX_BYTES = 16 << 20
+_INDEX_STEP = 1 << 18
 _GAP = -1
 
 
@@ -45,11 +47,10 @@ def encode(documents: DataFrame, tokenizer: str, text_column: str = "text", out:
     """
     vocabulary = Vocabulary(tokenizer)
 
-    def make():
-        encoder = Encoder(vocabulary)
-        return lambda texts: encoder(texts).to_arrow()
+    def transform(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(TokenLists.to_arrow, Encoder(vocabulary)(pieces))
 
-    return documents.withColumn(out, text_function(text_column, make, "array<int>", INDEX_BYTES))
+    return documents.withColumn(out, text_stream(text_column, transform, "array<int>", INDEX_BYTES))
 
 
 def decode(rows: DataFrame, tokenizer: str, ids_column: str = "ids", out: str = "decoded") -> DataFrame:
@@ -76,19 +77,13 @@ def round_trip(
     """
     vocabulary = Vocabulary(tokenizer)
 
-    @F.arrow_udf(f"struct<n_tokens: bigint, ids: {ids_type(packed)}, decoded: string>")
-    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
-        for texts in (texts for batch in batches for texts in slices(batch, INDEX_BYTES)):
-            encoded, start = encoder(texts), 0
-            for rows in map(len, slices(texts)):
-                bounds = encoded.bounds[start : start + rows + 1].astype(np.int64)
-                part = TokenLists(encoded.ids[bounds[0] : bounds[-1]], bounds - bounds[0])
-                columns = [np.diff(bounds), part.to_arrow(packed), vocabulary.decode(part)]
-                yield pa.StructArray.from_arrays(columns, ["n_tokens", "ids", "decoded"])
-                start += rows
+    def transform(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for encoded in Encoder(vocabulary)(pieces):
+            columns = [np.diff(encoded.bounds).astype(np.int64), encoded.to_arrow(packed), vocabulary.decode(encoded)]
+            yield pa.StructArray.from_arrays(columns, ["n_tokens", "ids", "decoded"])
 
-    return documents.withColumn(out, both.asNondeterministic()(whole_text(text_column)))
+    returns = f"struct<n_tokens: bigint, ids: {ids_type(packed)}, decoded: string>"
+    return documents.withColumn(out, text_stream(text_column, transform, returns, INDEX_BYTES))
 
 
 class Vocabulary:
@@ -157,14 +152,32 @@ class Encoder:
         self._inner = CharacterTable(lambda character: vocabulary.alphabet.get(character, _GAP) + 1)
         self._final = CharacterTable(lambda character: vocabulary.alphabet[character + vocabulary.word_end])
 
-    def __call__(self, texts: pa.Array) -> TokenLists:
-        return encode_by_words(texts, self._encode) if self._vocabulary.splits_at_spaces else self._encode(texts)
+    def __call__(self, pieces: Iterable[pa.Array]) -> Iterator[TokenLists]:
+        """The ids of all texts in order, some texts at a time."""
+        for texts in pieces:
+            if self._vocabulary.splits_at_spaces:
+                yield from encode_by_words(texts, self._encode)
+            else:
+                yield self._encode(texts)
 
     def _encode(self, texts: pa.Array) -> TokenLists:
-        """Split the texts into added tokens and words, and merge the distinct words."""
+        """Merge the distinct words of the texts, and put each text together from those and from added tokens."""
+        words, choices, bounds = self._split(texts)
+        codes, starts = code_points(words)
+        symbols = self._inner(codes).view(np.int32) - 1
+        symbols[starts[1:] - 2] = self._final(codes[starts[1:] - 2])
+        del words, codes
+        _PairIndex(symbols, self._vocabulary).merge_all()
+        left = np.flatnonzero(symbols != _GAP)
+        ids = np.concatenate([np.array(list(self._vocabulary.added.values()), np.int32), symbols[left]])
+        sizes = np.concatenate([np.ones(len(self._vocabulary.added), np.int64), np.diff(np.searchsorted(left, starts))])
+        return TokenLists(ids, offsets(sizes)).gather(choices, bounds)
+
+    def _split(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The distinct words, and each text as a list of numbers that count added tokens first and then those words."""
         added = {token: number for number, token in enumerate(self._vocabulary.added)}
-        words, choices, bounds = {}, [], [0]
-        for text in (text for piece in slices(texts) for text in piece.to_pylist()):
+        words, choices, bounds = {}, array("i"), array("i", [0])
+        for text in (text for piece in slices(texts, 1 << 16) for text in piece.to_pylist()):
             for part in self._added.split(text):
                 if part in added:
                     choices.append(added[part])
@@ -172,17 +185,7 @@ class Encoder:
                     for word, _ in self._pre_tokenize(self._normalize(part)):
                         choices.append(words.setdefault(word, len(added) + len(words)))
             bounds.append(len(choices))
-        choices, bounds = np.array(choices, np.int64), np.array(bounds)
-        codes, starts = code_points(list(words))
-        words.clear()
-
-        symbols = self._inner(codes).astype(np.int32) - 1
-        symbols[starts[1:] - 2] = self._final(codes[starts[1:] - 2])
-        _PairIndex(symbols, self._vocabulary).merge_all()
-        left = np.flatnonzero(symbols != _GAP)
-        ids = np.concatenate([np.array(list(self._vocabulary.added.values()), np.int32), symbols[left]])
-        sizes = np.concatenate([np.ones(len(added), np.int64), np.diff(np.searchsorted(left, starts))])
-        return TokenLists(ids, offsets(sizes)).gather(choices, bounds)
+        return list(words), np.array(choices), np.array(bounds)
 
 
 class _PairIndex:
@@ -198,8 +201,8 @@ class _PairIndex:
         self._previous = self._next - 2
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active: list[int] = []
-        for start in range(0, len(symbols) - 1, 1 << 20):
-            self._index(np.arange(start, min(start + (1 << 20), len(symbols) - 1), dtype=np.int32))
+        for start in range(0, len(symbols) - 1, _INDEX_STEP):
+            self._index(np.arange(start, min(start + _INDEX_STEP, len(symbols) - 1), dtype=np.int32))
 
     def merge_all(self) -> None:
         symbols, following, preceding = self._symbols, self._next, self._previous

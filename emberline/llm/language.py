@@ -14,11 +14,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.sampling import draw
-from emberline.llm.batches import SLICE_BYTES, lists, offsets, run_bounds, slices, text_function, whole_text
+from emberline.llm.batches import SLICE_BYTES, lists, offsets, run_bounds, slices, text_stream, whole_text
 from emberline.llm.characters import CharacterTable, code_points
 
 UNDETERMINED = "und"
@@ -240,13 +240,13 @@ def _script_number(character: str) -> int:
     return _SCRIPTS - 1 if character.isalpha() else 0
 
 
-def _language(text_column: str, model: LanguageModel, penalty: float):
-    def make():
+def _language(text_column: str, model: LanguageModel, penalty: float) -> Column:
+    def transform(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
         read = _WordReader()
-        return lambda texts: _identify(texts.to_pylist(), read, model, penalty)
+        return (_identify(texts.to_pylist(), read, model, penalty) for texts in pieces)
 
     # Working arrays have a row per language, so many languages get smaller slices.
-    return text_function(text_column, make, LANGUAGE_TYPE, SLICE_BYTES // (1 + len(model.languages) // 16))
+    return text_stream(text_column, transform, LANGUAGE_TYPE, SLICE_BYTES // (1 + len(model.languages) // 16))
 
 
 def _word_scores(words: _Words, model: LanguageModel) -> np.ndarray:

@@ -17,7 +17,7 @@ import json
 import os
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import BinaryIO
 
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from emberline.filesystem import SharedPath
-from emberline.llm.batches import offsets, slices, text_function
+from emberline.llm.batches import offsets, slices, text_stream
 from emberline.llm.file_sets import FILE_BYTES, Piece, read_files, read_manifest, write_files
 from emberline.llm.vocabulary import (
     TokenLists,
@@ -70,20 +70,15 @@ def write_token_files(
     size = max(*Tokenizer.from_str(tokenizer).get_vocab().values(), end_id) + 1
     dtype = "<u2" if size <= 1 << 16 else "<u4"
 
-    def make():
-        library = _LibraryEncoder(tokenizer)
-
-        def encode(texts: pa.Array) -> pa.Array:
-            ids, bounds = library(texts)
+    def encode(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids, bounds in _LibraryEncoder(tokenizer)(pieces):
             ended = np.insert(ids.astype(dtype), bounds[1:], end_id)
-            return TokenLists(ended, bounds + np.arange(len(bounds))).to_bytes(dtype)
-
-        return encode
+            yield TokenLists(ended, bounds + np.arange(len(bounds))).to_bytes(dtype)
 
     encoded = documents.select(
         F.col(id_column).cast("bigint").alias("id"),
         F.xxhash64(text_column).alias("text_hash"),
-        text_function(text_column, make, "binary", _ENCODE_BYTES).alias("ids"),
+        text_stream(text_column, encode, "binary", _ENCODE_BYTES).alias("ids"),
     )
     # The number of each row lets the sort spread even identical rows over several tasks.
     staged = materialize(encoded.withColumn("number", F.monotonically_increasing_id()), compression="zstd")
@@ -115,14 +110,16 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
         for index, ranks in _read_blocks(stream, entry["file"]):
             bounds = offsets(index["tokens"])
             doc_ids = pa.array(index["id"].copy(), mask=index["is_null"].copy())
-            columns = [doc_ids, start + bounds[:-1], np.diff(bounds), TokenLists(ranking[ranks], bounds).to_arrow(packed)]
+            ids = TokenLists(ranking[ranks], bounds).to_arrow(packed)
+            columns = [doc_ids, start + bounds[:-1], np.diff(bounds), ids]
             yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
             start += len(ranks)
         if start != entry["start"] + entry["items"]:
             raise OSError(f"{entry['file']} does not hold the number of tokens in the manifest")
 
     # A running total over one row per file.
-    files = read_manifest(spark, folder).withColumn("start", F.sum("items").over(Window.orderBy("file")) - F.col("items"))
+    tokens_before = F.sum("items").over(Window.orderBy("file")) - F.col("items")
+    files = read_manifest(spark, folder).withColumn("start", tokens_before)
     return read_files(files, folder, decode, f"doc_id bigint, start bigint, n_tokens bigint, ids {ids_type(packed)}")
 
 
@@ -152,8 +149,12 @@ class _LibraryEncoder:
         config = json.loads(tokenizer)
         self._by_words, self._token_bytes = splits_at_spaces(config), spelled_bytes(config)
 
-    def __call__(self, texts: pa.Array) -> TokenLists:
-        return encode_by_words(texts, self._encode_words) if self._by_words else self._encode(texts)
+    def __call__(self, pieces: Iterable[pa.Array]) -> Iterator[TokenLists]:
+        for texts in pieces:
+            if self._by_words:
+                yield from encode_by_words(texts, self._encode_words)
+            else:
+                yield from map(self._encode, slices(texts))
 
     def _encode_words(self, words: pa.Array) -> TokenLists:
         if self._token_bytes is None:

@@ -1,14 +1,14 @@
 """Tokenizer files, and encoding a batch of texts by way of its distinct words."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from emberline.llm.batches import lists, offsets
+from emberline.llm.batches import lists, offsets, slices
 
 # Split patterns that drop white space and never look across it.
 WORD_PATTERNS = (r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",)
@@ -58,18 +58,20 @@ def ids_type(packed: bool) -> str:
     return "binary" if packed else "array<int>"
 
 
-def encode_by_words(texts: pa.Array, encode: Callable[[pa.Array], TokenLists]) -> TokenLists:
-    """Encode texts by encoding each of their distinct words once.
+def encode_by_words(texts: pa.Array, encode: Callable[[pa.Array], TokenLists]) -> Iterator[TokenLists]:
+    """Encode texts by encoding each of their distinct words once, and give their ids a few texts at a time.
 
     Texts are cut before each space that does not follow white space. ``encode`` must be a tokenizer
     that never looks across such a cut; see ``splits_at_spaces``.
     """
-    data, text_starts = _bytes_and_offsets(texts)
-    is_cut = _cut_mask(data)
-    is_cut[text_starts] = True
-    cuts = np.flatnonzero(is_cut)
-    words = _strings(data, cuts).dictionary_encode()
-    return encode(words.dictionary).gather(words.indices.to_numpy(), np.searchsorted(cuts, text_starts))
+    word_lists, bound_lists = zip(*map(_cut_into_words, slices(texts)))
+    numbered = pa.chunked_array(word_lists).dictionary_encode().combine_chunks()
+    del word_lists
+    pa.default_memory_pool().release_unused()
+    encoded, choices = encode(numbered.dictionary), numbered.indices.to_numpy()
+    for bounds in bound_lists:
+        yield encoded.gather(choices[: bounds[-1]], bounds)
+        choices = choices[bounds[-1] :]
 
 
 def encode_in_runs(words: pa.Array, encode: Callable[[pa.Array], TokenLists], token_bytes: np.ndarray) -> TokenLists:
@@ -89,21 +91,31 @@ def spelled_bytes(config: dict) -> np.ndarray | None:
     model = config["model"]
     if model["type"] != "BPE" or config["normalizer"] or len(split_steps(config)) != 1:
         return None
-    if model.get("end_of_word_suffix") or model.get("continuing_subword_prefix") or {*byte_alphabet()} - {*model["vocab"]}:
+    marks_words = model.get("end_of_word_suffix") or model.get("continuing_subword_prefix")
+    if marks_words or not all(character in model["vocab"] for character in byte_alphabet()):
         return None
     lengths = {number: len(token) for token, number in model["vocab"].items()}
     lengths |= {token["id"]: len(token["content"].encode()) for token in config["added_tokens"]}
     return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
 
 
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words, which share the texts' memory, and each text's offset among them."""
+    data, text_starts = _bytes_and_offsets(texts)
+    is_cut = _cut_mask(data)
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    return _strings(data, cuts), np.searchsorted(cuts, text_starts)
+
+
 def _bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    wide = texts.cast(pa.large_string())
-    starts = np.frombuffer(wide.buffers()[1], np.int64, len(wide) + 1, 8 * wide.offset)
-    return np.frombuffer(wide.buffers()[2] or b"", np.uint8)[starts[0] : starts[-1]], starts - starts[0]
+    plain = texts.cast(pa.string())
+    starts = np.frombuffer(plain.buffers()[1], np.int32, len(plain) + 1, 4 * plain.offset)
+    return np.frombuffer(plain.buffers()[2] or b"", np.uint8)[starts[0] : starts[-1]], starts - starts[0]
 
 
 def _strings(data: np.ndarray, starts: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
+    return pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data))
 
 
 def _cut_mask(data: np.ndarray) -> np.ndarray:

@@ -38,7 +38,7 @@ def test_the_sample_equals_the_library(spark, sample):
 def test_random_texts_equal_the_library(tokenizer):
     texts = scrambled_texts(5000)
     vocabulary = bpe.Vocabulary(tokenizer)
-    encoded = bpe.Encoder(vocabulary)(pa.array(["sliced off", *texts])[1:])
+    [encoded] = bpe.Encoder(vocabulary)([pa.array(["sliced off", *texts])[1:]])
     found = zip(encoded.to_arrow().to_pylist(), vocabulary.decode(encoded).to_pylist())
     assert vocabulary.splits_at_spaces and list(found) == library_round_trip(tokenizer, texts)
 

@@ -42,9 +42,9 @@ def test_values_come_back(values):
 @pytest.mark.parametrize("name", [queries.BYTE_TOKENIZER, queries.WORD_TOKENIZER])
 def test_encoding_by_distinct_words_equals_encoding_whole_texts(name):
     texts, tokenizer = scrambled_texts(5000), read_tokenizer(name)
-    found = token_files._LibraryEncoder(tokenizer)(pa.array(texts)).to_arrow().to_pylist()
-    assert [[*ids, 0] for ids in found] == library_ids(tokenizer, texts)
-    assert token_files._LibraryEncoder(tokenizer)(pa.array([""])).to_arrow().to_pylist() == [[]]
+    encoded = token_files._LibraryEncoder(tokenizer)([pa.array(texts), pa.array([""])])
+    found = [[*ids, 0] for part in encoded for ids in part.to_arrow().to_pylist()]
+    assert found == library_ids(tokenizer, [*texts, ""])
 
 
 def test_the_sample_comes_back(spark, sample, tokenizer):
