@@ -61,8 +61,8 @@ def ids_type(packed: bool) -> str:
 def encode_by_words(texts: pa.Array, encode: Callable[[pa.Array], TokenLists]) -> Iterator[TokenLists]:
     """Encode texts by encoding each of their distinct words once, and give their ids a few texts at a time.
 
-    Texts are cut before each space that does not follow white space. ``encode`` must be a tokenizer
-    that never looks across such a cut; see ``splits_at_spaces``.
+    Texts are cut before a space or line break that does not follow white space, and before a full stop or comma
+    that follows one of a to z. ``encode`` must never look across such a cut; see ``splits_at_spaces``.
     """
     word_lists, bound_lists = zip(*map(_cut_into_words, slices(texts)))
     numbered = pa.chunked_array(word_lists).dictionary_encode().combine_chunks()
@@ -119,15 +119,17 @@ def _strings(data: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 
 def _cut_mask(data: np.ndarray) -> np.ndarray:
-    """For each position in UTF-8 text and its end, whether a space stands there that does not follow white space."""
+    """For each position in UTF-8 text and its end, whether ``encode_by_words`` cuts there."""
+    before, here = data[:-1], data[1:]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" "))
+    is_cut[1:-1] = ((here == ord(" ")) | (here == ord("\n"))) & (before > ord(" "))
     doubtful = 1 + np.flatnonzero(is_cut[1:] & (data >= 0x80))
     for space in map(str.encode, _WIDE_SPACES):
         after = doubtful
         for distance, byte in enumerate(reversed(space), 1):
             after = after[data[after - distance] == byte]
         is_cut[after] = False
+    is_cut[1:-1] |= ((here == ord(".")) | (here == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
     return is_cut
 
 
@@ -159,7 +161,8 @@ def splits_at_spaces(config: dict) -> bool:
         for step in splits
     ]
     has_known_split = drops_spaces == [True] or (not splits and last.get("use_regex", True))
-    return normalizes_locally and has_known_split and has_plain_added_tokens(config)
+    is_cut_apart = any(mark in token["content"] for token in config["added_tokens"] for mark in ".,")
+    return normalizes_locally and has_known_split and not is_cut_apart and has_plain_added_tokens(config)
 
 
 def _steps(component: dict | None, plural: str) -> list[dict]:

@@ -29,7 +29,7 @@ def scrambled_texts(count: int) -> list[str]:
     """Short random texts of awkward characters, white space and special tokens."""
     chance = random.Random(0)
     characters = sorted(set("".join(AWKWARD_TEXTS[1:])))
-    pieces = [*characters, *"       aaaeee!!\n", "'s", "the", "<|endoftext|>", *map(chr, range(0x2000, 0x2010))]
+    pieces = [*characters, *"       aaaeee!.,\n\n", "'s", "the", "<|endoftext|>", *map(chr, range(0x2000, 0x2010))]
     return ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(count)]
 
 
