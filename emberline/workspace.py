@@ -6,6 +6,9 @@ output folders are kept.
 
 import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from posixpath import normpath
 from urllib.parse import urlparse
 from uuid import uuid4
@@ -18,6 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _log = logging.getLogger(__name__)
 _scratch_roots: dict[tuple[str, str], str] = {}
+_temporary_folders: ContextVar[list | None] = ContextVar("temporary_folders", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -45,7 +49,26 @@ def scratch_folder(spark: SparkSession) -> str:
     key = (spark.sparkContext.applicationId, shared_root(spark))
     if key not in _scratch_roots:
         _scratch_roots[key] = SharedPath(spark, f"{key[1]}/emberline").make_temporary_child("scratch")
-    return f"{_scratch_roots[key]}/{uuid4().hex}"
+    folder = f"{_scratch_roots[key]}/{uuid4().hex}"
+    if (made := _temporary_folders.get()) is not None:
+        made.append((spark, folder))
+    return folder
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the scratch folders that are made within this block when it ends, rather than with the application.
+
+    Whatever outlives the block must be stored in a folder that was chosen before it.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    outer = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for spark, folder in made:
+            SharedPath(spark, folder).remove()
 
 
 def materialize(rows: DataFrame, path: str | None = None, compression: str | None = None) -> DataFrame:

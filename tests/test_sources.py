@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from emberline import workspace
+from emberline.filesystem import SharedPath
 from emberline.operators.frames import small_table
 from emberline.plans.purchases_sql import JSON_INSPECT_JOB
 from emberline.sources import files, folders, restore, sinks, tables
@@ -140,6 +141,14 @@ def test_scratch_tables_go_to_the_configured_folder(spark):
     assert all(root in file for file in workspace.materialize(spark.range(3)).inputFiles())
 
 
+def test_temporary_tables_are_removed_and_others_stay(spark):
+    kept_folder = workspace.scratch_folder(spark)
+    with workspace.temporary_tables():
+        step = workspace.materialize(spark.range(3))
+        kept = workspace.materialize(step, kept_folder)
+    assert kept.count() == 3 and not any(SharedPath(spark, file).exists() for file in step.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
