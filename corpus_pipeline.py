@@ -12,7 +12,7 @@ from emberline.llm import bpe, contamination, language, near_duplicates, toxicit
 from emberline.llm.queries import WORD_TOKENIZER
 from emberline.llm.vocabulary import read_tokenizer
 from emberline.sources.tables import read_table
-from emberline.workspace import materialize
+from emberline.workspace import materialize, scratch_folder, temporary_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,11 +58,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read again.
 
-    The results are kept as ``output/<stage>``, or else in the shared scratch folder until the application ends.
+    The results are kept as ``output/<stage>``. Without an ``output``, only the last one is, as a scratch table.
     """
+    folders = {name: f"{output}/{name}" for name, _ in STAGES} if output else {STAGES[-1][0]: scratch_folder(spark)}
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), output and f"{output}/{name}")
+    with temporary_tables():
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), folders.get(name))
     return docs
 
 

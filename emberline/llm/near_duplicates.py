@@ -37,7 +37,7 @@ from emberline.llm.grouping import (
     with_group_totals,
 )
 from emberline.llm.shingles import SKETCH_TOKENS, Shingler, Sketcher, overlaps
-from emberline.workspace import materialize
+from emberline.workspace import materialize, scratch_folder, temporary_tables
 
 # A tile compares two blocks. These are the sizes that a block is planned for.
 _MIN_BLOCK_SETS, _MAX_BLOCK_SETS, _BLOCK_SHINGLES = 64, 1024, 1 << 19
@@ -112,25 +112,9 @@ def jaccard_join(
     Other columns are ignored.
     """
     texts = documents.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text")).dropna(subset="id")
-    sketches = materialize(_sketches(texts, paths))
-    grouped = with_group_totals(sketches, "digest", "id", {"copy_of": ("min", "id"), "copies": ("sum", "1")})
-    copies = materialize(grouped.select("id", "copy_of", "copies"))
-    sets = sketches.join(broadcast_if_small(copies.where("id != copy_of").select("id")), "id", "anti")
-
-    neighbourhoods = connected_components(materialize(_candidate_edges(sets, paths)))
-    roots = neighbourhoods.select(F.col("root").alias("id"), "root").distinct()
-    members = neighbourhoods.union(roots).join(sketches.select("id", "text_hash", "size"), "id").join(copies, "id")
-    links = materialize(_exact_links(materialize(members.drop("copy_of")), texts, paths))
-
-    degrees = links.groupBy("id").agg(F.sum("texts").alias("texts"), F.sum("documents").alias("documents"))
-    linked = degrees.join(connected_components(links.select("id", "root")), "id", "left")
-    return salted_lookup(copies, linked.withColumnRenamed("id", "copy_of"), "copy_of", spread="id").select(
-        F.col("id").alias(id_column),
-        F.coalesce("root", "copy_of").alias("class_id"),
-        "copy_of",
-        F.expr("copies - 1 + coalesce(documents, 0) AS n_links"),
-        F.expr("coalesce(texts, 0) AS n_linked_texts"),
-    )
+    result = scratch_folder(documents.sparkSession)
+    with temporary_tables():
+        return materialize(_classes(texts, paths).withColumnRenamed("id", id_column), result)
 
 
 def drop_near_duplicates(
@@ -142,7 +126,7 @@ def drop_near_duplicates(
     """
     classes = jaccard_join(documents, paths, id_column, text_column)
     rows = documents.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
-    dropped = materialize(classes.where(F.col(id_column) != F.col("class_id")).select(F.col(id_column).alias("id")))
+    dropped = classes.where(F.col(id_column) != F.col("class_id")).select(F.col(id_column).alias("id"))
     repeated = materialize(rows.dropna(subset="id").groupBy("id").count().where("count > 1").select("id"))
     kept = rows.join(broadcast_if_small(dropped.union(repeated)), "id", "anti")
     if not repeated.isEmpty():
@@ -152,6 +136,28 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
+def _classes(texts: DataFrame, paths: ChosenPaths) -> DataFrame:
+    sketches = materialize(_sketches(texts, paths))
+    grouped = with_group_totals(sketches, "digest", "id", {"copy_of": ("min", "id"), "copies": ("sum", "1")})
+    copies = materialize(grouped.select("id", "copy_of", "copies"))
+    sets = sketches.join(broadcast_if_small(copies.where("id != copy_of").select("id")), "id", "anti")
+
+    neighbourhoods = connected_components(materialize(_candidate_edges(sets, paths)))
+    roots = neighbourhoods.select(F.col("root").alias("id"), "root").distinct()
+    members = neighbourhoods.union(roots).join(sketches.select("id", "text_hash", "size"), "id").join(copies, "id")
+    links = materialize(_exact_links(materialize(members.drop("copy_of")), texts, paths))
+
+    degrees = links.groupBy("id").agg(F.sum("texts").alias("texts"), F.sum("documents").alias("documents"))
+    linked = degrees.join(connected_components(links.select("id", "root")), "id", "left")
+    return salted_lookup(copies, linked.withColumnRenamed("id", "copy_of"), "copy_of", spread="id").selectExpr(
+        "id",
+        "coalesce(root, copy_of) AS class_id",
+        "copy_of",
+        "copies - 1 + coalesce(documents, 0) AS n_links",
+        "coalesce(texts, 0) AS n_linked_texts",
+    )
+
+
 def _sketches(texts: DataFrame, paths: ChosenPaths) -> DataFrame:
     """Per id: the ``digest`` and ``size`` of its set, its ``sketch``, and ``bits``, one each of the first 64 tokens."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from emberline.functions.sampling import DEFAULT_SEED
 from emberline.llm.grouping import salted_lookup
 from emberline.operators.ranking import rank_all
-from emberline.workspace import materialize
+from emberline.workspace import materialize, temporary_tables
 
 
 def assign_shards(
@@ -47,6 +47,7 @@ def assign_shards(
     return rank_all(spaced, ["fraction", "stratum"]).select(placed.alias("row")).select("row.*")
 
 
+@temporary_tables()
 def write_shards(
     rows: DataFrame,
     folder: str,

@@ -38,7 +38,7 @@ from emberline.llm.vocabulary import (
     spelled_bytes,
     splits_at_spaces,
 )
-from emberline.workspace import materialize
+from emberline.workspace import materialize, temporary_tables
 
 MAGIC = b"EMBTOK01"
 _BLOCK_HEADER = "<IQQI"
@@ -50,6 +50,7 @@ _STORED_BYTES = np.array([[byte % 4 <= control >> byte // 4 * 2 & 3 for byte in
 _ENCODE_BYTES = 32 << 20
 
 
+@temporary_tables()
 def write_token_files(
     documents: DataFrame,
     folder: str,

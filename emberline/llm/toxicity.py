@@ -18,7 +18,7 @@ from emberline.functions.sampling import DEFAULT_SEED
 from emberline.llm.batches import lists, offsets, run_bounds, slices, text_function, whole_text
 from emberline.llm.grouping import broadcast_if_small
 from emberline.llm.lexicon import STEM_MARK, Folder, Matcher
-from emberline.workspace import materialize
+from emberline.workspace import materialize, temporary_tables
 
 TOXICITY_TYPE = "struct<score: double, terms: array<string>>"
 # Harmless English phrases that hold a word which is also used as an insult.
@@ -69,6 +69,7 @@ def drop_toxic(documents: DataFrame, lexicon: Lexicon, text_column: str = "text"
     return documents.where(_toxicity(text_column, lexicon)["score"] < cutoff)
 
 
+@temporary_tables()
 def fit_lexicon(
     documents: DataFrame,
     labels: DataFrame,
