@@ -50,12 +50,13 @@ class ChosenPaths:
 
     ``recall`` is the chance of finding a pair that is exactly at the ``threshold`` and has no other link.
     More similar pairs, and pairs within larger groups, are found more surely. No false link is reported.
+    A bucket of up to ``small_bucket`` sets is not split again.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     recall: float = 0.999
-    small_bucket: int = 64
+    small_bucket: int = 250
     seed: int = DEFAULT_SEED
 
     def __post_init__(self):
@@ -230,8 +231,8 @@ def _with_bucket_statistics(rows: DataFrame) -> DataFrame:
 
 def _brute_force(leaves: DataFrame, sketches: DataFrame, paths: ChosenPaths) -> DataFrame:
     """Edges that connect the sets with similar sketches in each small bucket. Equal buckets are compared once."""
-    distinct = leaves.groupBy("bucket").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    members = distinct.groupBy("ids").agg(F.min("bucket").alias("bucket")).select("bucket", F.explode("ids").alias("id"))
+    listed = leaves.groupBy("bucket").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    members = listed.groupBy("ids").agg(F.min("bucket").alias("bucket")).select("bucket", F.explode("ids").alias("id"))
     buckets = members.join(sketches, "id").groupBy("bucket").agg(F.collect_list(F.struct("id", "sketch")).alias("sets"))
     min_agreement = paths.min_agreement
 
@@ -240,7 +241,7 @@ def _brute_force(leaves: DataFrame, sketches: DataFrame, paths: ChosenPaths) ->
         found = []
         for bucket in sketch_lists:
             tokens = np.frombuffer(b"".join(bucket.as_py()), "<u2").reshape(-1, SKETCH_TOKENS)
-            found.append(_group_leaders((tokens[:, None] == tokens).sum(2) >= min_agreement))
+            found.append(_group_leaders((tokens[:, None] == tokens).sum(2, dtype=np.uint16) >= min_agreement))
         return pa.array(found, pa.list_(pa.int32()))
 
     led = buckets.select(F.col("sets.id").alias("ids"), F.posexplode(leaders("sets.sketch")))
@@ -263,10 +264,12 @@ def _exact_links(members: DataFrame, texts: DataFrame, paths: ChosenPaths) -> Da
 
     A neighbourhood is cut into blocks, and every two blocks form a tile, so each pair is in exactly one.
     """
-    fair_share = members.count() // shuffle_width(members.sparkSession)
-    block_sets = min(max(fair_share, _MIN_BLOCK_SETS), _MAX_BLOCK_SETS)
+    tasks = shuffle_width(members.sparkSession)
+    fair_share = max(members.count() // tasks, _MIN_BLOCK_SETS)
     totals = with_group_totals(members, "root", "id", {"sets": ("sum", "1"), "shingles": ("sum", "size")})
-    blocks = f"least(sets, ceil(greatest(sets / {block_sets}, shingles / {_BLOCK_SHINGLES})))"
+    # Every further block copies each text once more, so there are only as many as memory and balance need.
+    for_balance = f"least(sets / {fair_share}, 2 * sqrt({tasks}))"
+    blocks = f"least(sets, ceil(greatest({for_balance}, sets / {_MAX_BLOCK_SETS}, shingles / {_BLOCK_SHINGLES})))"
     placed = totals.selectExpr("id", "text_hash", "root", "copies", f"{blocks} AS blocks")
 
     needed = texts.join(broadcast_if_small(members.select("id")), "id", "semi")
