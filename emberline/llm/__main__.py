@@ -1,18 +1,23 @@
 """Apply one corpus operator to a whole table of an archive."""
 
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from emberline.jobs.command import begin, deliver, list_in_help, report_parser
 from emberline.llm import queries
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    named = {
+def named_queries() -> dict[str, Callable]:
+    """The public functions of ``queries``, by name."""
+    return {
         name: query
         for name, query in inspect.getmembers(queries, inspect.isfunction)
         if query.__module__ == queries.__name__ and not name.startswith("_")
     }
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    named = named_queries()
     parser = report_parser("llm", __doc__)
     list_in_help(parser, "queries", named)
     parser.add_argument("query", choices=named, metavar="QUERY")

@@ -60,8 +60,8 @@ class ChosenPaths:
     seed: int = DEFAULT_SEED
 
     def __post_init__(self):
-        if not (0.1 <= self.threshold <= 1 and 0 < self.recall < 1 - 1e-9 and self.shingle_words > 0):
-            raise ValueError("Expected a threshold from 0.1 to 1, a recall below 1 and a word or more per shingle")
+        if not (0.2 <= self.threshold <= 1 and 0 < self.recall < 1 - 1e-9 and self.shingle_words > 0):
+            raise ValueError("Expected a threshold from 0.2 to 1, a recall below 1 and a word or more per shingle")
 
     @property
     def split_tokens(self) -> int:

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from emberline.llm import near_duplicates, queries
+from emberline.llm import grouping, near_duplicates, queries
 from emberline.llm.near_duplicates import ChosenPaths
 from emberline.llm.shingles import Shingler, Sketcher
 from tests.llm.corpus import documents, invented_words, prose, shingle_set, with_clashing_columns
@@ -53,7 +53,7 @@ def test_the_sample_equals_brute_force(spark, sample):
 def test_crowds_templates_chains_and_odd_texts_equal_brute_force(spark):
     base, long, drifting = invented_words(150, 1), invented_words(60_000, 2), invented_words(400, 3)
     texts = [edited(base, seed % 4, seed) for seed in range(500)]
-    texts += [f"{prose(60, 4)} {prose(30, seed)}" for seed in range(100, 500)]
+    texts += [f"{prose(60, 4)} {prose(30, seed)}" for seed in range(100, 900)]
     texts += [f"{prose(60, 4)} {prose(30, seed)} more" for seed in range(100, 130)]
     texts += [" ".join(drifting[start : start + 100]) for start in range(0, 300, 6)]
     texts += [" ".join(long), edited(long, 300, 0), " ".join(long[:30_000]) + " " + prose(30_000, 5)]
@@ -71,7 +71,9 @@ def test_isolated_pairs_at_the_threshold_are_found_at_the_target_recall(spark):
     assert 0.87 <= linked / len(texts) < 1
 
 
-def test_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("broadcast_rows", [grouping.BROADCAST_ROWS, 0])
+def test_one_row_of_each_class_stays(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(grouping, "BROADCAST_ROWS", broadcast_rows)
     text, other = prose(100, 1), prose(100, 2)
     pairs = [(3, text), (1, text + " more"), (2, text), (4, other), (4, other), (None, text), (5, None), (6, "")]
     rows = with_clashing_columns(documents(spark, [text for _, text in pairs], [doc for doc, _ in pairs]))
