@@ -1,13 +1,15 @@
 """Running NumPy and Arrow code over columns, on pieces of bounded size."""
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Text that is processed at once. Working arrays take some tens of times as much.
 SLICE_BYTES = 1 << 20
@@ -44,13 +46,27 @@ def text_stream(
     return F.arrow_udf(apply, returns).asNondeterministic()(whole_text(text))
 
 
-def batch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def batch_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples, converted a few at a time."""
     for batch in batches:
         for start in range(0, len(batch), 256):
             yield from zip(*(column.to_pylist() for column in batch[start : start + 256].columns))
 
 
+def map_to_rows(
+    table: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: StructType
+) -> DataFrame:
+    """``mapInArrow`` for a function that yields narrow rows as tuples."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = transform(batches)
+        while some := list(islice(rows, 10_000)):
+            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
+
+    return table.mapInArrow(apply, schema)
+
+
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts, followed by the length of the array."""
     is_bound = np.ones(len(values) + 1, bool)

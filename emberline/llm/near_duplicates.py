@@ -6,41 +6,30 @@
    split again on newly sampled positions, in several branches. There are as many runs as the target recall takes.
 3. Small buckets are compared by brute force on their sketches. A large bucket whose sets are so alike that
    splitting cannot shrink it is taken whole. Both give edges, which connect sets into *neighbourhoods*.
-4. Within each neighbourhood, the exact similarity of every pair is computed, in tiles of bounded size. A tile
-   reports link counts and a spanning forest, never its pairs, so rows stay few in a large group of near copies.
+4. Within each neighbourhood, links are counted exactly and without a row for each pair; see ``links``.
 
-Counting the links of such a group takes time quadratic in its number of *different* texts, spread over
-the cluster. Everything else is linear in the corpus.
+Near copies that stay close to a common text cost linear time. Only those of a large group that stray further
+are compared with all of it, spread over the cluster.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count, groupby
+from itertools import count
 from math import ceil, comb, log
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from emberline.functions.sampling import DEFAULT_SEED
-from emberline.llm.batches import batch_rows, slices, text_function, whole_text
-from emberline.llm.grouping import (
-    broadcast_if_small,
-    connected_components,
-    salted_lookup,
-    shuffle_width,
-    with_group_totals,
-)
-from emberline.llm.shingles import SKETCH_TOKENS, Shingler, Sketcher, overlaps
+from emberline.llm.batches import text_function, whole_text
+from emberline.llm.grouping import broadcast_if_small, connected_components, salted_lookup, with_group_totals
+from emberline.llm.links import exact_links, group_leaders
+from emberline.llm.shingles import SKETCH_TOKENS, Shingler, Sketcher
 from emberline.workspace import materialize, scratch_folder, temporary_tables
 
-# A tile compares two blocks. These are the sizes that a block is planned for.
-_MIN_BLOCK_SETS, _MAX_BLOCK_SETS, _BLOCK_SHINGLES = 64, 1024, 1 << 19
 _SKETCH_TYPE = "struct<digest: binary, size: int, bits: bigint, sketch: binary>"
 
 
@@ -146,7 +135,7 @@ def _classes(texts: DataFrame, paths: ChosenPaths) -> DataFrame:
     neighbourhoods = connected_components(materialize(_candidate_edges(sets, paths)))
     roots = neighbourhoods.select(F.col("root").alias("id"), "root").distinct()
     members = neighbourhoods.union(roots).join(sketches.select("id", "text_hash", "size"), "id").join(copies, "id")
-    links = materialize(_exact_links(materialize(members.drop("copy_of")), texts, paths))
+    links = materialize(exact_links(materialize(members.drop("copy_of")), texts, paths.threshold, paths.shingle_words))
 
     degrees = links.groupBy("id").agg(F.sum("texts").alias("texts"), F.sum("documents").alias("documents"))
     linked = degrees.join(connected_components(links.select("id", "root")), "id", "left")
@@ -241,73 +230,8 @@ def _brute_force(leaves: DataFrame, sketches: DataFrame, paths: ChosenPaths) ->
         found = []
         for bucket in sketch_lists:
             tokens = np.frombuffer(b"".join(bucket.as_py()), "<u2").reshape(-1, SKETCH_TOKENS)
-            found.append(_group_leaders((tokens[:, None] == tokens).sum(2, dtype=np.uint16) >= min_agreement))
+            found.append(group_leaders((tokens[:, None] == tokens).sum(2, dtype=np.uint16) >= min_agreement))
         return pa.array(found, pa.list_(pa.int32()))
 
     led = buckets.select(F.col("sets.id").alias("ids"), F.posexplode(leaders("sets.sketch")))
     return led.where("pos != col").selectExpr("ids[pos] AS id", "ids[col] AS anchor")
-
-
-def _group_leaders(linked: np.ndarray) -> np.ndarray:
-    """For a symmetric matrix of links, the first row that each row is connected to."""
-    leaders = np.full(len(linked), -1, np.int32)
-    for row in range(len(linked)):
-        reached = [row] if leaders[row] < 0 else []
-        while len(reached):
-            leaders[reached] = row
-            reached = np.flatnonzero(linked[reached].any(0) & (leaders < 0))
-    return leaders
-
-
-def _exact_links(members: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """Per set and tile: a ``root`` that links there lead to, and the numbers of linked ``texts`` and ``documents``.
-
-    A neighbourhood is cut into blocks, and every two blocks form a tile, so each pair is in exactly one.
-    """
-    tasks = shuffle_width(members.sparkSession)
-    fair_share = max(members.count() // tasks, _MIN_BLOCK_SETS)
-    totals = with_group_totals(members, "root", "id", {"sets": ("sum", "1"), "shingles": ("sum", "size")})
-    # Every further block copies each text once more, so there are only as many as memory and balance need.
-    for_balance = f"least(sets / {fair_share}, 2 * sqrt({tasks}))"
-    blocks = f"least(sets, ceil(greatest({for_balance}, sets / {_MAX_BLOCK_SETS}, shingles / {_BLOCK_SHINGLES})))"
-    placed = totals.selectExpr("id", "text_hash", "root", "copies", f"{blocks} AS blocks")
-
-    needed = texts.join(broadcast_if_small(members.select("id")), "id", "semi")
-    chosen = needed.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["id", "text_hash"])
-    tiles = (
-        placed.join(chosen, ["id", "text_hash"])
-        .selectExpr("*", "pmod(hash(id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
-        .withColumn("tile", F.expr("least(block, other) * blocks + greatest(block, other)"))
-        .selectExpr("root", "tile", "block - other AS side", "id", "copies", "text")
-        .repartition("root", "tile")
-        .sortWithinPartitions("root", "tile", "side", "id")
-    )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingle, found = Shingler(paths.shingle_words), []
-        for _, tile in groupby(batch_rows(batches), itemgetter(0, 1)):
-            sides, ids, copies, tile_texts = list(zip(*tile))[2:]
-            sets = [own for piece in slices(pa.array(tile_texts)) for own in shingle(piece.to_pylist())]
-            linked = _links_in_tile(sets, np.array(sides), paths.threshold)
-            counts = zip(ids, _group_leaders(linked), linked.sum(1).tolist(), (linked @ np.array(copies)).tolist())
-            found += [(own, ids[leader], *degrees) for own, leader, *degrees in counts if degrees[0]]
-            if len(found) >= 10_000:
-                yield pa.record_batch(list(zip(*found)), schema=arrow_schema)
-                found = []
-        if found:
-            yield pa.record_batch(list(zip(*found)), schema=arrow_schema)
-
-    schema = members.selectExpr("id", "root", "copies AS texts", "copies AS documents").schema
-    arrow_schema = to_arrow_schema(schema)
-    return tiles.mapInArrow(compare, schema)
-
-
-def _links_in_tile(sets: list[np.ndarray], sides: np.ndarray, threshold: float) -> np.ndarray:
-    """Which sets are linked. ``sides`` ascend; they are 0 in a block's own tile, and else differ in sign."""
-    rows, columns = slice(0, (sides <= 0).sum()), slice((sides < 0).sum(), len(sets))
-    sizes = np.array([len(own) for own in sets])
-    shared = overlaps(sets, rows, columns)
-    linked = np.zeros((len(sets), len(sets)), bool)
-    linked[rows, columns] = shared / (sizes[rows, None] + sizes[columns] - shared) >= threshold
-    np.fill_diagonal(linked, False)
-    return linked | linked.T

@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from emberline.llm import grouping, near_duplicates, queries
+from emberline.llm import grouping, links, near_duplicates, queries
 from emberline.llm.near_duplicates import ChosenPaths
 from emberline.llm.shingles import Shingler, Sketcher
 from tests.llm.corpus import documents, invented_words, prose, shingle_set, with_clashing_columns
@@ -63,6 +64,31 @@ def test_crowds_templates_chains_and_odd_texts_equal_brute_force(spark):
     assert_same_rows(found, brute_force(dict(enumerate(texts))))
 
 
+def test_a_flood_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    flood, tile_rows, tiles = 30_000, [], links._tiles
+
+    def counted_tiles(*arguments):
+        tile_rows.append((rows := tiles(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(links, "_tiles", counted_tiles)
+    # The last text is linked to all others, but is too long for the core.
+    texts = [f"{prose(60, 1)} visitor {number}" for number in range(flood)] + [f"{prose(60, 1)} {prose(10, 2)}"]
+    found = near_duplicates.jaccard_join(documents(spark, texts + texts[:1]))
+    summary = found.groupBy("class_id", "n_links", "n_linked_texts").count()
+    assert_same_rows(summary, [(0, flood + 1, flood, flood + 2)])
+    assert flood < tile_rows[0] < 1.01 * flood
+
+
+@pytest.mark.parametrize("threshold", [0.2, 0.5, 0.8, 0.9])
+def test_any_two_sets_of_a_core_are_linked(threshold):
+    chance, centre = np.random.default_rng(0), np.arange(60)
+    sets = [np.setxor1d(centre, chance.choice(90, chance.integers(30), replace=False)) for _ in range(400)]
+    core = [set(own) for own in sets if links.is_in_core(own, centre, threshold)]
+    least = min(len(one & other) / len(one | other) for one, other in combinations(core, 2))
+    assert threshold <= least < threshold + 0.15
+
+
 def test_isolated_pairs_at_the_threshold_are_found_at_the_target_recall(spark):
     texts = [prose(size, seed) for seed in range(600) for size in (44, 54)]
     paths = ChosenPaths(recall=0.9)
