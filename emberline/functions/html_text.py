@@ -30,6 +30,9 @@ _SCRIPT_END = rf"</script{_NAME_END}"
 # After "<!--", a script may spell out another script element without ending itself.
 _ESCAPED_CHAR = rf"(?:(?!-->|{_SCRIPT_END}).)"
 _ESCAPED_SCRIPT = rf"<!(?=--)(?:<script{_NAME_END}{_ESCAPED_CHAR}*+(?:{_SCRIPT_END})?+|{_ESCAPED_CHAR})*+"
+# Titles that start after the last end of one get a marker, so that they do not each search the page for their end.
+# The skipped start of the page gets it too, so there it means nothing.
+_UNCLOSED_TITLE, _UNCLOSED = rf"(?is)\A.*</title{_NAME_END}|<title{_NAME_END}", "\x00\x04"
 
 # What can follow "<". The content of some elements is text even if it looks like tags. In groups 2 and 3
 # it may hold entities; in groups 5 and 6 it is raw.
@@ -37,7 +40,7 @@ _MARKUP_KINDS = (
     r"!--(?:-?>|.*?(?:--!?>|\z))",
     rf"script{_NAME_END}{_TAG_END}(?:[^<]++|{_ESCAPED_SCRIPT}|(?!{_SCRIPT_END})<)*+",
     rf"style{_NAME_END}{_TAG_END}(?:[^<]++|<(?!/style{_NAME_END}))*+",
-    rf"title{_NAME_END}{_TAG_END}((?:[^<]++|<(?!/?title{_NAME_END}))*+)(?=</)",
+    rf"title(?<!.\x00\x04<title){_NAME_END}{_TAG_END}((?:[^<]++|<(?!/title{_NAME_END}))*+)(?=</)",
     rf"textarea{_NAME_END}{_TAG_END}((?:[^<]++|<(?!/textarea{_NAME_END}))*+)",
     rf"(xmp|iframe|noembed|noframes){_NAME_END}{_TAG_END}((?:[^<]++|<(?!/\4{_NAME_END}))*+)",
     rf"plaintext{_NAME_END}{_TAG_END}(.*+)",
@@ -49,9 +52,9 @@ _MARKUP = rf"(?is)<(?:(?=/?(?:{'|'.join(BLOCK_ELEMENTS)}){_NAME_END})(?<=(<)))?+
 # Markup first becomes a marker, so that the text on its two sides cannot join to form an entity.
 # Raw text stands within its marker. Markers start with U+0000, so the page's own are escaped first.
 _MARKER = "\x00$1\x01$5$6\x00\x02$2$3"
-_MARKER_MEANINGS = {"\x00<\x01": " ", "\x00\x01": "", "\x00\x02": "", "\x00\x03": "\x00"}
+_MARKER_MEANINGS = {"\x00<\x01": " ", "\x00\x01": "", "\x00\x02": "", _UNCLOSED: "", "\x00\x03": "\x00"}
 
-_TEXT = r"(?s:[^&\x00]++|\x00\x03|\x00.*?\x00\x02)++"
+_TEXT = r"(?s:[^&\x00]++|\x00[\x03\x04]|\x00.*?\x00\x02)++"
 _TEXT_OR_ENTITY = _TEXT + r"|&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[a-zA-Z0-9]*+;?)"
 # Any run of white space other than a single plain space.
 _LOOSE_SPACE = rf"[{_SPACE}\xA0](?:[{_SPACE}\xA0]+|(?<! ))"
@@ -68,7 +71,8 @@ def html_to_text(column: str) -> Column:
 def html_to_text_sql(html: str) -> str:
     """``html_to_text`` as a SQL expression over the SQL expression ``html``."""
     escaped = rf"replace(coalesce({html}, ''), '\u0000', '\u0000\u0003')"
-    marked = f"regexp_replace({escaped}, {sql_string(_MARKUP)}, {sql_string(_MARKER)})"
+    titled = f"regexp_replace({escaped}, {sql_string(_UNCLOSED_TITLE)}, {sql_string(_UNCLOSED + '$0')})"
+    marked = f"regexp_replace({titled}, {sql_string(_MARKUP)}, {sql_string(_MARKER)})"
     pieces = f"regexp_extract_all({marked}, {sql_string(_TEXT_OR_ENTITY)}, 0)"
     decoded = f"array_join(transform({pieces}, piece -> {_decode_piece_sql()}), '')"
     for marker, meaning in _MARKER_MEANINGS.items():

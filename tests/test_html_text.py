@@ -22,6 +22,8 @@ CASES = {
     "<!DOCTYPE html>a<!-- <p> -->b<!-->c<?xml?>d</ x>e<!-- open": "abcde",
     "<title>a <b> &lt;</title>b": "a <b> < b",
     "<title>unclosed<p>text": "unclosed text",
+    "<title>a<title>b</title>c<TITLE>d<b>e": "a<title>b c de",
+    "<title>a</title><xmp><title></xmp>\x00\x04<textarea><title>&lt;": "a <title>\x00\x04<title><",
     "<xmp>a <b> c</xmp>": "a <b> c",
     "<IFRAME src=x><p>&amp;</iframe >&amp;<noembed><!--</noembed>-->": "<p>&amp;&<!---->",
     "a<noframes></noframe>&lt;<script>": "a</noframe>&lt;<script>",
@@ -61,6 +63,7 @@ def test_huge_and_hostile_pages_are_read_whole(spark):
         "<!--" + "-" * repeats + "x-->end": "end",
         "<script><!--" + "<script>a</script>" * repeats + "--></script>end": "end",
         "<title>" * repeats + "end": "end",
+        "<title>" * repeats + "</title>end": "<title>" * (repeats - 1) + " end",
         "<xmp>" * repeats + "end": "<xmp>" * (repeats - 1) + "end",
         "<b>\x00" * repeats + "end": "\x00" * repeats + "end",
         "<" * repeats + " end": "<" * repeats + " end",
