@@ -109,13 +109,12 @@ def _mark_cores(members: DataFrame, threshold: float, width: int) -> DataFrame:
 def _tiles(members: DataFrame, total: int) -> DataFrame:
     """A row per member and tile. Every two blocks that are not both of the core form a tile."""
     tasks = shuffle_width(members.sparkSession)
-    fair_share = max(total // tasks, _MIN_BLOCK_SETS)
+    # Every further block copies texts once more, so there are only as many as memory and balance need.
+    fair_share = f"greatest({max(total // tasks, _MIN_BLOCK_SETS)}, (outer_sets + core_sets) / (2 * sqrt({tasks})))"
 
     def blocks(kind: str) -> str:
-        # Every further block copies texts once more, so there are only as many as memory and balance need.
-        for_balance = f"least({kind}_sets / {fair_share}, 2 * sqrt({tasks}))"
-        for_memory = f"{kind}_sets / {_MAX_BLOCK_SETS}, {kind}_shingles / {_BLOCK_SHINGLES}"
-        return f"least({kind}_sets, ceil(greatest({for_balance}, {for_memory}))) AS {kind}_blocks"
+        wanted = f"greatest({kind}_sets / least({fair_share}, {_MAX_BLOCK_SETS}), {kind}_shingles / {_BLOCK_SHINGLES})"
+        return f"least({kind}_sets, ceil({wanted})) AS {kind}_blocks"
 
     block = "if(in_core, outer_blocks, 0) + pmod(hash(id), if(in_core, core_blocks, outer_blocks))"
     partners = "outer_blocks + if(in_core, 0, core_blocks)"
