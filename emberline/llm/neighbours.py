@@ -5,8 +5,8 @@ A query walks through the cells in the order of its summed distance to the two c
 gathered a budget of entries, which are then reranked by their exact cosine.
 
 The cells lie end to end and are cut into *segments* of bounded size, so a crowded cell spans several.
-Blocks of queries are joined with the segments that they probe. Only centroids, cell sizes and bounded
-samples are collected.
+Consecutive segments form a *shard*. A block of queries is shuffled once to each shard that it probes, with
+one bit per query and cell. Only centroids, cell sizes and bounded samples are collected, and no table is broadcast.
 
 A row takes no part, as an entry or as a query, if its id or vector is null, or if the vector is zero, has a
 null or non-finite component, or differs from the commonest length. A repeated id counts once, with its
@@ -34,9 +34,10 @@ from emberline.workspace import materialize, scratch_folder
 
 MAX_CENTROIDS = 1024
 _ENTRIES_PER_CELL = 16
-# Bounds on what a task holds at once: a segment's rows and components, and a block's queries and probes.
+# Bounds on what a task holds at once: a segment's rows and components, a block's queries and probes, and a shard.
 _SEGMENT_ROWS, _SEGMENT_VALUES = 4096, 1 << 18
-_BLOCK_QUERIES, _BLOCK_PROBES = 512, 1 << 21
+_BLOCK_QUERIES, _BLOCK_PROBES = 512, 1 << 23
+_SHARD_SEGMENTS = 16
 _MATCH_SCHEMA = "query_id bigint, vec_id bigint, score double, cell int"
 
 _log = logging.getLogger(__name__)
@@ -101,17 +102,24 @@ class MultiIndex:
         gather per query; by default it comes from ``calibrate``. Without queries or entries, there are no rows.
         """
         budget = max(budget or self.calibrate(queries, count).budget, count + 1)
-        router = _Router(self.codebook, self.cell_sizes, self.segment_rows, budget)
-        probes = self._usable(queries).mapInArrow(router.route, _Router.SCHEMA)
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        segment_count = max(1, ceil(self.cell_sizes.sum() / self.segment_rows))
+        shard_segments = min(ceil(segment_count / (3 * cores)), _SHARD_SEGMENTS)
+        router = _Router(self.codebook, self.cell_sizes, self.segment_rows, shard_segments, budget)
+        # Queries are tiny next to their walks, so adaptive execution would give them all to a few tasks.
+        probes = self._usable(queries).repartition(cores).mapInArrow(router.route, _Router.SCHEMA)
         dimensions = self.codebook.dimensions
 
         def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _list_rows(batches):
                 segment, vectors = _Segment(row, dimensions), _matrix(row["queries"], dimensions)
-                cosines = segment.probe(vectors, row["probe_queries"].to_numpy(), row["probe_cells"].to_numpy())
+                cosines = segment.probe(vectors, row["probe_cells"].to_numpy(), row["probe_bits"].to_numpy())
                 yield segment.nearest(row["query_ids"].to_numpy(), vectors, cosines, count)
 
-        matches = probes.join(self.segments, "segment").drop("segment").mapInArrow(rerank, _MATCH_SCHEMA)
+        shards = self.segments.withColumn("shard", F.expr(f"segment DIV {shard_segments}"))
+        # Spark takes the probes to be as small as their queries, and would gather them to broadcast them.
+        met = probes.hint("merge").join(shards, "shard").where("array_contains(probe_segments, segment)")
+        matches = met.drop("shard", "segment", "probe_segments").mapInArrow(rerank, _MATCH_SCHEMA)
         return _best(matches, count).select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
     def calibrate(
@@ -201,18 +209,25 @@ def _stored(segments: DataFrame) -> DataFrame:
 
 
 class _Router:
-    """Turns queries into one row per block of queries and segment, with the cells to probe there."""
+    """Turns queries into one row per block of queries and shard, with the segments and cells to probe there.
+
+    For each of the ``probe_cells`` in turn, ``probe_bits`` has a bit per query, padded to whole bytes.
+    """
 
     SCHEMA = (
-        "segment bigint, query_ids array<bigint>, queries array<double>, "
-        "probe_queries array<int>, probe_cells array<int>"
+        "shard bigint, query_ids array<bigint>, queries array<double>, "
+        "probe_segments array<bigint>, probe_cells array<int>, probe_bits array<tinyint>"
     )
 
-    def __init__(self, codebook: Codebook, cell_sizes: np.ndarray, segment_rows: int, budget: int):
+    def __init__(self, codebook: Codebook, cell_sizes: np.ndarray, segment_rows: int, shard_segments: int, budget: int):
         self._codebook, self._sizes, self._budget = codebook, cell_sizes.tolist(), budget
+        self._shard_segments = shard_segments
         bounds = offsets(cell_sizes)
-        self._first_segment = bounds[:-1] // segment_rows
-        self._segment_counts = (bounds[1:] - 1) // segment_rows - self._first_segment + 1
+        self._first_segment, self._last_segment = bounds[:-1] // segment_rows, (bounds[1:] - 1) // segment_rows
+        shard_rows = segment_rows * shard_segments
+        starts = np.arange(0, bounds[-1], shard_rows)
+        # Each shard's first cell, and the cell after its last.
+        self._shard_cells = np.array([bounds[1:].searchsorted(starts + 1), bounds.searchsorted(starts + shard_rows)])
 
     def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, probes = [], 0
@@ -220,12 +235,12 @@ class _Router:
             for query_id, vector in zip(batch["id"].to_numpy(), self._codebook.matrix(batch["vector"])):
                 cells = self._cells_within_budget(vector)
                 block.append((query_id, vector, cells))
-                probes += self._segment_counts[cells].sum()
+                probes += len(cells) + self._shard_cells.size
                 if len(block) == _BLOCK_QUERIES or probes >= _BLOCK_PROBES:
-                    yield from self._by_segment(*zip(*block))
+                    yield from self._by_shard(*zip(*block))
                     block, probes = [], 0
         if block:
-            yield from self._by_segment(*zip(*block))
+            yield from self._by_shard(*zip(*block))
 
     def _cells_within_budget(self, vector: np.ndarray) -> np.ndarray:
         cells, gathered = [], 0
@@ -235,26 +250,29 @@ class _Router:
                 gathered += self._sizes[cell]
                 if gathered >= self._budget:
                     break
-        return np.array(cells, np.int32)
-
-    def _by_segment(self, ids: tuple, vectors: tuple, cell_lists: tuple) -> Iterator[pa.RecordBatch]:
-        ids, vectors, cells = np.array(ids), np.array(vectors), np.concatenate(cell_lists)
-        spans = self._segment_counts[cells]
-        owners = np.repeat(np.arange(len(ids)), [len(own) for own in cell_lists]).repeat(spans)
-        segments = np.arange(spans.sum()) + (self._first_segment[cells] - offsets(spans)[:-1]).repeat(spans)
-        cells = cells.repeat(spans)
-        order = np.lexsort((cells, segments))
-        for start, end in pairwise(run_bounds(segments[order])):
-            probes = order[start:end]
-            members, numbers = np.unique(owners[probes], return_inverse=True)
+        return np.sort(np.array(cells, np.int32))
+
+    def _by_shard(self, ids: tuple, vectors: tuple, cell_lists: tuple) -> Iterator[pa.RecordBatch]:
+        ids, vectors = np.array(ids), np.array(vectors)
+        starts, ends = np.stack([cells.searchsorted(self._shard_cells) for cells in cell_lists], axis=-1)
+        for shard in np.flatnonzero((starts < ends).any(1)):
+            members = np.flatnonzero(starts[shard] < ends[shard])
+            asked = [cell_lists[member][starts[shard, member] : ends[shard, member]] for member in members]
+            probed = np.unique(np.concatenate(asked))
+            asks = np.zeros((len(probed), len(members)), bool)
+            for number, cells in enumerate(asked):
+                asks[probed.searchsorted(cells), number] = True
+            segments = shard * self._shard_segments + np.arange(self._shard_segments)
+            reaches = (self._first_segment[probed, None] <= segments) & (segments <= self._last_segment[probed, None])
             columns = {
                 "query_ids": ids[members],
                 "queries": vectors[members].ravel(),
-                "probe_queries": numbers.astype(np.int32),
-                "probe_cells": cells[probes],
+                "probe_segments": segments[reaches.any(0)],
+                "probe_cells": probed,
+                "probe_bits": np.packbits(asks, axis=1).view(np.int8).ravel(),
             }
             row = {name: lists([0, len(values)], values) for name, values in columns.items()}
-            yield pa.record_batch({"segment": segments[probes[:1]], **row})
+            yield pa.record_batch({"shard": [shard], **row})
 
 
 class _Segment:
@@ -266,20 +284,24 @@ class _Segment:
         self.norms = _norms(self.vectors)
         self.units = self.vectors / self.norms[:, None]
 
-    def probe(self, queries: np.ndarray, probe_queries: np.ndarray, probe_cells: np.ndarray) -> np.ndarray:
+    def probe(self, queries: np.ndarray, probe_cells: np.ndarray, probe_bits: np.ndarray) -> np.ndarray:
         """Cosines of the queries with the entries of the cells that they probe; minus infinity elsewhere."""
         cosines, units = np.full((len(queries), len(self.ids)), -np.inf), _unit(queries)
-        for start, end in pairwise(run_bounds(probe_cells)):
-            first, last = np.searchsorted(self.cells, [probe_cells[start], probe_cells[start] + 1])
-            asking = probe_queries[start:end]
+        bits = probe_bits.view(np.uint8).reshape(len(probe_cells), -1)
+        firsts, lasts = np.searchsorted(self.cells, [probe_cells, probe_cells + 1])
+        here = firsts < lasts
+        for first, last, asks in zip(firsts[here], lasts[here], np.unpackbits(bits[here], axis=1)):
+            (asking,) = asks.nonzero()
             cosines[asking, first:last] = units[asking] @ self.units[first:last].T
         return cosines
 
     def nearest(self, query_ids: np.ndarray, queries: np.ndarray, cosines: np.ndarray, count: int) -> pa.RecordBatch:
         """Each query's best entries. Finalists are scored again one by one, so that equal vectors tie exactly."""
         cosines[query_ids[:, None] == self.ids] = -np.inf
-        place = max(len(self.ids) - count, 0)
-        floors = np.maximum(np.partition(cosines, place, axis=1)[:, place], -1) - 1e-9
+        # The best cosines of short runs of entries bound the finalists from below, and are far fewer to rank.
+        runs = np.arange(0, len(self.ids), max(1, len(self.ids) // (16 * count)))
+        peaks, place = np.maximum.reduceat(cosines, runs, axis=1), max(len(runs) - count, 0)
+        floors = np.maximum(np.partition(peaks, place, axis=1)[:, place], -1) - 1e-9
         owners, chosen, scores = [], [], []
         for number, (query, norm) in enumerate(zip(queries, _norms(queries))):
             finalists = np.flatnonzero(cosines[number] >= floors[number])

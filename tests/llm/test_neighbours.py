@@ -3,12 +3,14 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from emberline.llm import neighbours, queries
 from emberline.operators.frames import small_table
 from tests.llm.corpus import is_ascending, with_clashing_columns
+from tests.support import physical_plan
 
 SCHEMA = "vec_id bigint, embedding array<double>"
 
@@ -66,6 +68,31 @@ def test_a_crowded_cell_is_split_and_ties_go_to_smaller_ids(spark):
     assert [row.vec_id for row in by_query(index.search(table.where("vec_id = 4")))[4]] == [0, 2, 6, 8, 10]
 
 
+def test_neither_probes_nor_segments_are_broadcast(spark):
+    vectors = np.random.default_rng(3).normal(size=(1000, 8))
+    table = small_table(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    found = neighbours.build_index(table).search(table.where("vec_id % 50 = 0"), budget=500)
+    assert len(found.collect()) == 100 and "Broadcast" not in physical_plan(found)
+
+
+def test_shards_of_many_segments_lose_no_entry(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_SEGMENT_ROWS", 4)
+    vectors = np.random.default_rng(4).normal(size=(1500, 8))
+    vectors[::3] = vectors[0]
+    table = small_table(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    lists = by_query(neighbours.build_index(table).search(table.where("vec_id < 6"), budget=1500))
+    assert len(lists) == 6 and recall(lists, vectors) == 1
+    assert [row.vec_id for row in lists[3]] == [0, 6, 9, 12, 15]
+
+
+def test_a_wide_search_sends_less_than_a_byte_per_query_and_cell():
+    chance = np.random.default_rng(5)
+    codebook, cell_sizes = neighbours.Codebook(4, chance.normal(size=(2, 40, 2))), np.full(1600, 16)
+    router = neighbours._Router(codebook, cell_sizes, 512, 16, cell_sizes.sum())
+    block = pa.record_batch({"id": range(64), "vector": chance.normal(size=(64, 4)).tolist()})
+    assert sum(row.nbytes for row in router.route([block])) < 64 * 1600
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [1.0, 1.0, 1.0]]
     usable = [(0, [1.0, 0.0]), (1, [1e200, 1e200]), (2, [-1e-200, 0.0]), (2, [-1e-200, 0.0]), (None, [1.0, 0.0])]
