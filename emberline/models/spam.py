@@ -25,7 +25,9 @@ def fit(manifest: DataFrame, texts: DataFrame) -> NaiveBayesModel:
     Repeated rows become a weight before the join, so a message's words are handled once per label.
     """
     listings = _valid_listings(manifest).groupBy("file_name", "label").count()
-    return NaiveBayesModel.fit(listings.join(_term_counts(texts), "file_name"), BUCKETS, weight="count")
+    # Spark sizes messages by their names or compressed files, and would gather all term counts to broadcast them.
+    examples = listings.join(_term_counts(texts).hint("merge"), "file_name")
+    return NaiveBayesModel.fit(examples, BUCKETS, weight="count")
 
 
 def holdout_predictions(
@@ -37,7 +39,7 @@ def holdout_predictions(
     """
     train, test = train_test_split(texts, ["file_name"], ratio, seed)
     predicted = fit(manifest, train).predict(_term_counts(test)).select("file_name", "prediction")
-    return _valid_listings(manifest).join(predicted, "file_name")
+    return _valid_listings(manifest).join(predicted.hint("merge"), "file_name")
 
 
 def holdout_thresholds(
@@ -51,7 +53,7 @@ def holdout_thresholds(
     scores = F.map_from_arrays("scores.label", "scores.score")
     scored = fit(manifest, train).class_scores(_term_counts(test)).withColumn("scores", scores)
     margins = scored.select("file_name", (F.col("scores")[SPAM] - F.col("scores")[NOT_SPAM]).alias("margin"))
-    examples = _valid_listings(manifest).join(margins, "file_name")
+    examples = _valid_listings(manifest).join(margins.hint("merge"), "file_name")
     return threshold_curve(examples, F.col("margin"), F.col("label") == SPAM)
 
 

@@ -26,9 +26,10 @@ def label_texts(manifest: DataFrame, texts: DataFrame) -> DataFrame:
     """``(file_name, label, msg)`` for each manifest row that names one of the non-empty ``mail_texts``.
 
     The label is null if it is no number. Messages are decoded before they are joined, so each is
-    decoded once however often it is listed, and attachments are never shuffled.
+    decoded once however often it is listed, and attachments are never shuffled. Texts are never
+    broadcast, as Spark takes those read from a folder to be as small as their names.
     """
-    with_text = texts.where(F.col("msg") != "")
+    with_text = texts.where(F.col("msg") != "").hint("merge")
     return numeric_labels(manifest).join(with_text, "file_name").select("file_name", "label", "msg")
 
 

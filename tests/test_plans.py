@@ -4,11 +4,15 @@ import re
 
 import pytest
 
+from emberline.jobs import spam_filter
+from emberline.models import spam
 from emberline.operators import mail, movies, recommend
 from emberline.operators.als import FactorModel
 from emberline.operators.features import CategoryIndex
 from emberline.operators.ratings import baseline_errors
 from emberline.plans.catalog import named_queries
+from emberline.sources.files import read_mail_manifest
+from emberline.sources.folders import read_mail_folder
 from emberline.workspace import materialize
 from tests.support import physical_plan, recorded_plans, session_settings
 
@@ -71,6 +75,25 @@ def test_only_held_out_mail_is_decoded_for_judging(sample):
     assert "md5(" in plan[plan.index("ArrowEvalPython") :].partition("FileScan")[0]
 
 
+def test_mail_read_from_a_folder_is_never_broadcast(spark, tmp_path):
+    folder, listing = tmp_path / "mail", tmp_path / "labels"
+    folder.mkdir()
+    # These messages are made up for the test.
+    for number in range(40):
+        (folder / f"{number}.eml").write_text("\nmeeting agenda" if number % 2 else "\ncheap pills")
+    listing.write_text("".join(f"{number % 2} {number}.eml\n" for number in range(40)))
+    manifest, texts = read_mail_manifest(spark, str(listing)), mail.mail_texts(read_mail_folder(spark, str(folder)))
+    with recorded_plans(spark) as plans:
+        spark.sparkContext.addJobTag("folder")
+        report = spam_filter.run(spark, str(listing), str(folder)).collect()
+        labelled = mail.label_texts(manifest, texts).collect()
+        curve = spam.holdout_thresholds(manifest, texts).collect()
+        spark.sparkContext.removeJobTag("folder")
+    assert len(labelled) == 40 and report[0].accuracy == curve[0].auc == 1
+    joins = re.findall(r"(\w+Join)\s+Left keys \[1\]: \[file_name", "".join(plans["folder"]))
+    assert set(joins) == {"SortMergeJoin"}
+
+
 def test_a_users_best_ratings_are_cut_before_the_shuffle(spark):
     ratings = spark.range(100).selectExpr("id % 3 AS user_id", "id AS movie_id", "id AS line_id", "id % 5 AS rating")
     plan = physical_plan(movies.best_rated(ratings))
