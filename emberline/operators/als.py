@@ -32,6 +32,8 @@ RANK, REGULARISATION = 8, 0.1
 GRID = {"rank": (4, 8), "iterations": (10, 15), "regularisation": (0.1, 0.05)}
 # MLlib holds the ratings of one block of users, or of movies, in the memory of one task.
 MAX_BLOCK_RATINGS = 20_000_000
+# In every iteration a user's vector is shuffled once to each block of movies, so those stay few until they are full.
+MOVIE_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ class RatingMatrix:
     """Stored ratings, from which any number of models can be fitted with one of the ``SOLVERS``.
 
     The ratings are read once per fit, so pass a table rather than a parser's output. ``blocks`` is the
-    number of tasks that MLlib's solver uses; set it to the number of cores on a large cluster.
+    number of tasks that MLlib's solver uses on each side; more of them use more cores, but shuffle more.
     """
 
     def __init__(self, ratings: DataFrame, solver: str = DEFAULT_SOLVER, blocks: int | None = None):
@@ -83,7 +85,9 @@ class RatingMatrix:
         self.ratings, self._solver = ratings.select(*PAIR, "rating"), solver
         self._count = self.ratings.count()
         # Blocks exchange their vectors pairwise, so by default there are only as many as the ratings call for.
-        self._blocks = blocks or math.ceil(max(math.sqrt(self._count) / 250, self._count / MAX_BLOCK_RATINGS))
+        useful, needed = math.sqrt(self._count) / 250, self._count / MAX_BLOCK_RATINGS
+        self._user_blocks = blocks or math.ceil(max(useful, needed))
+        self._movie_blocks = blocks or math.ceil(max(min(useful, MOVIE_BLOCKS), needed))
 
     def fit(
         self,
@@ -103,7 +107,8 @@ class RatingMatrix:
             users, movies = _fit_by_joins(self.ratings, rank, iterations, regularisation, seed)
         elif self._count:
             learner = ALS(rank=rank, maxIter=iterations, regParam=regularisation, seed=seed)
-            learner.setParams(userCol="user_id", itemCol="movie_id").setNumBlocks(self._blocks)
+            learner.setParams(userCol="user_id", itemCol="movie_id")
+            learner.setParams(numUserBlocks=self._user_blocks, numItemBlocks=self._movie_blocks)
             model = learner.fit(self.ratings)
             users, movies = model.userFactors, model.itemFactors
         else:

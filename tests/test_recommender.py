@@ -3,9 +3,11 @@
 import re
 from collections import Counter, defaultdict
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from emberline.operators.als import GRID, FactorModel, RatingMatrix
 from emberline.operators.frames import small_table
@@ -14,7 +16,7 @@ from emberline.plans.movies import REFRESH_CUTOFF
 from emberline.plans.movies_sql import INGEST_MOVIES, INGEST_RATINGS, MOVIE_CATALOGUE_UPSERT
 from emberline.workspace import materialize
 from tests.plain_python import draw
-from tests.support import assert_same_rows
+from tests.support import Stopped, assert_same_rows
 
 
 def ratings_of(archive, low: float = 0, high: float = 1) -> list[tuple]:
@@ -77,6 +79,18 @@ def test_training_error_is_well_below_the_spread(sample):
     assert error <= 0.7 * np.std([row[3] for row in ratings])
 
 
+@pytest.mark.parametrize(
+    ("count", "blocks", "expected"),
+    [(100_000, None, (2, 2)), (49_000_000, None, (28, 4)), (100_000_000, None, (40, 5)), (100, 9, (9, 9))],
+)
+def test_user_vectors_go_to_few_movie_blocks_until_those_are_full(spark, count, blocks, expected):
+    ratings = spark.range(count).selectExpr("id DIV 50 AS user_id", "id % 4000 AS movie_id", "3d AS rating")
+    with patch.object(ALS, "fit", autospec=True, side_effect=Stopped) as fit, pytest.raises(Stopped):
+        RatingMatrix(ratings, blocks=blocks).fit()
+    learner = fit.call_args.args[0]
+    assert (learner.getNumUserBlocks(), learner.getNumItemBlocks()) == expected
+
+
 def test_a_hot_user_is_fitted_by_joins_to_the_same_loss(spark, tmp_path):
     rng = np.random.default_rng(2)
     pairs = [(0 if rng.random() < 0.4 else int(rng.integers(1, 30)), int(rng.integers(20))) for _ in range(900)]
